@@ -75,16 +75,22 @@ def topic_drift_scoring(spark: SparkSession, tables: str, run_ts: dt.datetime =
     return appended.select("run_id", "topic_id_1", "topic_id_2", "similarity_score", "drift_detected", "timestamp")
 
 
+def scoped_topics(spark: SparkSession, tables: str, scope: str) -> DataFrame:
+    """Distinct topics of one scope. Copies are identical, so filtering before the
+    de-duplication is safe and lets the scan skip the other scopes."""
+    return drift_ops.distinct_topics(table(spark, tables, "topic_sets").where(F.col("scope") == scope))
+
+
 def drift_over_time(spark: SparkSession, tables: str) -> DataFrame:
-    return drift_ops.drift_over_time(published_topics(spark, tables))
+    return drift_ops.drift_over_time(scoped_topics(spark, tables, "day"))
 
 
 def topic_lifecycle(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
-    return drift_ops.topic_lifecycle(published_topics(spark, tables), threshold)
+    return drift_ops.topic_lifecycle(scoped_topics(spark, tables, "day"), threshold)
 
 
 def cross_language_overlap(spark: SparkSession, tables: str, min_overlap: float = 0.2) -> DataFrame:
-    return drift_ops.cross_language_overlap(published_topics(spark, tables), min_overlap)
+    return drift_ops.cross_language_overlap(scoped_topics(spark, tables, "language"), min_overlap)
 
 
 # ---- topic-model fits ------------------------------------------------------------------
