@@ -41,9 +41,9 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("articles", F.when(is_array, F.from_json(raw, _ARTICLES)))
 
 
-def reply_outcomes(responses: DataFrame) -> DataFrame:
+def reply_outcomes(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Outcome of each poll: malformed, error, empty or ok, with its article count."""
-    parsed = parse_replies(unique_replies(responses))
+    parsed = parse_replies(unique_replies(responses) if dedupe else responses)
     outcome = (F.when(F.col("reply").isNull() | F.col("reply._corrupt").isNotNull(), "malformed")
                .when(F.coalesce(F.col("reply.status") != "ok", F.lit(True)), "error")
                .when(F.coalesce(F.size("articles"), F.lit(0)) <= 0, "empty")
