@@ -35,7 +35,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -59,6 +58,11 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
+# Session setting that separates the job folders of independent runs (test sessions, say)
+# under one shared checkpoint root.
+NAMESPACE_KEY = "spark.tidewatch.namespace"
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input, under the checkpoint root.
 
@@ -66,7 +70,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     appends idempotent and stream restarts resume.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/tidewatch/{job}/{digest}"
+    namespace = spark.conf.get(NAMESPACE_KEY, "default")
+    return f"{checkpoint_root(spark).rstrip('/')}/tidewatch/{namespace}/{job}/{digest}"
 
 
 def default_parallelism(spark: SparkSession) -> int:
