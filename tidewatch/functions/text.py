@@ -29,7 +29,7 @@ BLANK = f"^[{WHITESPACE}]*$"
 
 # Characters the spaces profile keeps in English rows: ASCII letters and the six
 # ASCII white-space characters.
-SPACES_PROFILE_DROP = r"[^a-zA-Z \t\n\x0B\f\r]"
+SPACES_PROFILE_KEEP = r"a-zA-Z \t\n\x0B\f\r"
 
 # Noun suffix rewrites of the lemmatizer, in the order they are tried:
 # s->'', ses->s, ves->f, xes->x, zes->z, ches->ch, shes->sh, men->man, ies->y.
@@ -60,12 +60,19 @@ def letter_runs(text: Column, min_len: int = 2) -> Column:
     return F.filter(runs, lambda t: F.length(t) >= min_len)
 
 
+def keep_only(text: Column, kept_class: str) -> Column:
+    """Delete every character outside ``kept_class``. Extracting the kept runs and joining
+    them is equivalent to a negated-class ``regexp_replace`` and several times faster, since
+    the matcher visits runs instead of every deleted character."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"[{kept_class}]+"), F.lit(0)), "")
+
+
 def english_words(text: Column) -> Column:
     """Lemma profile, English part before stop words: delete every character that is not
     ``a-z`` or white space, split on white-space runs, split ``cannot``."""
-    lowered = F.lower(text_or_empty(text))
-    kept = F.regexp_replace(lowered, f"[^a-z{WHITESPACE}]", "")
-    kept = F.regexp_replace(kept, f"(?<![^{WHITESPACE}])cannot(?![^{WHITESPACE}])", "can not")
+    kept = keep_only(F.lower(text_or_empty(text)), f"a-z{WHITESPACE}")
+    # Only letters and white space are left, so a word boundary is a white-space boundary.
+    kept = F.regexp_replace(kept, r"\bcannot\b", "can not")
     return F.filter(F.split(kept, WHITESPACE_RUN), lambda t: t != "")
 
 
@@ -73,10 +80,9 @@ def unicode_words(text: Column, keep_marks: bool = True) -> Column:
     """Lemma profile for non-English rows: delete ASCII digits, then every character that is
     not a letter, combining mark (unless ``keep_marks`` is false), number, underscore or white
     space; split on white-space runs. Non-ASCII digits stay."""
-    lowered = F.lower(text_or_empty(text))
-    no_digits = F.regexp_replace(lowered, "[0-9]", "")
     kept_class = r"\p{L}\p{M}\p{N}_" if keep_marks else r"\p{L}\p{N}_"
-    kept = F.regexp_replace(no_digits, f"[^{kept_class}{WHITESPACE}]", "")
+    no_digits = F.regexp_replace(F.lower(text_or_empty(text)), "[0-9]+", "")
+    kept = keep_only(no_digits, f"{kept_class}{WHITESPACE}")
     return F.filter(F.split(kept, WHITESPACE_RUN), lambda t: t != "")
 
 
@@ -85,7 +91,7 @@ def space_split(text: Column, clean: Column) -> Column:
     ASCII letters and ASCII white space; all rows split on the space character alone and lose
     blank tokens. Other white space stays inside tokens."""
     lowered = F.lower(text_or_empty(text))
-    cleaned = F.when(clean, F.regexp_replace(lowered, SPACES_PROFILE_DROP, "")).otherwise(lowered)
+    cleaned = F.when(clean, keep_only(lowered, SPACES_PROFILE_KEEP)).otherwise(lowered)
     return F.filter(F.split(cleaned, " "), lambda t: ~t.rlike(BLANK))
 
 
@@ -130,6 +136,11 @@ def noun_lemmas(tokens: Column, lexicon: Sequence[str], exceptions: Mapping[str,
                                                            lambda v: candidate(v, 1)))
             candidates = F.when(t.isin(forms), irregular).otherwise(candidates)
         known = F.filter(candidates, lambda c: F.coalesce(c["w"].isin(lexicon), F.lit(False)))
-        return F.coalesce(F.array_min(known)["w"], t)
+        # Every suffix rule ends in "s" or "men"; any other word that is not an irregular
+        # form has no candidate but itself.
+        may_change = t.endswith("s") | t.endswith("men")
+        if forms:
+            may_change = may_change | t.isin(forms)
+        return F.when(may_change, F.coalesce(F.array_min(known)["w"], t)).otherwise(t)
 
     return F.transform(tokens, lemma_of)
