@@ -82,7 +82,7 @@ def test_noun_lemmas(spark):
     words = ["markets", "fears", "boxes", "wolves", "churches", "men", "cities", "glasses", "glass", "mice",
              "geese", "unknowns", "rally"]
     df = spark.createDataFrame([(1, words)], "doc_id long, tokens array<string>")
-    got = df.select(tx.noun_lemmas(F.col("tokens"), lexicon, exceptions).alias("t")).first().t
+    got = df.select(tx.noun_lemmas("tokens", lexicon, exceptions).alias("t")).first().t
     assert got == ["market", "fear", "box", "wolf", "church", "man", "city", "glass", "glass", "mouse",
                    "goose", "unknowns", "rally"]
 

@@ -107,40 +107,46 @@ def without_words(tokens: Column, words: Iterable[str]) -> Column:
     return F.filter(tokens, lambda t: F.coalesce(~t.isin(words), F.lit(True)))
 
 
-def noun_lemmas(tokens: Column, lexicon: Sequence[str], exceptions: Mapping[str, Sequence[str]]) -> Column:
-    """Replace each token by its noun lemma.
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_in(var: str, words: Sequence[str]) -> str:
+    return f"{var} IN ({', '.join(sql_string(w) for w in words)})" if words else "false"
+
+
+def noun_lemmas(tokens_column: str, lexicon: Sequence[str], exceptions: Mapping[str, Sequence[str]]) -> Column:
+    """Replace each token of the array column ``tokens_column`` by its noun lemma.
 
     Candidates are the token itself plus either its exception lemmas (when the token is a
     listed irregular form) or one rewrite per matching suffix rule. Among candidates found in
     the lexicon the shortest wins; ties go to the token itself, then rule order, then
     alphabetical order. A token with no known candidate stays as it is.
+
+    The expression is written as SQL so the word lists cross to the JVM as one string instead
+    of one call per word; Catalyst plans each ``IN`` list as a hash-set lookup.
     """
     lexicon = sorted(set(lexicon))
     forms = sorted(exceptions)
-    exception_map = F.create_map(*[
-        x for form in forms for x in (F.lit(form), F.array(*[F.lit(v) for v in sorted(set(exceptions[form]))]))
-    ]) if forms else None
-
-    def candidate(word: Column, order: int) -> Column:
-        return F.struct(F.length(word).alias("n"), F.lit(order).alias("o"), word.alias("w"))
-
-    def lemma_of(t: Column) -> Column:
-        own = candidate(t, 0)
-        rule_candidates = [
-            F.when(t.endswith(suffix), candidate(F.concat(F.left(t, F.length(t) - len(suffix)), F.lit(repl)), i))
-            for i, (suffix, repl) in enumerate(NOUN_SUFFIX_RULES, start=1)
-        ]
-        candidates = F.array(own, *rule_candidates)
-        if exception_map is not None:
-            irregular = F.concat(F.array(own), F.transform(F.try_element_at(exception_map, t),
-                                                           lambda v: candidate(v, 1)))
-            candidates = F.when(t.isin(forms), irregular).otherwise(candidates)
-        known = F.filter(candidates, lambda c: F.coalesce(c["w"].isin(lexicon), F.lit(False)))
-        # Every suffix rule ends in "s" or "men"; any other word that is not an irregular
-        # form has no candidate but itself.
-        may_change = t.endswith("s") | t.endswith("men")
-        if forms:
-            may_change = may_change | t.isin(forms)
-        return F.when(may_change, F.coalesce(F.array_min(known)["w"], t)).otherwise(t)
-
-    return F.transform(tokens, lemma_of)
+
+    def candidate(word: str, order: int) -> str:
+        return f"named_struct('n', char_length({word}), 'o', {order}, 'w', {word})"
+
+    rules = ", ".join(
+        f"IF(endswith(t, {sql_string(suffix)}), "
+        f"{candidate(f'concat(left(t, char_length(t) - {len(suffix)}), {sql_string(repl)})', i)}, NULL)"
+        for i, (suffix, repl) in enumerate(NOUN_SUFFIX_RULES, start=1))
+    candidates = f"array({candidate('t', 0)}, {rules})"
+    if forms:
+        table = ", ".join(f"{sql_string(f)}, array({', '.join(sql_string(v) for v in sorted(set(exceptions[f])))})"
+                          for f in forms)
+        irregular = (f"concat(array({candidate('t', 0)}), "
+                     f"transform(try_element_at(map({table}), t), v -> {candidate('v', 1)}))")
+        candidates = f"CASE WHEN {sql_in('t', forms)} THEN {irregular} ELSE {candidates} END"
+    known = f"filter({candidates}, c -> coalesce({sql_in('c.w', lexicon)}, false))"
+    # Every suffix rule ends in "s" or "men"; any other word that is not an irregular form
+    # has no candidate but itself.
+    may_change = f"(endswith(t, 's') OR endswith(t, 'men') OR {sql_in('t', forms)})"
+    return F.expr(f"transform({tokens_column}, t -> CASE WHEN {may_change} "
+                  f"THEN coalesce(array_min({known}).w, t) ELSE t END)")

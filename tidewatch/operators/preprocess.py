@@ -103,12 +103,17 @@ def letters_tokens(stop: Sequence[str]) -> Column:
     return tx.without_words(tx.letter_runs(F.col("text")), stop)
 
 
-def lemma_tokens(stop: Sequence[str], lexicon: Sequence[str], exceptions: dict,
-                 keep_marks: bool = True) -> Column:
+ENGLISH_WORDS = "_english_words"
+
+
+def with_lemma_tokens(docs: DataFrame, stop: Sequence[str], lexicon: Sequence[str], exceptions: dict,
+                      out: str = "tokens", keep_marks: bool = True) -> DataFrame:
     """Lemma profile per row: English cleaned, stop-worded and lemmatized; other rows cleaned
     with Unicode classes."""
-    english = tx.noun_lemmas(tx.without_words(tx.english_words(F.col("text")), stop), lexicon, exceptions)
-    return F.when(is_language("en"), english).otherwise(tx.unicode_words(F.col("text"), keep_marks))
+    staged = docs.withColumn(ENGLISH_WORDS, tx.without_words(tx.english_words(F.col("text")), stop))
+    english = tx.noun_lemmas(ENGLISH_WORDS, lexicon, exceptions)
+    return staged.withColumn(out, F.when(is_language("en"), english)
+                             .otherwise(tx.unicode_words(F.col("text"), keep_marks))).drop(ENGLISH_WORDS)
 
 
 def spaces_tokens(stop: Sequence[str]) -> Column:
@@ -124,8 +129,8 @@ def preprocess_letters(docs: DataFrame, stop: Sequence[str]) -> DataFrame:
 
 def preprocess_lemma(docs: DataFrame, stop: Sequence[str], lexicon: Sequence[str], exceptions: dict,
                      languages: Sequence[str] = ("en", "hi", "ta"), keep_marks: bool = True) -> DataFrame:
-    return docs.where(F.col("language").isin(list(languages))).select(
-        "doc_id", "language", lemma_tokens(stop, lexicon, exceptions, keep_marks).alias("tokens"))
+    rows = docs.where(F.col("language").isin(list(languages)))
+    return with_lemma_tokens(rows, stop, lexicon, exceptions, "tokens", keep_marks).select("doc_id", "language", "tokens")
 
 
 def preprocess_spaces(docs: DataFrame, stop: Sequence[str]) -> DataFrame:
@@ -134,9 +139,9 @@ def preprocess_spaces(docs: DataFrame, stop: Sequence[str]) -> DataFrame:
 
 def lemmatize_corpus(docs: DataFrame, stop: Sequence[str], lexicon: Sequence[str], exceptions: dict) -> DataFrame:
     """English lemma-profile tokens minus stop words, each replaced by its noun lemma."""
-    return docs.where(is_language("en")).select(
-        "doc_id", tx.noun_lemmas(tx.without_words(tx.english_words(F.col("text")), stop),
-                                 lexicon, exceptions).alias("tokens"))
+    staged = docs.where(is_language("en")).withColumn(
+        ENGLISH_WORDS, tx.without_words(tx.english_words(F.col("text")), stop))
+    return staged.select("doc_id", tx.noun_lemmas(ENGLISH_WORDS, lexicon, exceptions).alias("tokens"))
 
 
 def backfill_tokens(docs: DataFrame, stop: Sequence[str], language: str = "en") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import classify
 from tidewatch.plans.common import table
+from tidewatch.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +20,10 @@ def _labelled(spark: SparkSession, tables: str) -> DataFrame:
     return classify.label_drift(classify.expand_features(table(spark, tables, "drift_features")))
 
 
-def _model_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Complete rows, assembled and split. Incomplete rows are quarantined and counted."""
-    labelled = _labelled(spark, tables)
+def model_rows(features: DataFrame) -> DataFrame:
+    """Complete rows of a drift-feature table, labelled, assembled and split. Incomplete rows
+    are quarantined and counted."""
+    labelled = classify.label_drift(classify.expand_features(features))
     complete, quarantined = classify.complete_rows(labelled)
     log.info("drift features: %d rows quarantined for missing values", quarantined.count())
     assembled = classify.assemble_features(complete)
@@ -49,12 +51,16 @@ def split_train_test(spark: SparkSession, tables: str) -> DataFrame:
         .select("feature_id", "bucket", "split")
 
 
-def _fit(spark: SparkSession, tables: str):
-    rows = _model_rows(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+def _fit_rows(features: DataFrame):
+    rows = model_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_drift_classifier(rows.where(F.col("split") == "train"))
     return model, rows
 
 
+def _fit(spark: SparkSession, tables: str):
+    return _fit_rows(table(spark, tables, "drift_features"))
+
+
 def fit_drift_classifier(spark: SparkSession, tables: str) -> DataFrame:
     model, rows = _fit(spark, tables)
     rows.unpersist()
@@ -90,7 +96,24 @@ def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
 def drift_classifier_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Expand, label, quarantine, split, fit, predict once, then AUC, weighted metrics and the
     confusion matrix from that one persisted prediction table."""
-    model, rows = _fit(spark, tables)
+    return evaluate_classifier(table(spark, tables, "drift_features"))
+
+
+def mixture_drift_classifier(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+    """The classifier job on period features Spark derives from the article store: mean topic
+    mixture per day under one English model and its change from the previous day."""
+    from tidewatch.plans.topics import drift_features_from_mixtures
+    checkpoint_root(spark)
+    # The features come from a topic model fit; checkpointing them to the shared folder cuts
+    # that lineage, so the classifier's several passes read the derived rows back.
+    features = drift_features_from_mixtures(spark, tables, k).checkpoint(eager=True)
+    return evaluate_classifier(features)
+
+
+def evaluate_classifier(features: DataFrame) -> DataFrame:
+    """Held-out evaluation of the drift classifier on a drift-feature table."""
+    spark = features.sparkSession
+    model, rows = _fit_rows(features)
     predictions = classify.predict_drift(model, rows.where(F.col("split") == "test")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:

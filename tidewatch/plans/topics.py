@@ -104,13 +104,30 @@ def ranked_terms(tokens: DataFrame, tokens_col: str = "tokens") -> list[str]:
     return [r.term for r in sorted(rows, key=lambda r: (-r.term_count, r.term))]
 
 
-def fit_count_topics(tokens: DataFrame, k: int, n_words: int = 5, passes: int = 10, seed: int = 42):
+# Documents per partition of a topic fit: small groups fit in one task instead of paying
+# scheduling overhead on many near-empty ones, large groups spread over the cluster.
+DOCS_PER_FIT_PARTITION = 2_000
+
+
+def fit_threads(spark: SparkSession) -> int:
+    """Concurrent group fits: enough to keep every core busy when groups are small."""
+    return max(2, int(spark.sparkContext.defaultParallelism))
+
+
+def fit_partitions(spark: SparkSession, n_docs: int) -> int:
+    return max(1, min(int(spark.sparkContext.defaultParallelism), -(-n_docs // DOCS_PER_FIT_PARTITION)))
+
+
+def fit_count_topics(tokens: DataFrame, k: int, n_words: int = 5, passes: int = 10, seed: int = 42,
+                     n_docs: int | None = None):
     """LDA on raw counts over the full dictionary of ``tokens``; returns (model, terms, keywords)."""
     terms = ranked_terms(tokens)
     if not terms:
         return None, terms, []
     features = topic_ops.count_vectors(tokens, terms)
-    model = topic_ops.fit_lda(features, k, passes, seed)
+    spark = tokens.sparkSession
+    parts = fit_partitions(spark, n_docs if n_docs is not None else tokens.count())
+    model = topic_ops.fit_lda(features, k, passes, seed, partitions=parts)
     return model, terms, topic_ops.model_keywords(model, terms, n_words)
 
 
@@ -159,15 +176,15 @@ def language_topic_report(spark: SparkSession, tables: str, k: int = 3, min_docs
     tokens = pp.preprocess_lemma(articles(spark, tables, "text", "language"), stop(spark, tables, "letters"),
                                  lexicon, exceptions).where(F.size("tokens") > 0)
     staged = _stage(tokens, spark, tables, "language_topic_report", "language")
-    counts = spark.read.parquet(staged).groupBy("language").count().collect()
-    groups = sorted(r.language for r in counts if r["count"] >= min_docs)
+    counts = {r.language: r["count"] for r in spark.read.parquet(staged).groupBy("language").count().collect()}
+    groups = sorted(code for code, n in counts.items() if n >= min_docs)
 
     def fit(code: str):
         part = spark.read.parquet(staged).where(F.col("language") == code).select("doc_id", "tokens")
-        _, _, keywords = fit_count_topics(part, k, 5, passes, seed)
+        _, _, keywords = fit_count_topics(part, k, 5, passes, seed, n_docs=counts[code])
         return [(code, t, words, weights) for t, words, weights in keywords]
 
-    rows = [r for group in topic_ops.fit_groups(groups, fit) for r in group]
+    rows = [r for group in topic_ops.fit_groups(groups, fit, threads=fit_threads(spark)) for r in group]
     fitted = topic_ops.keywords_frame(spark, rows, "language string")
     return fitted.select("language", "topic_id",
                          topic_ops.weighted_terms_text(F.col("keywords"), F.col("weights")).alias("formatted"))
@@ -189,7 +206,8 @@ def corpus_tfidf_topics(spark: SparkSession, tables: str, k: int = 5, size: int
     features, terms = _tfidf_features(tokens, vocab.top_vocabulary(tokens, size), docs.count())
     if not terms:
         return topic_ops.keywords_frame(spark, []).select("topic_id", F.col("keywords").alias("terms"))
-    model = topic_ops.fit_lda(features, k, max_iter, seed)
+    n_docs = docs.count()
+    model = topic_ops.fit_lda(features, k, max_iter, seed, partitions=fit_partitions(spark, n_docs))
     fitted = topic_ops.keywords_frame(spark, topic_ops.model_keywords(model, terms, 5))
     return fitted.select("topic_id", F.col("keywords").alias("terms"))
 
@@ -217,10 +235,10 @@ def daily_topic_models(spark: SparkSession, tables: str, k: int = 3, size: int =
         terms = [r.term for r in rows]
         idf = [float(math.log((day_sizes[day] + 1) / (r.doc_freq + 1))) for r in rows]
         features = topic_ops.tfidf_vectors(topic_ops.count_vectors(part, terms, out_col="counts"), idf)
-        model = topic_ops.fit_lda(features, k, max_iter, seed)
+        model = topic_ops.fit_lda(features, k, max_iter, seed, partitions=fit_partitions(spark, day_sizes[day]))
         return [(day, t, words, weights) for t, words, weights in topic_ops.model_keywords(model, terms, 5)]
 
-    rows = [r for group in topic_ops.fit_groups(days, fit) for r in group]
+    rows = [r for group in topic_ops.fit_groups(days, fit, threads=fit_threads(spark)) for r in group]
     fitted = topic_ops.keywords_frame(spark, rows, "date date")
     return fitted.select("date", "topic_id", F.col("keywords").alias("terms"))
 
