@@ -95,14 +95,16 @@ def detect_drift(similarity: DataFrame, threshold: float = 0.7, group: Sequence[
 
 def latest_day_sets(topics: DataFrame) -> DataFrame:
     """The day-scope run to use per (language, period_date): the latest fitted, ties to the
-    larger run id. NULL language is a group of its own."""
+    larger run id; with the previous and next modelled dates of the same language. NULL
+    language is a group of its own."""
     runs = (topics.where(F.col("scope") == "day")
             .select("run_id", "language", "period_date", "fitted_at").distinct())
     pick = F.row_number().over(Window.partitionBy("language", "period_date")
                                .orderBy(F.col("fitted_at").desc(), F.col("run_id").desc()))
     chosen = runs.withColumn("rn", pick).where("rn = 1").drop("rn")
-    prev = F.lag("period_date").over(Window.partitionBy("language").orderBy("period_date"))
-    return chosen.withColumn("prev_date", prev)
+    by_date = Window.partitionBy("language").orderBy("period_date")
+    return (chosen.withColumn("prev_date", F.lag("period_date").over(by_date))
+            .withColumn("next_date", F.lead("period_date").over(by_date)))
 
 
 def match_previous_day(topics: DataFrame) -> DataFrame:
@@ -110,35 +112,34 @@ def match_previous_day(topics: DataFrame) -> DataFrame:
     of the same language (ties to the smaller topic id).
 
     TF-IDF is fitted on the union of the two sets, so every comparison group is one
-    (language, day) pair of sets with at most 2k topics. NULL language is its own group.
+    (language, day) pair of sets with at most 2k topics. Each chosen set joins two groups at
+    most: its own day's (as the later set) and the next modelled day's (as the earlier set).
+    NULL language is its own group.
     """
     days = latest_day_sets(topics)
-    groups = days.where(F.col("prev_date").isNotNull()).select(
-        F.col("language").alias("g_language"), F.col("period_date").alias("g_date"), "prev_date")
-    day_runs = days.select("run_id", "language", "period_date")
-    same_language = F.col("language").eqNullSafe(F.col("g_language"))
-    current = (groups.join(day_runs, same_language & (F.col("period_date") == F.col("g_date")))
-               .select("g_language", "g_date", "run_id", F.lit(1).alias("side")))
-    previous = (groups.join(day_runs, same_language & (F.col("period_date") == F.col("prev_date")))
-                .select("g_language", "g_date", "run_id", F.lit(0).alias("side")))
+    memberships = F.filter(F.array(
+        F.when(F.col("prev_date").isNotNull(),
+               F.struct(F.col("period_date").alias("g_date"), F.lit(1).alias("side"), F.col("prev_date").alias("prev_date"))),
+        F.when(F.col("next_date").isNotNull(),
+               F.struct(F.col("next_date").alias("g_date"), F.lit(0).alias("side"), F.col("period_date").alias("prev_date"))),
+    ), lambda m: m.isNotNull())
+    member_runs = days.select("run_id", F.col("language").alias("g_language"), F.explode(memberships).alias("m")) \
+        .select("run_id", "g_language", "m.g_date", "m.side", "m.prev_date")
     group = ["g_language", "g_date"]
-    members = (topics.select("run_id", "topic_id", "keywords")
-               .join(current.unionByName(previous), "run_id")
+    members = (topics.select("run_id", "topic_id", "keywords").join(member_runs, "run_id")
                .repartition(*group))
-    vecs = topic_vectors(members, group, ["side", "topic_id"])
-    cur = vecs.where("side = 1").select(*group, "topic_id", F.col("vec").alias("v1"))
+    vecs = topic_vectors(members, group, ["side", "topic_id", "prev_date"])
+    cur = vecs.where("side = 1").select(*group, "topic_id", "prev_date", F.col("vec").alias("v1"))
     prv = vecs.where("side = 0").select(*[F.col(g).alias(f"p_{g}") for g in group],
                                         F.col("topic_id").alias("prev_topic"), F.col("vec").alias("v2"))
     scored = (cur.join(prv, F.col("g_language").eqNullSafe(F.col("p_g_language"))
                        & (F.col("g_date") == F.col("p_g_date")))
-              .select(*group, "topic_id", "prev_topic", cosine(F.col("v1"), F.col("v2")).alias("similarity")))
-    best = (scored.groupBy(*group, "topic_id")
+              .select(*group, "topic_id", "prev_date", "prev_topic",
+                      cosine(F.col("v1"), F.col("v2")).alias("similarity")))
+    best = (scored.groupBy(*group, "topic_id", "prev_date")
             .agg(F.min(F.struct((-F.col("similarity")).alias("neg"), F.col("prev_topic").alias("t"))).alias("b")))
-    dates = groups.select(*[F.col(g).alias(f"d_{g}") for g in group], "prev_date")
-    return (best.join(dates, F.col("g_language").eqNullSafe(F.col("d_g_language"))
-                      & (F.col("g_date") == F.col("d_g_date")))
-            .select(F.col("g_language").alias("language"), F.col("g_date").alias("period_date"), "topic_id",
-                    "prev_date", F.col("b.t").alias("matched_topic_id"), (-F.col("b.neg")).alias("similarity")))
+    return best.select(F.col("g_language").alias("language"), F.col("g_date").alias("period_date"), "topic_id",
+                       "prev_date", F.col("b.t").alias("matched_topic_id"), (-F.col("b.neg")).alias("similarity"))
 
 
 def drift_over_time(topics: DataFrame) -> DataFrame:

@@ -57,10 +57,12 @@ def top_vocabulary_by(tokens: DataFrame, by: Sequence[str], size: int = 1000, mi
     """The ``size`` most frequent terms of each group. The rank filter is planned as a
     per-partition group limit before the shuffle."""
     stats = term_statistics(tokens, by, tokens_col).where(F.col("doc_freq") >= min_df)
-    index = F.row_number().over(Window.partitionBy(*by).orderBy(*_rank_order())) - 1
-    return (stats.select(*by, "term", index.alias("term_index"), "term_count", "doc_freq")
-            .where(F.col("term_index") < size)
-            .withColumn("term_index", F.col("term_index").cast("int")))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*_rank_order()))
+    # Filtering on the plain row number lets Spark apply the limit per partition before
+    # the shuffle (a window group limit).
+    return (stats.select(*by, "term", rank.alias("rank"), "term_count", "doc_freq")
+            .where(F.col("rank") <= size)
+            .select(*by, "term", (F.col("rank") - 1).cast("int").alias("term_index"), "term_count", "doc_freq"))
 
 
 def bag_of_words(tokens: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (),
