@@ -39,3 +39,15 @@ def test_distinct_term_estimate_within_five_percent(spark):
     for r in vocab.distinct_term_estimate(tokens, ["g"]).collect():
         assert r.n_docs == 200
         assert abs(r.approx_terms - 6000) <= 0.05 * 6000
+
+
+def test_distributed_row_number_equals_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rows = [(g, f"t{i:04d}", (i * 7919) % 13) for g in ("a", "b", "c") for i in range(700 if g == "a" else 90)]
+    df = spark.createDataFrame(rows, "g string, term string, n long")
+    order = [F.col("n").desc(), F.col("term").asc()]
+    got = vocab.row_number_within(df, ["g"], order, "r", partitions=7)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.select("g", "term", "r").exceptAll(want.select("g", "term", "r")).count() == 0
+    assert got.count() == want.count()

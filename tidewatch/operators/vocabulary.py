@@ -32,12 +32,45 @@ def _rank_order():
     return [F.col("term_count").desc(), F.col("term").asc()]
 
 
+def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence, name: str,
+                      partitions: int | None = None) -> DataFrame:
+    """1-based row number of each row within its group under ``order``, computed without
+    moving a whole group into one task.
+
+    Rows are range-partitioned on (group, order) and sorted within partitions, so partitions
+    hold consecutive slices of the global order. Each row's position inside its partition is
+    frozen with ``monotonically_increasing_id`` and the frame is checkpointed to the shared
+    checkpoint folder (the range bounds come from sampling and must not change between the
+    passes). A small table of (partition, group) spans then gives every slice its offset.
+    Group keys must not be NULL.
+    """
+    from tidewatch.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    ordered = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+               .withColumn("_position", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    located = (ordered.withColumn("_slice", F.shiftright("_position", 33))
+               .withColumn("_local", F.col("_position").bitwiseAND((1 << 33) - 1)))
+    spans = located.groupBy("_slice", *group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_slice")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_offset", F.coalesce(before, F.lit(0)))
+    rank = F.col("_offset") + (F.col("_local") - F.col("_first")) + 1
+    return (located.join(spans.select("_slice", *group, "_first", "_offset"), ["_slice", *group])
+            .withColumn(name, rank)
+            .drop("_position", "_slice", "_local", "_first", "_offset"))
+
+
 def build_dictionary(tokens: DataFrame, by: Sequence[str] = ("language",), tokens_col: str = "tokens") -> DataFrame:
     """Every distinct term per group with counts, document frequency and a 0-based ``term_id``
-    ranked by count descending, then term. No pruning."""
+    ranked by count descending, then term. No pruning, and no group is ranked in one task."""
     stats = term_statistics(tokens, by, tokens_col)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*_rank_order())) - 1
-    return stats.select(*by, "term", rank.cast("int").alias("term_id"), "term_count", "doc_freq")
+    ranked = row_number_within(stats, by, _rank_order(), "rank")
+    return ranked.select(*by, "term", (F.col("rank") - 1).cast("int").alias("term_id"), "term_count", "doc_freq")
 
 
 def top_vocabulary(tokens: DataFrame, size: int = 1000, min_df: int = 1, tokens_col: str = "tokens") -> DataFrame:
