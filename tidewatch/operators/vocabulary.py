@@ -21,11 +21,14 @@ def term_frequencies(tokens: DataFrame, by: Sequence[str] = (), tokens_col: str
             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def statistics_of(tf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (group, term) from term frequencies: total occurrences and documents containing it."""
+    return tf.groupBy(*by, "term").agg(F.sum("tf").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
+
+
 def term_statistics(tokens: DataFrame, by: Sequence[str] = (), tokens_col: str = "tokens") -> DataFrame:
     """Per (group, term): total occurrences and number of documents containing it."""
-    return (term_frequencies(tokens, by, tokens_col)
-            .groupBy(*by, "term")
-            .agg(F.sum("tf").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")))
+    return statistics_of(term_frequencies(tokens, by, tokens_col), by)
 
 
 def _rank_order():
@@ -74,12 +77,17 @@ def build_dictionary(tokens: DataFrame, by: Sequence[str] = ("language",), token
 
 
 def top_vocabulary(tokens: DataFrame, size: int = 1000, min_df: int = 1, tokens_col: str = "tokens") -> DataFrame:
-    """The ``size`` most frequent terms of the whole corpus with a 0-based ``term_index``.
+    """The ``size`` most frequent terms of the whole corpus with a 0-based ``term_index``."""
+    return top_vocabulary_of(term_frequencies(tokens, (), tokens_col), size, min_df)
+
+
+def top_vocabulary_of(tf: DataFrame, size: int = 1000, min_df: int = 1) -> DataFrame:
+    """The top-``size`` vocabulary from term frequencies.
 
     Planned as a distributed top-k (each partition keeps its best ``size`` terms), so only
     ``size`` rows per partition ever meet in one place.
     """
-    stats = term_statistics(tokens, (), tokens_col).where(F.col("doc_freq") >= min_df)
+    stats = statistics_of(tf).where(F.col("doc_freq") >= min_df)
     top = stats.orderBy(*_rank_order()).limit(size)
     index = F.row_number().over(Window.orderBy(*_rank_order())) - 1
     return top.select("term", index.cast("int").alias("term_index"), "term_count", "doc_freq")
@@ -87,9 +95,14 @@ def top_vocabulary(tokens: DataFrame, size: int = 1000, min_df: int = 1, tokens_
 
 def top_vocabulary_by(tokens: DataFrame, by: Sequence[str], size: int = 1000, min_df: int = 1,
                       tokens_col: str = "tokens") -> DataFrame:
-    """The ``size`` most frequent terms of each group. The rank filter is planned as a
-    per-partition group limit before the shuffle."""
-    stats = term_statistics(tokens, by, tokens_col).where(F.col("doc_freq") >= min_df)
+    """The ``size`` most frequent terms of each group."""
+    return top_vocabulary_by_of(term_frequencies(tokens, by, tokens_col), by, size, min_df)
+
+
+def top_vocabulary_by_of(tf: DataFrame, by: Sequence[str], size: int = 1000, min_df: int = 1) -> DataFrame:
+    """The per-group top-``size`` vocabulary from term frequencies. The rank filter is planned
+    as a per-partition group limit before the shuffle."""
+    stats = statistics_of(tf, by).where(F.col("doc_freq") >= min_df)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*_rank_order()))
     # Filtering on the plain row number lets Spark apply the limit per partition before
     # the shuffle (a window group limit).
@@ -103,8 +116,12 @@ def bag_of_words(tokens: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (
     """Per (group, document, vocabulary term): ``count`` of occurrences. Terms outside the
     vocabulary are ignored; a document with none has no rows. The vocabulary is a top-k table
     (bounded by its size), so it is broadcast."""
+    return bag_of_words_of(term_frequencies(tokens, by, tokens_col), vocabulary, by)
+
+
+def bag_of_words_of(tf: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Bag of words from term frequencies and a (bounded, broadcast) vocabulary."""
     vocab = F.broadcast(vocabulary.select(*by, "term", "term_index"))
-    tf = term_frequencies(tokens, by, tokens_col)
     return (tf.join(vocab, [*by, "term"])
             .select(*by, "doc_id", "term_index", F.col("tf").alias("count")))
 
@@ -121,6 +138,25 @@ def inverse_document_frequency(bow: DataFrame, n_docs: DataFrame | int, by: Sequ
     return df.select(*by, "term_index", idf.alias("idf"))
 
 
+def vocabulary_tfidf(tf: DataFrame, vocabulary: DataFrame, n_docs: DataFrame | int,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Unnormalized TF-IDF straight from term frequencies: one join with the vocabulary,
+    whose ``doc_freq`` (documents containing the term) gives the IDF, so the counts are
+    never aggregated a second time."""
+    table = vocabulary.select(*by, "term", "term_index", "doc_freq")
+    if isinstance(n_docs, int):
+        table = table.withColumn("n_docs", F.lit(n_docs))
+    else:
+        table = table.join(n_docs, list(by))
+    table = table.select(*by, "term", "term_index",
+                         F.log((F.col("n_docs") + 1) / (F.col("doc_freq") + 1)).alias("idf"))
+    # A corpus-wide vocabulary holds at most its size in rows and is broadcast; per-group
+    # vocabularies grow with the number of groups, so adaptive execution sizes that join.
+    table = F.broadcast(table) if not by else table
+    return (tf.join(table, [*by, "term"])
+            .select(*by, "doc_id", "term", "term_index", (F.col("tf") * F.col("idf")).alias("weight")))
+
+
 def document_tfidf(bow: DataFrame, n_docs: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
     """Unnormalized TF-IDF: ``count * ln((N + 1) / (df + 1))`` per (group, document, term)."""
     idf = inverse_document_frequency(bow, n_docs, by)

@@ -131,25 +131,25 @@ def daily_top_vocabulary(spark: SparkSession, tables: str, size: int = 1000) ->
 
 
 def bag_of_words(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
-    tokens = _spaces_tokens(spark, tables)
-    return vocab.bag_of_words(tokens, vocab.top_vocabulary(tokens, size))
+    """Counts of the top-``size`` spaces-profile terms per document. Term frequencies are
+    computed once and feed both the vocabulary and the counts."""
+    tf = vocab.term_frequencies(_spaces_tokens(spark, tables))
+    return vocab.bag_of_words_of(tf, vocab.top_vocabulary_of(tf, size))
 
 
 def document_tfidf(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
-    tokens = _spaces_tokens(spark, tables)
-    bow = vocab.bag_of_words(tokens, vocab.top_vocabulary(tokens, size))
-    return vocab.document_tfidf(bow, tokens.count())
+    tf = vocab.term_frequencies(_spaces_tokens(spark, tables))
+    top = vocab.top_vocabulary_of(tf, size)
+    return vocab.vocabulary_tfidf(tf, top, articles(spark, tables).count()).select("doc_id", "term_index", "weight")
 
 
 def daily_tfidf_features(spark: SparkSession, tables: str, size: int = 1000) -> DataFrame:
     """Per date: own top-``size`` vocabulary and own IDF; unnormalized TF-IDF per document."""
     tokens = _dated_spaces_tokens(spark, tables)
-    top = vocab.top_vocabulary_by(tokens, ["date"], size)
-    bow = vocab.bag_of_words(tokens, top, ["date"])
+    tf = vocab.term_frequencies(tokens, ["date"])
+    top = vocab.top_vocabulary_by_of(tf, ["date"], size)
     n_docs = tokens.groupBy("date").agg(F.count(F.lit(1)).alias("n_docs"))
-    weights = vocab.document_tfidf(bow, n_docs, ["date"])
-    return (weights.join(F.broadcast(top.select("date", "term_index", "term")), ["date", "term_index"])
-            .select("date", "doc_id", "term", "weight"))
+    return vocab.vocabulary_tfidf(tf, top, n_docs, ["date"]).select("date", "doc_id", "term", "weight")
 
 
 def eligible_groups(spark: SparkSession, tables: str, min_docs: int = 2) -> DataFrame:
