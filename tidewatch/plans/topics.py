@@ -162,7 +162,8 @@ def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold:
 
 def _stage(df: DataFrame, spark: SparkSession, tables: str, job: str, key: str) -> str:
     """Write grouped inputs once, partitioned by the group key, so each group's fit reads
-    only its own partition. A fresh folder per run keeps concurrent runs apart."""
+    only its own partition. A fresh folder per run keeps concurrent runs apart; the run
+    removes it when its fits are done."""
     path = f"{job_folder(spark, job, tables)}/staged/{uuid.uuid4().hex}"
     df.repartition(key).write.partitionBy(key).parquet(path)
     return path
@@ -184,7 +185,10 @@ def language_topic_report(spark: SparkSession, tables: str, k: int = 3, min_docs
         _, _, keywords = fit_count_topics(part, k, 5, passes, seed, n_docs=counts[code])
         return [(code, t, words, weights) for t, words, weights in keywords]
 
-    rows = [r for group in topic_ops.fit_groups(groups, fit, threads=fit_threads(spark)) for r in group]
+    try:
+        rows = [r for group in topic_ops.fit_groups(groups, fit, threads=fit_threads(spark)) for r in group]
+    finally:
+        store.remove_own_folder(spark, staged)
     fitted = topic_ops.keywords_frame(spark, rows, "language string")
     return fitted.select("language", "topic_id",
                          topic_ops.weighted_terms_text(F.col("keywords"), F.col("weights")).alias("formatted"))
@@ -238,7 +242,10 @@ def daily_topic_models(spark: SparkSession, tables: str, k: int = 3, size: int =
         model = topic_ops.fit_lda(features, k, max_iter, seed, partitions=fit_partitions(spark, day_sizes[day]))
         return [(day, t, words, weights) for t, words, weights in topic_ops.model_keywords(model, terms, 5)]
 
-    rows = [r for group in topic_ops.fit_groups(days, fit, threads=fit_threads(spark)) for r in group]
+    try:
+        rows = [r for group in topic_ops.fit_groups(days, fit, threads=fit_threads(spark)) for r in group]
+    finally:
+        store.remove_own_folder(spark, staged)
     fitted = topic_ops.keywords_frame(spark, rows, "date date")
     return fitted.select("date", "topic_id", F.col("keywords").alias("terms"))
 

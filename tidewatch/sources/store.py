@@ -66,6 +66,14 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> tuple
     return version, path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staged inputs, say). Never call it on a path
+    that came from an argument, a setting or the data."""
+    fs, jpath, _ = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     latest = latest_version(spark, root)
     return spark.read.parquet(latest[1]) if latest else None
