@@ -70,7 +70,7 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     appends idempotent and stream restarts resume.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    namespace = spark.conf.get(NAMESPACE_KEY, "default")
+    namespace = spark.conf.get(NAMESPACE_KEY, "main")
     return f"{checkpoint_root(spark).rstrip('/')}/tidewatch/{namespace}/{job}/{digest}"
 
 
