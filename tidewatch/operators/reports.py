@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import utc_date
+from tidewatch.operators.vocabulary import row_number_within
 
 
 def available_languages(docs: DataFrame) -> DataFrame:
@@ -66,8 +67,12 @@ def drift_trend(scores: DataFrame, id_1: int = 0, id_2: int = 1) -> DataFrame:
     """Score history of one ordered pair, numbered by time then score id."""
     series = scores.where((F.col("topic_id_1") == id_1) & (F.col("topic_id_2") == id_2)
                           & F.col("scored_at").isNotNull())
-    seq = F.row_number().over(Window.partitionBy("topic_id_1", "topic_id_2").orderBy("scored_at", "score_id"))
-    return series.select("score_id", seq.cast("int").alias("seq"), "scored_at", "similarity_score")
+    # A hot pair can hold a large share of all scores, so the series is numbered with a
+    # range-partitioned row number rather than in one task.
+    numbered = row_number_within(series.select("score_id", "scored_at", "similarity_score",
+                                               "topic_id_1", "topic_id_2"),
+                                 ["topic_id_1", "topic_id_2"], [F.col("scored_at"), F.col("score_id")], "seq")
+    return numbered.select("score_id", F.col("seq").cast("int").alias("seq"), "scored_at", "similarity_score")
 
 
 def with_date(docs: DataFrame, ts_col: str = "ts") -> DataFrame:

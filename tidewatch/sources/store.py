@@ -12,7 +12,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^v(\d{12})_[0-9a-f]{8}$")
 
@@ -101,6 +100,3 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str], partition_by:
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
-
-def stamp(df: DataFrame, column: str, value) -> DataFrame:
-    return df.withColumn(column, F.lit(value))

@@ -50,6 +50,3 @@ def scan_documents(spark: SparkSession, root: str) -> DataFrame:
         "cleaned_tokens", "source",
     )
 
-
-def stop_words(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, root, "stop_words")
