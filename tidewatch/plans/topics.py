@@ -254,15 +254,17 @@ def _english_mixtures(spark: SparkSession, tables: str, k: int, passes: int = 10
     tokens = stored_english_tokens(spark, tables)
     model, terms, _ = fit_count_topics(tokens, k, 5, passes, seed)
     docs = articles(spark, tables, "ts").select("doc_id", "ts")
-    features = topic_ops.count_vectors(tokens.join(docs, "doc_id"), terms)
+    # An empty document has no topic mixture (its inferred vector is all zeros), so only
+    # documents with tokens get one.
+    features = topic_ops.count_vectors(tokens.where(F.size("tokens") > 0).join(docs, "doc_id"), terms)
     mixed = model.transform(features)
     return mixed.select("doc_id", parse_utc_timestamp(F.col("ts")).alias("ts"),
                         vector_to_array("topic_distribution").alias("topic_distribution"))
 
 
 def document_topic_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
-    """Each English document with stored tokens, its ingestion time and its topic mixture
-    under the English topic model."""
+    """Each English document with stored, non-empty tokens, its ingestion time and its topic
+    mixture under the English topic model."""
     return _english_mixtures(spark, tables, k)
 
 
