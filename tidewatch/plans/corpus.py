@@ -103,6 +103,13 @@ def detect_language(spark: SparkSession, tables: str) -> DataFrame:
     return lang_ops.detect_language(articles(spark, tables, "text", "language"), lists)
 
 
+def language_code_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored language codes against the language detected from each text: rows per
+    (stored value, detected language), to size how inconsistent the stored codes are."""
+    detected = detect_language(spark, tables)
+    return detected.groupBy("stored_language", "detected").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
 def _spaces_tokens(spark: SparkSession, tables: str, *extra: str) -> DataFrame:
     docs = articles(spark, tables, "text", "language", *extra)
     return docs.select("doc_id", *extra, pp.spaces_tokens(stop(spark, tables, "spaces")).alias("tokens"))

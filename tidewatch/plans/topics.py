@@ -61,6 +61,24 @@ def detect_drift(spark: SparkSession, tables: str, threshold: float = 0.7) -> Da
     return drift_ops.detect_drift(topic_similarity(spark, tables), threshold)
 
 
+def run_drift_summary(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
+    """Per published model run: its scope, language and day, topic and pair counts, pairs
+    flagged as drift, and the mean and lowest pair similarity (NULL for a one-topic run)."""
+    topics = published_topics(spark, tables)
+    runs = topics.groupBy("run_id").agg(F.first("scope").alias("scope"), F.first("language").alias("language"),
+                                        F.first("period_date").alias("period_date"),
+                                        F.count(F.lit(1)).alias("n_topics"))
+    pairs = (drift_ops.topic_similarity(topics).groupBy("run_id")
+             .agg(F.count(F.lit(1)).alias("n_pairs"),
+                  F.sum(F.when(F.col("similarity") < threshold, 1).otherwise(0)).alias("n_drift"),
+                  F.avg("similarity").alias("mean_similarity"), F.min("similarity").alias("min_similarity")))
+    return (runs.join(pairs, "run_id", "left")
+            .select("run_id", "scope", "language", "period_date", "n_topics",
+                    F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
+                    F.coalesce("n_drift", F.lit(0)).cast("bigint").alias("n_drift"),
+                    "mean_similarity", "min_similarity"))
+
+
 def topic_drift_scoring(spark: SparkSession, tables: str, run_ts: dt.datetime = DEFAULT_SCORING_TIME,
                         history: str | None = None, threshold: float = 0.7) -> DataFrame:
     """Score every run, stamp the whole job with one time and append to the score history.
