@@ -24,7 +24,8 @@ def replies(spark):
             reply(3, []),
             reply(4, raw='{"status": "ok", "articles": [{"title": "cut'),
             reply(5, [{"title": "café", "description": "d"}]),
-            reply(5, [{"title": "café", "description": "d"}])]
+            reply(5, [{"title": "café", "description": "d"}]),
+            reply(6, raw='{"status": "ok", "articles": [{"title": "T"}]} trailing')]
     return spark.createDataFrame(rows, "response_id long, fetched_at timestamp, landed_at timestamp, source string, body string")
 
 
@@ -40,7 +41,8 @@ def test_headline_text(replies):
 
 def test_outcomes(replies):
     got = {r.response_id: (r.outcome, r.n_articles) for r in feed.reply_outcomes(replies).collect()}
-    assert got == {1: ("ok", 6), 2: ("error", 0), 3: ("empty", 0), 4: ("malformed", 0), 5: ("ok", 1)}
+    assert got == {1: ("ok", 6), 2: ("error", 0), 3: ("empty", 0), 4: ("malformed", 0), 5: ("ok", 1),
+                   6: ("malformed", 0)}
 
 
 def test_documents_are_stamped_with_stable_ids(replies):

@@ -32,19 +32,23 @@ def unique_replies(responses: DataFrame) -> DataFrame:
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
-    """Adds ``reply`` (status, raw articles, corrupt text) and ``articles`` (the parsed array,
-    NULL unless the body parsed and ``articles`` is a JSON array)."""
+    """Adds ``reply`` (status, raw articles, corrupt text), ``complete`` (the whole body is one
+    JSON object) and ``articles`` (the parsed array, NULL unless the body is complete and
+    ``articles`` is a JSON array)."""
     envelope = F.from_json("body", _REPLY_ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = responses.withColumn("reply", envelope)
+    # The JSON reader stops after the first complete value, so text after the closing brace
+    # would go unnoticed; such a body is not complete JSON and counts as malformed.
+    complete = F.col("reply._corrupt").isNull() & F.coalesce(F.col("body").rlike(r"\}\s*$"), F.lit(False))
+    parsed = responses.withColumn("reply", envelope).withColumn("complete", complete)
     raw = F.col("reply.articles")
-    is_array = F.coalesce(F.ltrim(raw).startswith("["), F.lit(False)) & F.col("reply._corrupt").isNull()
+    is_array = F.coalesce(F.ltrim(raw).startswith("["), F.lit(False)) & F.col("complete")
     return parsed.withColumn("articles", F.when(is_array, F.from_json(raw, _ARTICLES)))
 
 
 def reply_outcomes(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Outcome of each poll: malformed, error, empty or ok, with its article count."""
     parsed = parse_replies(unique_replies(responses) if dedupe else responses)
-    outcome = (F.when(F.col("reply").isNull() | F.col("reply._corrupt").isNotNull(), "malformed")
+    outcome = (F.when(F.col("reply").isNull() | ~F.col("complete"), "malformed")
                .when(F.coalesce(F.col("reply.status") != "ok", F.lit(True)), "error")
                .when(F.coalesce(F.size("articles"), F.lit(0)) <= 0, "empty")
                .otherwise("ok"))
