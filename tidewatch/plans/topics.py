@@ -178,12 +178,18 @@ def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold:
     return scored.select("topic_id_1", "topic_id_2", "similarity_score", "drift_detected")
 
 
+STAGE_SALTS = 32
+
+
 def _stage(df: DataFrame, spark: SparkSession, tables: str, job: str, key: str) -> str:
     """Write grouped inputs once, partitioned by the group key, so each group's fit reads
     only its own partition. A fresh folder per run keeps concurrent runs apart; the run
     removes it when its fits are done."""
     path = f"{job_folder(spark, job, tables)}/staged/{uuid.uuid4().hex}"
-    df.repartition(key).write.partitionBy(key).parquet(path)
+    # One group may hold a third of all rows: spread each group over up to STAGE_SALTS
+    # writers instead of one, which still bounds the files to groups x STAGE_SALTS.
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(STAGE_SALTS))
+    df.repartition(key, salt).write.partitionBy(key).parquet(path)
     return path
 
 
