@@ -6,7 +6,8 @@ another occurrence has a fetch time in [t - 24h, t), or the same t and a smaller
 is final only once every earlier occurrence can have arrived. The stream keeps, per article,
 the time of the last decided occurrence and the undecided ones, and decides occurrences in
 fetch-time order once the event-time watermark (latest fetch time minus ``lateness``) has
-passed them. State is dropped 24 hours after the last decided occurrence, so it stays bounded.
+passed them. An article leaves the state 24 hours after its last decided occurrence, so the
+state stays bounded.
 
 Copies of a reply (same response_id and fetch time) are read once. Landed replies come from
 the landing folder plus a control folder of the job. A bounded
@@ -35,35 +36,46 @@ from tidewatch.streaming.sources import landed_files, trigger_args
 DAY_US = 86_400_000_000
 CLOSE_OF_INPUT = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 OUTPUT_SCHEMA = "response_id long, position int, text string, fetched_us long"
-STATE_SCHEMA = "last_us long, pending string"
+STATE_SCHEMA = "articles string"
+DEFAULT_BUCKETS = 1024
 
 
 def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_us, pending = None, []
-    if state.exists:
-        last_us, pending_json = state.get
-        pending = json.loads(pending_json)
+    """Decisions for one hash bucket of articles. State maps each article of the bucket to
+    the time of its last decided occurrence and its undecided occurrences."""
+    articles = json.loads(state.get[0]) if state.exists else {}
     if not state.hasTimedOut:
         for pdf in batches:
-            pending.extend([int(r.fetched_us), int(r.response_id), int(r.position), r.text]
-                           for r in pdf.itertuples(index=False))
+            for title, description, rid, pos, text, t in zip(pdf.title, pdf.description, pdf.response_id,
+                                                             pdf.position, pdf.text, pdf.fetched_us):
+                article = json.dumps([title, description], ensure_ascii=False)
+                entry = articles.setdefault(article, {"last": None, "pending": []})
+                entry["pending"].append([int(t), int(rid), int(pos), text])
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort(key=lambda o: (o[0], o[1], o[2]))
-    kept, undecided = [], []
-    for occurrence in pending:
-        t = occurrence[0]
-        if t > watermark_us:
-            undecided.append(occurrence)
+    kept, next_wake = [], None
+    for article in list(articles):
+        entry = articles[article]
+        last, undecided = entry["last"], []
+        for occurrence in sorted(entry["pending"], key=lambda o: (o[0], o[1], o[2])):
+            t = occurrence[0]
+            if t > watermark_us:
+                undecided.append(occurrence)
+                continue
+            if last is None or last < t - DAY_US:
+                kept.append(occurrence)
+            last = t
+        if undecided:
+            wake = undecided[0][0]
+        elif last is not None and last + DAY_US >= watermark_us:
+            wake = last + DAY_US
+        else:
+            del articles[article]
             continue
-        if last_us is None or last_us < t - DAY_US:
-            kept.append(occurrence)
-        last_us = t
-    if undecided:
-        state.update((last_us, json.dumps(undecided)))
-        state.setTimeoutTimestamp(undecided[0][0] // 1000 + 1)
-    elif last_us is not None and last_us + DAY_US >= watermark_us:
-        state.update((last_us, "[]"))
-        state.setTimeoutTimestamp((last_us + DAY_US) // 1000 + 1)
+        articles[article] = {"last": last, "pending": undecided}
+        next_wake = wake if next_wake is None else min(next_wake, wake)
+    if articles:
+        state.update((json.dumps(articles, ensure_ascii=False),))
+        state.setTimeoutTimestamp(next_wake // 1000 + 1)
     elif state.exists:
         state.remove()
     if kept:
@@ -71,21 +83,24 @@ def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
                             "text": [o[3] for o in kept], "fetched_us": [o[0] for o in kept]})
 
 
-def first_sightings(replies: DataFrame) -> DataFrame:
+def first_sightings(replies: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Articles not repeated within the previous 24 hours, from a stream of landed replies
-    that carries an event-time watermark on ``fetched_at``."""
+    that carries an event-time watermark on ``fetched_at``. State is keyed by a hash bucket of
+    the article, so each Python call decides many articles at once; raise ``buckets`` when
+    many articles are active at a time."""
     articles = feed.article_text(feed.parse_feed(replies, dedupe=False))
     occurrences = articles.where(F.col("fetched_at").isNotNull()).select(
+        F.pmod(F.xxhash64("title", "description"), F.lit(buckets)).alias("bucket"),
         "title", "description", "response_id", "position", "text",
         F.unix_micros("fetched_at").alias("fetched_us"), "fetched_at")
-    decided = occurrences.groupBy("title", "description").applyInPandasWithState(
+    decided = occurrences.groupBy("bucket").applyInPandasWithState(
         _decide, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return decided.select("response_id", "position", "text", F.timestamp_micros("fetched_us").alias("fetched_at"))
 
 
 def stream_first_sightings(spark: SparkSession, source: str, control: str, sink: str, checkpoint: str,
                            lateness: str = "3 days", every: str | None = "30 seconds",
-                           pattern: str | None = None) -> StreamingQuery:
+                           pattern: str | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     ship_package(spark)
     landed = landed_files(spark, source, schemas.FEED_RESPONSES, pattern).unionByName(
         landed_files(spark, control, schemas.FEED_RESPONSES))
@@ -93,7 +108,7 @@ def stream_first_sightings(spark: SparkSession, source: str, control: str, sink:
     # de-duplication and the 24-hour decisions; replies without a fetch time are not used.
     replies = (landed.where(F.col("fetched_at").isNotNull()).withWatermark("fetched_at", lateness)
                .dropDuplicates(["response_id", "fetched_at"]))
-    return (first_sightings(replies).writeStream.format("parquet").outputMode("append")
+    return (first_sightings(replies, buckets).writeStream.format("parquet").outputMode("append")
             .option("path", sink).option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(every)).start())
 
