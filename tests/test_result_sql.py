@@ -17,9 +17,9 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", plans.reference_sql_names())
+@pytest.mark.parametrize("name", plans.result_sql_names())
 def test_job_matches_statement(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    expected = support.duckdb_over(folder).execute(plans.reference_sql(name)).fetchdf()
+    expected = support.duckdb_over(folder).execute(plans.result_sql(name)).fetchdf()
     actual = job(name)(spark, folder).toPandas()
     support.assert_same_rows(actual, expected)

@@ -1,6 +1,6 @@
 """Corpus preprocessing: the letters, lemma and spaces profiles as DataFrame steps.
 
-Word lists (stop words, lemma lexicon, irregular forms) are small reference tables. They are
+Word lists (stop words, lemma lexicon, irregular forms) are small lookup tables. They are
 read once, checked against a size limit and inlined as hash-set lookups, so tokenizing stays
 a narrow, shuffle-free projection however large the corpus is.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import text as tx
 
-# Largest reference word list inlined into a plan. Beyond this a word list is no longer a
+# Largest word list inlined into a plan. Beyond this a word list is no longer a
 # small fixed table and must be joined instead.
 MAX_INLINE_WORDS = 500_000
 

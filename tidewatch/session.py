@@ -61,6 +61,9 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 # Session setting that separates the job folders of independent runs (test sessions, say)
 # under one shared checkpoint root.
 NAMESPACE_KEY = "spark.tidewatch.namespace"
+# Layout of job folders and stream checkpoints; a new layout starts from fresh folders
+# instead of resuming checkpoints an older plan wrote.
+STORE_LAYOUT = "1"
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -70,7 +73,7 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     appends idempotent and stream restarts resume.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    namespace = spark.conf.get(NAMESPACE_KEY, "main")
+    namespace = spark.conf.get(NAMESPACE_KEY, f"main-{STORE_LAYOUT}")
     return f"{checkpoint_root(spark).rstrip('/')}/tidewatch/{namespace}/{job}/{digest}"
 
 
