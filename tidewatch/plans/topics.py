@@ -65,8 +65,10 @@ def run_drift_summary(spark: SparkSession, tables: str, threshold: float = 0.7)
     """Per published model run: its scope, language and day, topic and pair counts, pairs
     flagged as drift, and the mean and lowest pair similarity (NULL for a one-topic run)."""
     topics = published_topics(spark, tables)
-    runs = topics.groupBy("run_id").agg(F.first("scope").alias("scope"), F.first("language").alias("language"),
-                                        F.first("period_date").alias("period_date"),
+    # A run's rows should agree on scope, language and day; where one is missing or they
+    # disagree, the largest non-NULL value is taken so the answer is deterministic.
+    runs = topics.groupBy("run_id").agg(F.max("scope").alias("scope"), F.max("language").alias("language"),
+                                        F.max("period_date").alias("period_date"),
                                         F.count(F.lit(1)).alias("n_topics"))
     pairs = (drift_ops.topic_similarity(topics).groupBy("run_id")
              .agg(F.count(F.lit(1)).alias("n_pairs"),
