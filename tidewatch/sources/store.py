@@ -12,6 +12,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^v(\d{12})_[0-9a-f]{8}$")
 
@@ -81,14 +82,22 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 def append_new_rows(rows: DataFrame, target: str, keys: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows whose ``keys`` are not yet in ``target``; returns the rows appended.
 
-    The anti-join includes the partition columns, so only the target's partitions that the
-    new rows touch are read (dynamic partition pruning).
+    Only the target's partitions that the new rows touch are read: their partition values
+    (a handful of languages and days per batch) are collected and used as partition filters,
+    so the anti-join never scans the whole store.
     """
     spark = rows.sparkSession
     partition_by = partition_by or []
     fresh = rows
     if path_exists(spark, target):
         existing = spark.read.parquet(target).select(*partition_by, *keys)
+        touched = rows.select(*partition_by).distinct().collect() if partition_by else []
+        for i, column in enumerate(partition_by):
+            values = {r[i] for r in touched}
+            keep = F.col(column).isin(sorted(v for v in values if v is not None))
+            if None in values:
+                keep = keep | F.col(column).isNull()
+            existing = existing.where(keep)
         fresh = rows.join(existing, [*partition_by, *keys], "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
