@@ -4,9 +4,10 @@ from tidewatch.sources.tables import scan_documents, scan_table
 
 
 def test_json_round_trip_keeps_the_declared_schema(spark, small_tables, tmp_path):
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     original = scan_table(spark, small_tables, "drift_scores")
-    original.write.json(str(tmp_path / "drift_scores"))
-    back = scan_table(spark, str(tmp_path), "drift_scores", fmt="json")
+    original.write.options(**micros).json(str(tmp_path / "drift_scores"))
+    back = scan_table(spark, str(tmp_path), "drift_scores", fmt="json", options=micros)
     assert back.schema == original.schema
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
