@@ -65,6 +65,5 @@ def test_pair_properties(spark, topics):
     assert {(r.topic_id_1, r.topic_id_2) for r in sims} == set(itertools.combinations(sorted(topics), 2))
     for r in sims:
         assert -1e-12 <= r.similarity <= 1 + 1e-12
-        if topics[r.topic_id_1] and sorted(set(topics[r.topic_id_1])) == sorted(set(topics[r.topic_id_2])) \
-                and topics[r.topic_id_1] == topics[r.topic_id_2]:
+        if topics[r.topic_id_1] and topics[r.topic_id_1] == topics[r.topic_id_2]:
             assert abs(r.similarity - 1) < 1e-9
