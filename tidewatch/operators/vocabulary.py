@@ -171,8 +171,11 @@ def distinct_term_estimate(tokens: DataFrame, by: Sequence[str], rsd: float = 0.
     With ``rsd = 0.01`` a 5% error is a five-sigma event, and each group's sketch is a few
     kilobytes however many terms it holds, so sizing a dictionary costs one narrow aggregate.
     """
-    docs = tokens.groupBy(*by).agg(F.count(F.lit(1)).alias("n_docs"))
-    terms = (tokens.select(*by, F.explode(tokens_col).alias("term"))
-             .groupBy(*by).agg(F.approx_count_distinct("term", rsd).alias("approx_terms")))
-    return (docs.join(terms, list(by), "left")
-            .select(*by, "n_docs", F.coalesce("approx_terms", F.lit(0)).cast("bigint").alias("approx_terms")))
+    # One pass: every document yields its terms, or one empty row when it has none, and the
+    # first row of each document counts it.
+    rows = tokens.select(*by, F.posexplode_outer(tokens_col).alias("pos", "term"))
+    first_of_doc = F.col("pos").isNull() | (F.col("pos") == 0)
+    return (rows.groupBy(*by)
+            .agg(F.sum(F.when(first_of_doc, 1).otherwise(0)).cast("bigint").alias("n_docs"),
+                 F.approx_count_distinct("term", rsd).cast("bigint").alias("approx_terms"))
+            .select(*by, "n_docs", "approx_terms"))
