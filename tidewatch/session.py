@@ -87,23 +87,37 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for the pandas-based stateful steps).
 
-    The package is zipped once per session and added with ``addPyFile``, which copies it to
-    every executor, as ``--py-files`` would.
+    The package is zipped in memory, written once under the shared checkpoint folder (named by
+    its content hash) and added with ``addPyFile``, which copies it to every executor, as
+    ``--py-files`` would.
     """
-    import tempfile
+    import io
     import zipfile
 
     key = id(spark.sparkContext)
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="tidewatch-pyfiles-")
-    archive = os.path.join(staging, "tidewatch.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(package_dir)))
+                    with open(full, "rb") as source:
+                        zf.writestr(info, source.read())
+    payload = buffer.getvalue()
+    digest = hashlib.sha1(payload).hexdigest()[:16]
+    target = f"{checkpoint_root(spark).rstrip('/')}/tidewatch/pyfiles/{digest}/tidewatch.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(payload))
+        finally:
+            out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
