@@ -91,10 +91,14 @@ def documents_on_date(docs: DataFrame, day: str = "2024-03-15") -> DataFrame:
 
 
 def ingest_volume_daily(docs: DataFrame) -> DataFrame:
-    """Rows, distinct texts and English rows per (source, date); NULL date is its own group."""
+    """Rows, distinct texts and English rows per (source, date); NULL date is its own group.
+
+    Texts are compared by their SHA-256 digest, so the distinct count shuffles 32 bytes per
+    row instead of whole articles.
+    """
     return (with_date(docs).groupBy("source", "date")
             .agg(F.count(F.lit(1)).alias("n_docs"),
-                 F.count_distinct("text").alias("n_texts"),
+                 F.count_distinct(F.sha2("text", 256)).alias("n_texts"),
                  F.sum(F.when(F.col("language") == "en", 1).otherwise(0)).cast("bigint").alias("n_english")))
 
 
