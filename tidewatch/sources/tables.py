@@ -15,6 +15,9 @@ from tidewatch import schemas
 from tidewatch.functions.time import parse_utc_timestamp, utc_date
 
 
+FILE_FORMATS = {"parquet", "json", "orc", "csv", "avro", "text"}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -23,15 +26,21 @@ def scan_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
                fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Full scan of one stored table with its declared schema and an optional projection.
 
-    ``fmt`` may be any Spark source (``parquet``, ``json``, or a connector on the classpath);
-    the projection is applied before any other work so only those columns are read.
+    ``fmt`` may be a file format (``root`` is then a folder holding ``<name>.parquet`` or a
+    ``<name>`` folder of files) or any connector on the classpath, which is configured through
+    ``options`` and told the table name as its ``collection``. The projection is applied
+    before any other work so only those columns are read.
     """
     schema = schemas.TABLES.get(name)
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
-    df = reader.load(path)
+    if fmt == "parquet":
+        df = reader.load(table_path(root, name))
+    elif fmt in FILE_FORMATS:
+        df = reader.load(f"{root.rstrip('/')}/{name}")
+    else:
+        df = reader.options(**{"collection": name, **(options or {})}).load()
     if columns:
         df = df.select(*columns)
     return df
