@@ -81,7 +81,7 @@ def test_document_mixtures_sum_to_one(spark, small_tables):
 
 def test_mixture_features_are_daily_means_and_changes(spark, small_tables):
     features = topics.drift_features_from_mixtures(spark, small_tables).toPandas().sort_values("period_start")
-    mixtures = topics._english_mixtures(spark, small_tables, 3).where(F.col("ts").isNotNull()).toPandas()
+    mixtures = topics._english_mixtures(spark, small_tables).where(F.col("ts").isNotNull()).toPandas()
     mixtures["day"] = pd.to_datetime(mixtures["ts"]).dt.date
     means = mixtures.groupby("day")["topic_distribution"].apply(lambda s: [sum(x) / len(s) for x in zip(*s)])
     assert len(features) == len(means)

@@ -99,9 +99,10 @@ def drift_classifier_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return evaluate_classifier(table(spark, tables, "drift_features"))
 
 
-def mixture_drift_classifier(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+def mixture_drift_classifier(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The classifier job on period features Spark derives from the article store: mean topic
-    mixture per day under one English model and its change from the previous day."""
+    mixture per day under the current English model (its first three topics are the features)
+    and its change from the previous day."""
     from tidewatch.plans.topics import drift_features_from_mixtures
     checkpoint_root(spark)
     # The features come from a topic model fit; checkpointing them to the shared folder cuts

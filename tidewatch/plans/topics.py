@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import uuid
 
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -161,14 +162,41 @@ def stored_english_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def english_topic_refresh(spark: SparkSession, tables: str, target: str | None = None, k: int = 5,
                           passes: int = 10, seed: int = 42) -> DataFrame:
     """Refit k English topics on all stored English tokens and publish them as a new version
-    of the topic table (weights dropped); returns the published table."""
-    target = target or job_folder(spark, "english_topic_refresh", tables) + "/topics"
-    _, _, keywords = fit_count_topics(stored_english_tokens(spark, tables), k, 5, passes, seed)
+    of the topic table (weights dropped); returns the published table.
+
+    The fitted model and its vocabulary are saved beside the version, so later jobs score
+    documents under the current model instead of refitting one.
+    """
+    target = target or english_topics_root(spark, tables)
+    model, terms, keywords = fit_count_topics(stored_english_tokens(spark, tables), k, 5, passes, seed)
     published = topic_ops.keywords_frame(spark, keywords).select("topic_id", "keywords")
+    if model is not None:
+        folder = f"{target.rstrip('/')}/_models/{uuid.uuid4().hex}"
+        model.write().save(f"{folder}/model")
+        spark.createDataFrame(list(enumerate(terms)), "term_index int, term string") \
+            .write.parquet(f"{folder}/vocabulary")
+        published = published.withColumn("model_path", F.lit(folder))
     _, path = store.write_version(published, target)
     return spark.read.parquet(path).select("topic_id", "keywords")
 
 
+def english_topics_root(spark: SparkSession, tables: str) -> str:
+    return job_folder(spark, "english_topic_refresh", tables) + "/topics"
+
+
+def current_english_model(spark: SparkSession, tables: str, k: int = 5):
+    """The model behind the latest published English topics, with its vocabulary; published
+    first (by a refresh) when there is none yet."""
+    root = english_topics_root(spark, tables)
+    latest = store.read_latest(spark, root)
+    if latest is None or "model_path" not in latest.columns:
+        english_topic_refresh(spark, tables, root, k)
+        latest = store.read_latest(spark, root)
+    folder = latest.select("model_path").first().model_path
+    rows = spark.read.parquet(f"{folder}/vocabulary").collect()
+    return LocalLDAModel.load(f"{folder}/model"), [r.term for r in sorted(rows, key=lambda r: r.term_index)]
+
+
 def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold: float = 0.7) -> DataFrame:
     """Which topics of the English corpus have drifted apart? Letters-profile tokens, k topics,
     pairwise keyword similarity and drift flags."""
@@ -276,9 +304,9 @@ def daily_topic_models(spark: SparkSession, tables: str, k: int = 3, size: int =
     return fitted.select("date", "topic_id", F.col("keywords").alias("terms"))
 
 
-def _english_mixtures(spark: SparkSession, tables: str, k: int, passes: int = 10, seed: int = 42) -> DataFrame:
+def _english_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    model, terms = current_english_model(spark, tables, k)
     tokens = stored_english_tokens(spark, tables)
-    model, terms, _ = fit_count_topics(tokens, k, 5, passes, seed)
     docs = articles(spark, tables, "ts").select("doc_id", "ts")
     # An empty document has no topic mixture (its inferred vector is all zeros), so only
     # documents with tokens get one.
@@ -294,9 +322,9 @@ def document_topic_mixtures(spark: SparkSession, tables: str, k: int = 5) -> Dat
     return _english_mixtures(spark, tables, k)
 
 
-def drift_features_from_mixtures(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    """Classifier input per day: mean topic mixture of the day's English documents under one
-    model, and the absolute change of each component from the previous day."""
+def drift_features_from_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Classifier input per day: mean topic mixture of the day's English documents under the
+    current English model, and the absolute change of each component from the previous day."""
     mixtures = _english_mixtures(spark, tables, k).where(F.col("ts").isNotNull())
     per_item = (mixtures.select(date_of_instant(F.col("ts")).alias("period"),
                                 F.posexplode("topic_distribution").alias("i", "p"))
