@@ -17,4 +17,5 @@ def result_sql(name: str) -> str:
 
 
 def result_sql_names() -> list[str]:
+    """Jobs that have a DuckDB statement of their result."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

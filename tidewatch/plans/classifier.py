@@ -31,14 +31,18 @@ def model_rows(features: DataFrame) -> DataFrame:
 
 
 def expand_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The first three topic and drift items of each stored period as 32-bit float columns."""
     return classify.expand_features(table(spark, tables, "drift_features"))
 
 
 def label_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """The drift label of each stored period (any of its first three drift items above 0.1)."""
     return _labelled(spark, tables).select("feature_id", "drift_label")
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature vectors and labels of complete periods; incomplete ones are quarantined and
+    counted."""
     labelled = _labelled(spark, tables)
     _, quarantined = classify.complete_rows(labelled)
     log.info("drift features: %d rows quarantined for missing values", quarantined.count())
@@ -47,6 +51,7 @@ def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, tables: str) -> DataFrame:
+    """The keyed 80/20 train/test split of every stored period."""
     return classify.split_train_test(table(spark, tables, "drift_features", "feature_id")) \
         .select("feature_id", "bucket", "split")
 
@@ -62,18 +67,21 @@ def _fit(spark: SparkSession, tables: str):
 
 
 def fit_drift_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Coefficients of the drift classifier fitted on the training periods."""
     model, rows = _fit(spark, tables)
     rows.unpersist()
     return classify.coefficients(spark, model)
 
 
 def predict_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Margin, probability and predicted class of every held-out period."""
     model, rows = _fit(spark, tables)
     return classify.predict_drift(model, rows.where(F.col("split") == "test")) \
         .select("feature_id", "drift_label", "margin", "probability", "prediction")
 
 
 def roc_auc(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact area under the ROC curve of the classifier's margin on held-out periods."""
     model, rows = _fit(spark, tables)
     predictions = classify.predict_drift(model, rows.where(F.col("split") == "test"))
     auc = classify.roc_auc(predictions)
@@ -82,6 +90,7 @@ def roc_auc(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and class-weighted precision, recall and F1 on held-out periods."""
     model, rows = _fit(spark, tables)
     predictions = classify.predict_drift(model, rows.where(F.col("split") == "test"))
     return classify.classification_report(predictions).select(
@@ -89,6 +98,7 @@ def classification_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out periods counted by actual and predicted class, all four cells present."""
     model, rows = _fit(spark, tables)
     return classify.confusion_matrix(classify.predict_drift(model, rows.where(F.col("split") == "test")))
 

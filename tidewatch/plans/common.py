@@ -20,6 +20,7 @@ def spread(df: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def articles(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """The document store with the given columns, spread over the cluster."""
     cols = list(columns) if columns else None
     if cols and "doc_id" not in cols:
         cols = ["doc_id", *cols]
@@ -27,12 +28,15 @@ def articles(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
 
 
 def stop(spark: SparkSession, tables: str, list_name: str = "letters", language: str = "en") -> list[str]:
+    """One stop list of the stored stop-word table."""
     return pp.stop_list(scan_table(spark, tables, "stop_words"), language, list_name)
 
 
 def lemma(spark: SparkSession, tables: str):
+    """The lemma lexicon and irregular-form table."""
     return pp.lemma_tables(scan_table(spark, tables, "lemma_lexicon"), scan_table(spark, tables, "lemma_exceptions"))
 
 
 def table(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
+    """A stored table with an optional projection."""
     return scan_table(spark, tables, name, list(columns) if columns else None)

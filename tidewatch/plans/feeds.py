@@ -12,21 +12,26 @@ DOCUMENT_COLUMNS = ["response_id", "position", "doc_id", "text", "language", "ts
 
 
 def parse_feed_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per article of each landed reply, in array order; malformed replies yield
+    none."""
     return feed.parse_feed(table(spark, tables, "feed_responses")).select(
         "response_id", "position", "title", "description", "fetched_at")
 
 
 def article_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Document text of each feed article: title, a space, description; blank texts dropped."""
     return feed.article_text(feed.parse_feed(table(spark, tables, "feed_responses"))) \
         .select("response_id", "position", "text")
 
 
 def headline_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Each feed article's title as its document text; absent or empty titles dropped."""
     return feed.headline_text(feed.parse_feed(table(spark, tables, "feed_responses"))) \
         .select("response_id", "position", "text")
 
 
 def feed_error_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Outcome of every landed poll (ok, empty, error, malformed) with its article count."""
     return feed.reply_outcomes(table(spark, tables, "feed_responses"))
 
 

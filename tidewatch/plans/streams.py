@@ -23,6 +23,7 @@ DOCUMENT_COLUMNS = ["response_id", "position", "doc_id", "text", "language", "ts
 
 
 def feed_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Bounded replay of continuous feed ingestion; returns the documents its sink holds."""
     folder = job_folder(spark, "feed_ingest_stream", tables)
     queries = ingest.stream_articles(spark, tables, f"{folder}/documents", f"{folder}/checkpoint", every=None,
                                      pattern="feed_responses.parquet", outcomes=f"{folder}/outcomes")
@@ -31,6 +32,7 @@ def feed_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def headline_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Bounded replay of continuous headline ingestion with letters-profile tokens."""
     folder = job_folder(spark, "headline_ingest_stream", tables)
     query = ingest.stream_headlines(spark, tables, f"{folder}/documents", f"{folder}/checkpoint",
                                     stop(spark, tables, "letters"), every=None, pattern="feed_responses.parquet")
@@ -41,6 +43,8 @@ def headline_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def drift_anomaly_stream(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                          threshold: float = 0.7) -> DataFrame:
+    """Bounded replay of drift-score monitoring against a fixed baseline; returns the
+    anomalies emitted."""
     folder = job_folder(spark, "drift_anomaly_stream", tables)
     baseline = store.read_latest(spark, f"{folder}/baseline")
     if baseline is None:
@@ -55,6 +59,7 @@ def drift_anomaly_stream(spark: SparkSession, tables: str, cutoff: dt.datetime =
 
 
 def topic_retrain_stream(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Bounded replay of the retraining stream; returns the topics it published last."""
     folder = job_folder(spark, "topic_retrain_stream", tables)
     query = retrain.stream_retrain(spark, tables, f"{folder}/history", f"{folder}/topics", f"{folder}/checkpoint",
                                    retrain.refit_keywords(k), every=None, pattern="articles.parquet")

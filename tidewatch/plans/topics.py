@@ -31,34 +31,45 @@ def published_topics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topic_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Published topics with their keywords joined by commas, for the dashboard's topic
+    table."""
     return reports.topic_table(published_topics(spark, tables))
 
 
 def topic_word_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Word-cloud weights of each published topic, scaled to its most frequent keyword."""
     return reports.topic_word_weights(published_topics(spark, tables))
 
 
 def topic_keywords(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    """The ``n`` heaviest keywords of each published topic, in weight order."""
     return topic_ops.topic_keywords(published_topics(spark, tables), n)
 
 
 def format_topics(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    """Published topics rendered as weighted words, ``0.045*"word" + ...``."""
     return topic_ops.format_topics(published_topics(spark, tables), n)
 
 
 def topic_tfidf(spark: SparkSession, tables: str) -> DataFrame:
+    """Unit-length keyword TF-IDF vectors of published topics, fitted per model run."""
     return drift_ops.topic_tfidf(published_topics(spark, tables), ["run_id"], ["topic_id"])
 
 
 def topic_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every unordered topic pair within each model run: the frame drift is scored on."""
     return drift_ops.topic_pairs(published_topics(spark, tables))
 
 
 def topic_similarity(spark: SparkSession, tables: str) -> DataFrame:
+    """Keyword cosine similarity of every topic pair of each run, zero where no word is
+    shared."""
     return drift_ops.topic_similarity(published_topics(spark, tables))
 
 
 def detect_drift(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs flagged as drift when their similarity is below ``threshold``, scores rounded
+    to four places."""
     return drift_ops.detect_drift(topic_similarity(spark, tables), threshold)
 
 
@@ -103,14 +114,20 @@ def scoped_topics(spark: SparkSession, tables: str, scope: str) -> DataFrame:
 
 
 def drift_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's topics matched to the closest topics of the previous modelled day, with
+    how far they moved."""
     return drift_ops.drift_over_time(scoped_topics(spark, tables, "day"))
 
 
 def topic_lifecycle(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
+    """Each day's topic called persistent or emerging by how closely it matches the previous
+    day."""
     return drift_ops.topic_lifecycle(scoped_topics(spark, tables, "day"), threshold)
 
 
 def cross_language_overlap(spark: SparkSession, tables: str, min_overlap: float = 0.2) -> DataFrame:
+    """Per-language topics called global or localized by keyword overlap with other
+    languages' models of the same week."""
     return drift_ops.cross_language_overlap(scoped_topics(spark, tables, "language"), min_overlap)
 
 
@@ -136,6 +153,7 @@ def fit_threads(spark: SparkSession) -> int:
 
 
 def fit_partitions(spark: SparkSession, n_docs: int) -> int:
+    """Partitions for a fit over ``n_docs`` documents."""
     return max(1, min(int(spark.sparkContext.defaultParallelism), -(-n_docs // DOCS_PER_FIT_PARTITION)))
 
 
@@ -181,6 +199,7 @@ def english_topic_refresh(spark: SparkSession, tables: str, target: str | None =
 
 
 def english_topics_root(spark: SparkSession, tables: str) -> str:
+    """Where the English topic table and its models are published for these tables."""
     return job_folder(spark, "english_topic_refresh", tables) + "/topics"
 
 
