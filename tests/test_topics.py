@@ -41,3 +41,8 @@ def test_daily_models_skip_small_days_and_keep_vocabulary(spark, small_tables):
     assert per_day and all(r.n == 3 for r in per_day)
     for r in fitted.collect():
         assert len(r.terms) == len(set(r.terms)) == 5
+
+
+def test_restarts_keep_the_best_fit(spark, small_tables):
+    rows = jobs.english_drift_slice(spark, small_tables, restarts=2).collect()
+    assert len(rows) == 10

@@ -158,15 +158,20 @@ def fit_partitions(spark: SparkSession, n_docs: int) -> int:
 
 
 def fit_count_topics(tokens: DataFrame, k: int, n_words: int = 5, passes: int = 10, seed: int = 42,
-                     n_docs: int | None = None):
-    """LDA on raw counts over the full dictionary of ``tokens``; returns (model, terms, keywords)."""
+                     n_docs: int | None = None, restarts: int = 1):
+    """LDA on raw counts over the full dictionary of ``tokens``; returns (model, terms, keywords).
+    With ``restarts > 1`` seeds ``seed .. seed + restarts - 1`` are tried and the fit with the
+    lowest log perplexity is kept."""
     terms = ranked_terms(tokens)
     if not terms:
         return None, terms, []
     features = topic_ops.count_vectors(tokens, terms)
     spark = tokens.sparkSession
     parts = fit_partitions(spark, n_docs if n_docs is not None else tokens.count())
-    model = topic_ops.fit_lda(features, k, passes, seed, partitions=parts)
+    if restarts > 1:
+        model = topic_ops.fit_lda_restarts(features, k, range(seed, seed + restarts), passes, partitions=parts)
+    else:
+        model = topic_ops.fit_lda(features, k, passes, seed, partitions=parts)
     return model, terms, topic_ops.model_keywords(model, terms, n_words)
 
 
@@ -178,7 +183,7 @@ def stored_english_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def english_topic_refresh(spark: SparkSession, tables: str, target: str | None = None, k: int = 5,
-                          passes: int = 10, seed: int = 42) -> DataFrame:
+                          passes: int = 10, seed: int = 42, restarts: int = 1) -> DataFrame:
     """Refit k English topics on all stored English tokens and publish them as a new version
     of the topic table (weights dropped); returns the published table.
 
@@ -186,7 +191,8 @@ def english_topic_refresh(spark: SparkSession, tables: str, target: str | None =
     documents under the current model instead of refitting one.
     """
     target = target or english_topics_root(spark, tables)
-    model, terms, keywords = fit_count_topics(stored_english_tokens(spark, tables), k, 5, passes, seed)
+    model, terms, keywords = fit_count_topics(stored_english_tokens(spark, tables), k, 5, passes, seed,
+                                              restarts=restarts)
     published = topic_ops.keywords_frame(spark, keywords).select("topic_id", "keywords")
     if model is not None:
         folder = f"{target.rstrip('/')}/_models/{uuid.uuid4().hex}"
@@ -216,12 +222,13 @@ def current_english_model(spark: SparkSession, tables: str, k: int = 5):
     return LocalLDAModel.load(f"{folder}/model"), [r.term for r in sorted(rows, key=lambda r: r.term_index)]
 
 
-def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold: float = 0.7) -> DataFrame:
+def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold: float = 0.7,
+                        restarts: int = 1) -> DataFrame:
     """Which topics of the English corpus have drifted apart? Letters-profile tokens, k topics,
     pairwise keyword similarity and drift flags."""
     docs = articles(spark, tables, "text", "language")
     tokens = pp.preprocess_letters(docs, stop(spark, tables, "letters"))
-    _, _, keywords = fit_count_topics(tokens, k)
+    _, _, keywords = fit_count_topics(tokens, k, restarts=restarts)
     topics = topic_ops.keywords_frame(spark, keywords).withColumn("run_id", F.lit(0).cast("bigint"))
     scored = drift_ops.detect_drift(drift_ops.topic_similarity(topics), threshold)
     return scored.select("topic_id_1", "topic_id_2", "similarity_score", "drift_detected")
@@ -243,7 +250,7 @@ def _stage(df: DataFrame, spark: SparkSession, tables: str, job: str, key: str)
 
 
 def language_topic_report(spark: SparkSession, tables: str, k: int = 3, min_docs: int = 2,
-                          passes: int = 10, seed: int = 42) -> DataFrame:
+                          passes: int = 10, seed: int = 42, restarts: int = 1) -> DataFrame:
     """Three topics per language with enough non-empty lemma-profile documents, rendered as
     weighted words."""
     lexicon, exceptions = lemma(spark, tables)
@@ -255,7 +262,7 @@ def language_topic_report(spark: SparkSession, tables: str, k: int = 3, min_docs
 
     def fit(code: str):
         part = spark.read.parquet(staged).where(F.col("language") == code).select("doc_id", "tokens")
-        _, _, keywords = fit_count_topics(part, k, 5, passes, seed, n_docs=counts[code])
+        _, _, keywords = fit_count_topics(part, k, 5, passes, seed, n_docs=counts[code], restarts=restarts)
         return [(code, t, words, weights) for t, words, weights in keywords]
 
     try:
