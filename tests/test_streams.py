@@ -1,6 +1,7 @@
 """Streams over files that land in several steps: final output equals the batch result,
 restarts neither lose nor repeat rows, and bad replies do not stop ingestion."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -56,7 +57,7 @@ def brute_force_first_sightings(rows):
     for a in rows:
         seen_before = any(
             b is not a and (b.title, b.description) == (a.title, a.description) and (
-                a.fetched_at - b.fetched_at <= __import__("datetime").timedelta(hours=24) and b.fetched_at < a.fetched_at
+                a.fetched_at - b.fetched_at <= dt.timedelta(hours=24) and b.fetched_at < a.fetched_at
                 or (b.fetched_at == a.fetched_at and (b.response_id, b.position) < (a.response_id, a.position)))
             for b in rows)
         if not seen_before:
