@@ -117,3 +117,23 @@ def test_retrain_replay_publishes_once_per_batch(spark, tmp_path):
     assert history.count() == english.count()
     topics = store.read_latest(spark, f"{out}/t").collect()
     assert sorted(r.topic_id for r in topics) == [0, 1, 2, 3, 4]
+
+
+def test_continuous_trigger_picks_up_files_as_they_land(spark, tmp_path, feed_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land_next = land_in_steps(feed_path, landing, "landed_at", 2)
+    land_next()
+    queries = ingest.stream_articles(spark, landing, f"{out}/docs", f"{out}/ck", every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        first = spark.read.parquet(f"{out}/docs").count()
+        land_next()
+        for q in queries:
+            q.processAllAvailable()
+        total = spark.read.parquet(f"{out}/docs").count()
+    finally:
+        for q in queries:
+            q.stop()
+    assert 0 < first < total
+    assert total == feeds.feed_documents(spark.read.parquet(feed_path)).count()
