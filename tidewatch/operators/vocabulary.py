@@ -114,14 +114,16 @@ def top_vocabulary_by_of(tf: DataFrame, by: Sequence[str], size: int = 1000, min
 def bag_of_words(tokens: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (),
                  tokens_col: str = "tokens") -> DataFrame:
     """Per (group, document, vocabulary term): ``count`` of occurrences. Terms outside the
-    vocabulary are ignored; a document with none has no rows. The vocabulary is a top-k table
-    (bounded by its size), so it is broadcast."""
+    vocabulary are ignored; a document with none has no rows."""
     return bag_of_words_of(term_frequencies(tokens, by, tokens_col), vocabulary, by)
 
 
 def bag_of_words_of(tf: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Bag of words from term frequencies and a (bounded, broadcast) vocabulary."""
-    vocab = F.broadcast(vocabulary.select(*by, "term", "term_index"))
+    """Bag of words from term frequencies and a vocabulary. A corpus-wide vocabulary holds at
+    most its size in rows and is broadcast; per-group vocabularies grow with the number of
+    groups, so adaptive execution sizes that join."""
+    vocab = vocabulary.select(*by, "term", "term_index")
+    vocab = F.broadcast(vocab) if not by else vocab
     return (tf.join(vocab, [*by, "term"])
             .select(*by, "doc_id", "term_index", F.col("tf").alias("count")))
 
