@@ -162,7 +162,9 @@ def vocabulary_tfidf(tf: DataFrame, vocabulary: DataFrame, n_docs: DataFrame | i
 def document_tfidf(bow: DataFrame, n_docs: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
     """Unnormalized TF-IDF: ``count * ln((N + 1) / (df + 1))`` per (group, document, term)."""
     idf = inverse_document_frequency(bow, n_docs, by)
-    return (bow.join(F.broadcast(idf), [*by, "term_index"])
+    # One IDF row per vocabulary term: bounded without groups, growing with them.
+    idf = F.broadcast(idf) if not by else idf
+    return (bow.join(idf, [*by, "term_index"])
             .select(*by, "doc_id", "term_index", (F.col("count") * F.col("idf")).alias("weight")))
 
 
