@@ -306,16 +306,19 @@ def daily_topic_models(spark: SparkSession, tables: str, k: int = 3, size: int =
               .where(F.col("date").isNotNull()))
     staged = _stage(tokens, spark, tables, "daily_topic_models", "date")
     staged_tokens = spark.read.parquet(staged)
+    # Every day's vocabulary is ranked in one distributed pass and written beside the staged
+    # tokens, so each fit collects only its own day's terms.
+    vocabularies = f"{staged}_vocabulary"
+    (vocab.top_vocabulary_by(staged_tokens, ["date"], size)
+     .repartition("date").write.partitionBy("date").parquet(vocabularies))
+    with_terms = {r.date for r in spark.read.parquet(vocabularies).select("date").distinct().collect()}
     day_sizes = {r.date: r["count"] for r in staged_tokens.groupBy("date").count().collect()}
-    top = vocab.top_vocabulary_by(staged_tokens, ["date"], size).collect()
-    vocabularies: dict = {}
-    for r in top:
-        vocabularies.setdefault(r.date, []).append(r)
-    days = sorted(d for d, n in day_sizes.items() if n >= min_docs and vocabularies.get(d))
+    days = sorted(d for d, n in day_sizes.items() if n >= min_docs and d in with_terms)
 
     def fit(day):
         part = spark.read.parquet(staged).where(F.col("date") == day).select("doc_id", "tokens")
-        rows = sorted(vocabularies[day], key=lambda r: r.term_index)
+        rows = sorted(spark.read.parquet(vocabularies).where(F.col("date") == day)
+                      .select("term_index", "term", "doc_freq").collect())
         terms = [r.term for r in rows]
         idf = [float(math.log((day_sizes[day] + 1) / (r.doc_freq + 1))) for r in rows]
         features = topic_ops.tfidf_vectors(topic_ops.count_vectors(part, terms, out_col="counts"), idf)
@@ -326,6 +329,7 @@ def daily_topic_models(spark: SparkSession, tables: str, k: int = 3, size: int =
         rows = [r for group in topic_ops.fit_groups(days, fit, threads=fit_threads(spark)) for r in group]
     finally:
         store.remove_own_folder(spark, staged)
+        store.remove_own_folder(spark, vocabularies)
     fitted = topic_ops.keywords_frame(spark, rows, "date date")
     return fitted.select("date", "topic_id", F.col("keywords").alias("terms"))
 
