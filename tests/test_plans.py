@@ -32,3 +32,24 @@ def test_pair_scoring_has_no_cartesian_product(spark, small_tables):
 
 def test_stop_words_are_a_hash_lookup(spark, small_tables):
     assert "INSET" in plan_text(corpus.preprocess_letters(spark, small_tables)).upper()
+
+
+def static_plan(spark, df):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_shuffles_stay_few(spark, small_tables):
+    similarity = static_plan(spark, topics.topic_similarity(spark, small_tables))
+    assert similarity.count("Exchange hashpartitioning") <= 2
+    tfidf = static_plan(spark, corpus.document_tfidf(spark, small_tables))
+    assert tfidf.count("Generate explode") <= 2
+    assert tfidf.count("Exchange hashpartitioning") <= 4
+
+
+def test_daily_vocabulary_limits_before_the_shuffle(spark, small_tables):
+    assert "WindowGroupLimit" in static_plan(spark, corpus.daily_top_vocabulary(spark, small_tables))
