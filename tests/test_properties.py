@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import text as tx
 
-ALPHABET = st.sampled_from(list("abcXYZ éï'-.,!0129 \t\n\x0b\x0c\r\x1c\xa0 　भारतमेंதமிழ்_") + ["cannot"])
+ALPHABET = st.sampled_from(list("abcXYZ\u00e9\u00ef'-.,!0129 \t\n\x0b\x0c\r\x1c\xa0\u2002\u3000_")
+                           + ["\u092d\u093e\u0930\u0924", "\u0ba4\u0bae\u0bbf\u0bb4\u0bcd", "cannot"])
 TEXTS = st.lists(st.lists(ALPHABET, max_size=30).map("".join), min_size=1, max_size=8)
-PY_BLANK = re.compile(r"^[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0  -     　]*$")
 
 
 @settings(max_examples=10, deadline=None)
