@@ -14,6 +14,7 @@ add_special_tokens=False)`` with truncation and padding off.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 from collections.abc import Iterator
 
@@ -30,9 +31,9 @@ from tidewatch.llm.words import ragged_take, split_words, text_slices
 
 # Bytes of text behind one block of word codes: large enough that words repeat within a block,
 # small enough that a task holds several times as much.
-BLOCK_BYTES = 32 << 20
-# Decoded text produced at a time.
-DECODE_ROWS = 2_000
+BLOCK_BYTES = 16 << 20
+# Ids written out or decoded at a time.
+SLICE_IDS = 1 << 20
 
 _BLOCKS = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("codes", pa.list_(pa.int32())),
                      ("words", pa.list_(pa.string()))])
@@ -52,6 +53,19 @@ def _pieces(definition: str) -> pa.Array:
     return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
 
 
+def starts_of(lists: pa.Array) -> np.ndarray:
+    """Where each list begins in the flattened values, and where the last one ends."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def slices(starts: np.ndarray, most: int = SLICE_IDS) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``most`` values together; one larger row stands alone."""
+    cuts = np.flatnonzero(np.diff(starts[:-1] // most)) + 1
+    edges = [0, *cuts.tolist(), len(starts) - 1]
+    return ((a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a)
+
+
 def read_definition(tokenizer_path: str) -> str:
     with open(tokenizer_path, encoding="utf-8") as source:
         return source.read()
@@ -88,9 +102,9 @@ def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text: one row (``id_col``, ``ids`` array<int>) per input row.
+    """Encode every text: one row (``id_col``, ``ids`` binary) per input row.
 
-    Null and empty texts get no ids. Repeated rows and rows with a null id are encoded like any
+    ``ids`` holds little-endian unsigned 32-bit integers, as flat token files do. Null and empty texts get no ids. Repeated rows and rows with a null id are encoded like any
     other. Other columns of ``docs``, whatever their names, are neither read nor returned.
     """
     definition = read_definition(tokenizer_path)
@@ -99,20 +113,22 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     def word_ids(words: pa.Array) -> pa.Array:
         encoded = _tokenizer(definition).encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         ids = [word.ids for word in encoded]
-        starts = np.concatenate([[0], np.cumsum([len(word) for word in ids])]).astype(np.int32)
-        flat = np.fromiter((i for word in ids for i in word), np.int32, count=int(starts[-1]))
+        starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, count=int(starts[-1]))
         return pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))
 
     def by_position(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         texts, vocabulary = texts.combine_chunks(), vocabulary.combine_chunks()
-        order = np.argsort(vocabulary["code"].to_numpy())
-        lists = vocabulary["ids"].combine_chunks().take(pa.array(order))
+        lists = vocabulary["ids"].combine_chunks().take(pc.array_sort_indices(vocabulary["code"].combine_chunks()))
+        word_ids, word_starts = lists.flatten().to_numpy().astype("<u4"), starts_of(lists)
         codes = texts["codes"].combine_chunks()
-        word_starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-        flat, places = ragged_take(lists.flatten().to_numpy(), word_starts.astype(np.int64), codes.flatten().to_numpy())
-        text_starts = np.concatenate([[0], np.cumsum(pc.list_value_length(codes).to_numpy(zero_copy_only=False))])
-        ids = pa.ListArray.from_arrays(pa.array(places[text_starts.astype(np.int64)].astype(np.int32)), pa.array(flat))
-        return pa.table({"id": texts["id"], "ids": ids})
+        flat, code_starts = codes.flatten().to_numpy(), starts_of(codes)
+        written = []
+        for a, b in slices(code_starts):
+            ids, places = ragged_take(word_ids, word_starts, flat[code_starts[a]:code_starts[b]])
+            edges = 4 * places[code_starts[a:b + 1] - code_starts[a]]
+            written.append(pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)]))
+        return pa.table({"id": texts["id"], "ids": pa.chunked_array(written, pa.binary())})
 
     texts = with_workers(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     blocks = stage_bucketed(texts.mapInArrow(code_blocks, "block long, id long, codes array<int>, words array<string>"),
@@ -122,7 +138,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     vocabulary = (distinct.select(word_ids("word").alias("ids"), F.explode("places").alias("place"))
                   .select("place.block", "place.code", "ids"))
     encoded = (blocks.select("block", "id", "codes").groupBy("block").cogroup(vocabulary.groupBy("block"))
-               .applyInArrow(by_position, "id long, ids array<int>"))
+               .applyInArrow(by_position, "id long, ids binary"))
     return encoded.withColumnRenamed("id", id_col)
 
 
@@ -139,13 +155,14 @@ def decode(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> D
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _pieces(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, DECODE_ROWS):
-                part = batch.slice(at, DECODE_ROWS)
-                ids = part.column("ids")
-                starts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
-                spelled = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), table.take(ids.flatten()))
-                yield pa.RecordBatch.from_arrays([part.column(id_col), ids, pc.binary_join(spelled, " ")],
+            sizes = pc.fill_null(pc.binary_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False) // 4
+            starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+            for a, b in slices(starts):
+                part = batch.slice(a, b - a)
+                ids = np.frombuffer(b"".join(pc.fill_null(part.column("ids"), b"").to_pylist()), "<u4")
+                spelled = pa.ListArray.from_arrays(pa.array((starts[a:b + 1] - starts[a]).astype(np.int32)), table.take(pa.array(ids)))
+                yield pa.RecordBatch.from_arrays([part.column(id_col), part.column("ids"), pc.binary_join(spelled, " ")],
                                                  names=[id_col, "ids", "decoded"])
 
     rows = with_workers(encoded).select(id_col, "ids")
-    return rows.mapInArrow(join_pieces, f"`{id_col}` long, ids array<int>, decoded string")
+    return rows.mapInArrow(join_pieces, f"`{id_col}` long, ids binary, decoded string")

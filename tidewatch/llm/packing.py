@@ -9,11 +9,8 @@ travel unless the caller keeps their column.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,31 +25,17 @@ GROUP_PIECES = 50_000
 def cut_documents(encoded: DataFrame, end_id: int, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
     """Close each document with ``end_id`` and cut those longer than ``capacity`` into pieces.
 
-    Takes ``id_col`` and ``ids`` (null: no ids). Returns ``id_col``, ``piece`` (from 0), ``start``
-    (the document's ids before the piece), ``length`` and ``ids`` as little-endian unsigned 32-bit
-    integers, the form that flat token files have.
+    Takes ``id_col`` and ``ids``, little-endian unsigned 32-bit integers (null: none). Returns
+    ``id_col``, ``piece`` (from 0), ``start`` (the document's ids before the piece), ``length``
+    and the piece's ``ids``.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            closed = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
-            lengths += 1
-            first = np.cumsum(lengths) - lengths
-            pieces = -(-lengths // capacity)
-            owner = np.repeat(np.arange(len(lengths)), pieces)
-            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            size = np.minimum(lengths[owner] - piece * capacity, capacity)
-            edges = 4 * np.concatenate([first[owner] + piece * capacity, [len(closed)]])
-            payload = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(closed)])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(id_col).take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
-                pa.array(size), payload.cast(pa.binary())], names=[id_col, "piece", "start", "length", "ids"])
-
-    return with_workers(encoded).select(id_col, "ids").mapInArrow(
-        cut, f"`{id_col}` long, piece int, start long, length long, ids binary")
+    closed = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(4, "little")))
+    whole = encoded.select(F.col(id_col), closed.alias("ids"))
+    last = F.floor((F.octet_length("ids") / 4 - 1) / capacity).cast("int")
+    pieces = whole.select(id_col, "ids", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
+    part = F.substring("ids", F.col("piece") * (4 * capacity) + 1, F.lit(4 * capacity))
+    return pieces.select(id_col, "piece", (F.col("piece").cast("long") * capacity).alias("start"),
+                         (F.octet_length(part) / 4).cast("long").alias("length"), part.alias("ids"))
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,16 +7,12 @@ otherwise be as large as the corpus.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, exact_dedup, packing
-from tidewatch.llm.storage import with_workers
+from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -31,24 +27,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.column("ids")
-        ids, starts = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
-        starts = starts - starts[0]
-        digests = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array((starts[1:] - starts[:-1]).astype("int64")), pa.array(digests), batch.column("decoded")],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
-
-
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents and decode them again: token counts and digests of ids and text."""
     encoded = bpe.encode(documents(spark, tables_dir), tokenizer_file())
     decoded = bpe.decode(encoded, tokenizer_file())
-    digested = with_workers(decoded).mapInArrow(
-        _digest_ids, "doc_id long, n_tokens long, ids_sha256 string, decoded string")
-    return digested.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +46,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which copy stays."""
     groups = exact_dedup.duplicate_groups(documents(spark, tables_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return minhash_dedup.near_duplicates(documents(spark, tables_dir))
