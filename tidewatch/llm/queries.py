@@ -9,14 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing
+from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing, quality, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# Labelled documents that are never learnt from: those whose checksum leaves this remainder.
+QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
+TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
+GOOD_QUALITY = 0.7
+TOXIC = 0.5
+
 
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names."""
@@ -27,6 +33,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/labels.parquet")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents and decode them again: token counts and digests of ids and text."""
     encoded = bpe.encode(documents(spark, tables_dir), tokenizer_file())
@@ -51,3 +65,19 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return minhash_dedup.near_duplicates(documents(spark, tables_dir))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, by a model fitted on part of the labelled ones."""
+    docs, held = documents(spark, tables_dir), held_out(QUALITY_FOLDS, QUALITY_HELD_OUT)
+    model = quality.fit_quality(docs, labels(spark, tables_dir), ~held)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, by a model fitted on part of the labelled ones."""
+    docs, held = documents(spark, tables_dir), held_out(TOXICITY_FOLDS, TOXICITY_HELD_OUT)
+    weights = toxicity.fit_toxicity(docs, labels(spark, tables_dir), ~held)
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
