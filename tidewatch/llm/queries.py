@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing, quality, toxicity
+from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing, quality, secrets, sharding, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -20,6 +20,7 @@ END_OF_DOCUMENT = 1
 # Labelled documents that are never learnt from: those whose checksum leaves this remainder.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
+SHARDS = 40
 GOOD_QUALITY = 0.7
 TOXIC = 0.5
 
@@ -81,3 +82,19 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = toxicity.fit_toxicity(docs, labels(spark, tables_dir), ~held)
     return toxicity.score_toxicity(docs, weights).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document: counts by kind, a digest of the formal ones, and all spans."""
+    found = secrets.find_secrets(documents(spark, tables_dir).select("doc_id", "text"))
+    formal = F.filter("secrets", lambda span: span["kind"] != secrets.RANDOM)
+    counts = [F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS]
+    return found.select("doc_id", *counts,
+                        F.sha2(secrets.listed(formal), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents to 40 shards of nearly equal bytes; each has its own place in its shard."""
+    dealt = sharding.shard_documents(documents(spark, tables_dir), SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
