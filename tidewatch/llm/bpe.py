@@ -1,10 +1,10 @@
 """Byte-pair encoding of a whole corpus through a table of its distinct words.
 
 Merges never cross white space, so a text's ids are the ids of its words in order. The corpus is
-first turned into word codes, block by block; each distinct word of the corpus is then encoded
-once, however often it occurs, and its ids return to every block that holds the word. A block's
-texts are finally written out by position. Texts are split only once, and what is shuffled is the
-blocks' vocabularies, never the texts or their ids.
+first turned into word codes, block by block; the blocks' vocabularies then meet in one table, in
+which each distinct word is encoded once, however often it occurs, and its ids return to every
+block that holds the word. A block's texts are finally written out by position. Texts are split
+only once, and what is shuffled is the vocabularies, never the texts or their ids.
 
 The tokenizer is a file of the ``tokenizers`` library whose pre-tokenizer separates words at
 white space and whose normalizer lower-cases; the result equals ``encode(text,
@@ -23,20 +23,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tidewatch.llm.storage import stage_bucketed, with_workers
-from tidewatch.llm.words import ragged_take, split_words, text_slices
+from tidewatch.llm.words import Words, ragged_take, split_words, text_slices
 
 # Bytes of text behind one block of word codes: large enough that words repeat within a block,
 # small enough that a task holds several times as much.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Ids written out or decoded at a time.
-SLICE_IDS = 1 << 20
+SLICE_IDS = 1 << 18
 
-_BLOCKS = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("codes", pa.list_(pa.int32())),
-                     ("words", pa.list_(pa.string()))])
+# The codes of a text's words, most frequent word first, have their lowest bytes in one column and
+# the rest in another: each compresses to about its entropy. A block's first row lists its words.
+_BLOCKS = "block long, id long, low binary, high binary, words array<string>"
+# Codes of a block with the number of ids of each and the ids, all as flat 32-bit integers.
+_VOCABULARY = "block long, codes binary, lengths binary, ids binary"
 
 
 @functools.lru_cache(maxsize=4)
@@ -47,18 +49,6 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@functools.lru_cache(maxsize=4)
-def _pieces(definition: str) -> pa.Array:
-    tokenizer = _tokenizer(definition)
-    return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
-
-
-def starts_of(lists: pa.Array) -> np.ndarray:
-    """Where each list begins in the flattened values, and where the last one ends."""
-    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
 def slices(starts: np.ndarray, most: int = SLICE_IDS) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``most`` values together; one larger row stands alone."""
     cuts = np.flatnonzero(np.diff(starts[:-1] // most)) + 1
@@ -82,23 +72,51 @@ def separable_words(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.match_substring(texts, "<|"), texts, parted)
 
 
+def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for each run ``values[starts[i]:starts[i + 1]]``."""
+    edges = (starts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def flat_values(rows: pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(pc.fill_null(rows, b"").to_pylist()), kind)
+
+
+def _coded(block: int, ids: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
+    words = pa.chunked_array([pa.DictionaryArray.from_arrays(p.codes, p.distinct) for p in parts]).unify_dictionaries()
+    codes = np.concatenate([chunk.indices.to_numpy() for chunk in words.chunks])
+    distinct = words.chunk(0).dictionary
+    frequent = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+    ranks = np.empty(len(distinct), np.int32)
+    ranks[frequent] = np.arange(len(distinct))
+    codes = ranks[codes]
+    starts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.starts) for p in parts]))])
+    rows = len(starts) - 1
+    listed = np.full(rows + 1, len(distinct), np.int32)
+    listed[0] = 0
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.full(rows, block)), pa.concat_arrays(ids), binary_rows((codes & 0xFF).astype(np.uint8), starts),
+        binary_rows((codes >> 8).astype("<u2") if len(distinct) <= 1 << 24 else codes >> 8, starts),
+        pa.ListArray.from_arrays(pa.array(listed), distinct.take(pa.array(frequent))),
+    ], names=["block", "id", "low", "high", "words"])
+
+
 def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn texts into codes of their block's distinct words; a block's first row lists them."""
+    """Turn texts into codes of their block's distinct words."""
     from pyspark import TaskContext
 
-    block = TaskContext.get().partitionId() << 24
+    block, held, ids, parts = TaskContext.get().partitionId() << 24, 0, [], []
     for batch in batches:
-        for part in text_slices(batch, "text", BLOCK_BYTES):
-            words = split_words(separable_words(part.column("text")))
-            rows = part.num_rows
-            listed = np.full(rows + 1, len(words.distinct), np.int32)
-            listed[0] = 0
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(rows, block)), part.column("id"),
-                pa.ListArray.from_arrays(pa.array(words.starts.astype(np.int32)), pa.array(words.codes)),
-                pa.ListArray.from_arrays(pa.array(listed), words.distinct.cast(pa.string())),
-            ], schema=_BLOCKS)
-            block += 1
+        for part in text_slices(batch, "text"):
+            ids.append(part.column("id"))
+            parts.append(split_words(separable_words(part.column("text"))))
+            held += part.column("text").nbytes
+            if held >= BLOCK_BYTES:
+                yield _coded(block, ids, parts)
+                block, held, ids, parts = block + 1, 0, [], []
+                pa.default_memory_pool().release_unused()
+    if parts:
+        yield _coded(block, ids, parts)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,35 +127,44 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     """
     definition = read_definition(tokenizer_path)
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def word_ids(words: pa.Array) -> pa.Array:
-        encoded = _tokenizer(definition).encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        ids = [word.ids for word in encoded]
-        starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32, count=int(starts[-1]))
-        return pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").dictionary_encode()
+            encoded = _tokenizer(definition).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            ids = [word.ids for word in encoded]
+            word_starts = np.cumsum([0, *map(len, ids)])
+            word_ids = np.fromiter(itertools.chain.from_iterable(ids), "<u4", count=int(word_starts[-1]))
+            blocks = batch.column("block").to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            blocks, codes = blocks[order], batch.column("code").to_numpy()[order].astype("<i4")
+            flat, places = ragged_take(word_ids, word_starts, words.indices.to_numpy()[order])
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(blocks[cuts[:-1]]), binary_rows(codes, cuts), binary_rows(np.diff(places).astype("<i4"), cuts),
+                binary_rows(flat, places[cuts])], names=["block", "codes", "lengths", "ids"])
 
     def by_position(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        texts, vocabulary = texts.combine_chunks(), vocabulary.combine_chunks()
-        lists = vocabulary["ids"].combine_chunks().take(pc.array_sort_indices(vocabulary["code"].combine_chunks()))
-        word_ids, word_starts = lists.flatten().to_numpy().astype("<u4"), starts_of(lists)
-        codes = texts["codes"].combine_chunks()
-        flat, code_starts = codes.flatten().to_numpy(), starts_of(codes)
+        pa.default_memory_pool().release_unused()
+        order = np.argsort(flat_values(vocabulary["codes"], "<i4"))
+        listed = np.concatenate([[0], np.cumsum(flat_values(vocabulary["lengths"], "<i4"), dtype=np.int64)])
+        word_ids, word_starts = ragged_take(flat_values(vocabulary["ids"], "<u4"), listed, order)
+        sizes = pc.binary_length(texts["low"]).to_numpy().astype(np.int64)
+        starts = np.concatenate([[0], np.cumsum(sizes)])
         written = []
-        for a, b in slices(code_starts):
-            ids, places = ragged_take(word_ids, word_starts, flat[code_starts[a]:code_starts[b]])
-            edges = 4 * places[code_starts[a:b + 1] - code_starts[a]]
-            written.append(pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)]))
+        for a, b in slices(starts):
+            part = texts.slice(a, b - a)
+            high = flat_values(part["high"], "<u2" if len(order) <= 1 << 24 else "<i4")
+            codes = flat_values(part["low"], np.uint8) + (high.astype(np.int32) << 8)
+            ids, places = ragged_take(word_ids, word_starts, codes)
+            written.append(binary_rows(ids, places[starts[a:b + 1] - starts[a]]))
         return pa.table({"id": texts["id"], "ids": pa.chunked_array(written, pa.binary())})
 
     texts = with_workers(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    blocks = stage_bucketed(texts.mapInArrow(code_blocks, "block long, id long, codes array<int>, words array<string>"),
-                            "word_codes", "block")
-    distinct = (blocks.where(F.size("words") > 0).select("block", F.posexplode("words").alias("code", "word"))
-                .groupBy("word").agg(F.collect_list(F.struct("block", "code")).alias("places")))
-    vocabulary = (distinct.select(word_ids("word").alias("ids"), F.explode("places").alias("place"))
-                  .select("place.block", "place.code", "ids"))
-    encoded = (blocks.select("block", "id", "codes").groupBy("block").cogroup(vocabulary.groupBy("block"))
+    blocks = stage_bucketed(texts.mapInArrow(code_blocks, _BLOCKS), "word_codes", "block")
+    words = blocks.where(F.size("words") > 0).select("block", F.posexplode("words").alias("code", "word"))
+    # Equal words lie side by side in one task, so that each is encoded once.
+    vocabulary = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, _VOCABULARY)
+    encoded = (blocks.select("block", "id", "low", "high").groupBy("block").cogroup(vocabulary.groupBy("block"))
                .applyInArrow(by_position, "id long, ids binary"))
     return encoded.withColumnRenamed("id", id_col)
 
@@ -152,14 +179,16 @@ def decode(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> D
     if json.loads(definition).get("decoder") is not None:
         raise ValueError("only tokenizers without a decoder are supported")
 
+    tokenizer = _tokenizer(definition)
+    table = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
+
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _pieces(definition)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False) // 4
             starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
             for a, b in slices(starts):
                 part = batch.slice(a, b - a)
-                ids = np.frombuffer(b"".join(pc.fill_null(part.column("ids"), b"").to_pylist()), "<u4")
+                ids = flat_values(part.column("ids"), "<u4")
                 spelled = pa.ListArray.from_arrays(pa.array((starts[a:b + 1] - starts[a]).astype(np.int32)), table.take(pa.array(ids)))
                 yield pa.RecordBatch.from_arrays([part.column(id_col), part.column("ids"), pc.binary_join(spelled, " ")],
                                                  names=[id_col, "ids", "decoded"])

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.storage import with_workers
@@ -93,24 +93,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     return [values[starts[i]:starts[i + 1]] for i in hash_order], rows["label"].to_numpy()[hash_order]
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray, bias: float, extract: Extractor, unit_length: np.ndarray | None = None,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every text with a linear model: (``id_col``, ``score``), the logistic of its margin.
+def linear_score(text: Column, weights: np.ndarray, bias: float, extract: Extractor, sizes: np.ndarray | None = None) -> Column:
+    """The logistic of a linear model's margin for each text, from 0 to 1.
 
-    ``unit_length`` holds the size of each indicator where texts are scaled to unit length.
+    ``sizes`` holds the size of each indicator where texts are scaled to unit length.
     """
-    model = with_workers(docs).sparkSession.sparkContext.broadcast((weights.astype(np.float32), unit_length))
+    model = SparkSession.active().sparkContext.broadcast((weights.astype(np.float32), sizes))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         weights, sizes = model.value
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                margins = np.array([margin(found, weights, sizes) for found in extract(part.column("text"))], np.float64) + bias
-                scores = 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores)], names=["id", "score"])
+        margins = [margin(found, weights, sizes) for part in text_slices(pa.record_batch([texts], ["text"]), "text")
+                   for found in extract(part.column("text"))]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, np.float64) + bias, -500, 500))))
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(score, "id long, score double").withColumnRenamed("id", id_col)
+    return score(text.cast("string"))
 
 
 def margin(found: np.ndarray, weights: np.ndarray, sizes: np.ndarray | None) -> float:

@@ -25,7 +25,7 @@ from tidewatch.llm.graph import connected_components
 from tidewatch.llm.storage import stage, with_workers
 from tidewatch.llm.words import combine, mix, split_words, text_slices
 
-WORDS = 4
+WORDS = 5
 PERCENT = 80
 BANDS = 8  # in each of the two collections
 ROWS = 2  # minimums in a band
@@ -183,3 +183,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
+    """The rows of ``docs`` that stay, one of each group, with all their columns; ids must be unique."""
+    dropped = near_duplicates(docs, id_col, text_col, words).where(~F.col("kept")).select(id_col)
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)

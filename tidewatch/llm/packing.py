@@ -115,3 +115,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long"))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("packing_group").applyInArrow(pack_group, schema)
+
+
+def assemble(packed: DataFrame) -> DataFrame:
+    """Put the packed pieces' ``ids`` together: one row (``sequence_id``, ``ids``) per sequence."""
+    pieces = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
+    return pieces.select("sequence_id", F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"))

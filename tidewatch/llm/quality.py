@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tidewatch.llm.features import (DIMENSIONS, calibrate, distinct_features, grams, labelled_sample, margin, plain_words,
-                                    score_texts, word_shapes)
+from tidewatch.llm.features import (DIMENSIONS, calibrate, distinct_features, grams, labelled_sample, linear_score, margin,
+                                    plain_words, word_shapes)
 from tidewatch.llm.words import split_words
 
 # Labelled texts used for fitting, at most. Their features pass through the driver.
@@ -77,11 +77,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str =
     return fit(*labelled_sample(docs, labels, label, usable, most, quality_features))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text: (``id_col``, ``score``), one row per input row, higher being better.
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The chance that a whole text is good, from 0 to 1.
 
-    Null and empty texts hold no n-grams and get the score of the model's bias. Other columns are
-    not read.
+    Null and empty texts hold no n-grams and get the score of the model's bias.
     """
-    return score_texts(docs, model.weights * model.slope, model.intercept, quality_features, model.ratios.astype(np.float32),
-                       id_col, text_col)
+    return linear_score(text, model.weights * model.slope, model.intercept, quality_features, model.ratios.astype(np.float32))

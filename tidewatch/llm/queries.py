@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing, quality, secrets, sharding, toxicity
+from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing, quality, secrets, sharding, toxicity, vector_dedup
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -65,23 +65,23 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
-    return minhash_dedup.near_duplicates(documents(spark, tables_dir))
+    return minhash_dedup.near_duplicates(documents(spark, tables_dir), words=4)
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, by a model fitted on part of the labelled ones."""
     docs, held = documents(spark, tables_dir), held_out(QUALITY_FOLDS, QUALITY_HELD_OUT)
     model = quality.fit_quality(docs, labels(spark, tables_dir), ~held)
-    return quality.score_quality(docs, model).select(
-        "doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document, by a model fitted on part of the labelled ones."""
     docs, held = documents(spark, tables_dir), held_out(TOXICITY_FOLDS, TOXICITY_HELD_OUT)
     weights = toxicity.fit_toxicity(docs, labels(spark, tables_dir), ~held)
-    return toxicity.score_toxicity(docs, weights).select(
-        "doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held.alias("held_out"), toxicity.toxicity_score(F.col("text"), weights).alias("score"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +98,8 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = sharding.shard_documents(documents(spark, tables_dir), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return vector_dedup.near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))

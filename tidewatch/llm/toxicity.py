@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tidewatch.llm.features import DIMENSIONS, calibrate, distinct_features, grams, labelled_sample, plain_words, score_texts
+from tidewatch.llm.features import DIMENSIONS, calibrate, distinct_features, grams, labelled_sample, linear_score, plain_words
 from tidewatch.llm.words import split_words
 
 SAMPLE = 20_000
@@ -63,9 +63,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     return fit(*labelled_sample(docs, labels, label, usable, most, toxicity_features))
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text: (``id_col``, ``score``), one row per input row, higher being more toxic.
-
-    Null and empty texts get the score of the bias alone. Other columns are not read.
-    """
-    return score_texts(docs, weights, 0.0, toxicity_features, None, id_col, text_col)
+def toxicity_score(text: Column, weights: np.ndarray) -> Column:
+    """The chance that a whole text is toxic, from 0 to 1; null and empty texts get that of the bias."""
+    return linear_score(text, weights, 0.0, toxicity_features)
