@@ -1,27 +1,73 @@
 """Topic-model invariants and recovery of planted topics."""
 
+import math
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.operators import topics as topic_ops
+from tidewatch.operators import drift, lda
 from tidewatch.plans import topics as jobs
 
 LISTS = [["market", "stock", "trade", "bank", "rate"], ["match", "team", "goal", "coach", "league"],
          ["vote", "poll", "party", "senate", "law"]]
 
 
-def test_planted_topics_are_recovered_with_restarts(spark):
-    rows = [(i, [LISTS[i % 3][(i + j) % 5] for j in range(20 + i % 7)]) for i in range(300)]
-    tokens = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
-    terms = sorted({w for lst in LISTS for w in lst})
-    features = topic_ops.count_vectors(tokens, terms)
-    model = topic_ops.fit_lda_restarts(features, 3, seeds=range(42, 50), partitions=2)
-    found = {frozenset(words) for _, words, _ in topic_ops.model_keywords(model, terms, 5)}
-    assert found == {frozenset(lst) for lst in LISTS}
+def planted_bags(spark):
+    rows = [(i, [LISTS[i % 3][(i + j) % 5] for j in range(20 + i % 7)], "ab"[i % 2]) for i in range(300)]
+    return jobs.bags_of(spark.createDataFrame(rows, "doc_id long, tokens array<string>, half string"), ["half"])
+
+
+def test_planted_topics_are_recovered_in_every_group(spark):
+    found = lda.topic_words(lda.fit_topics(planted_bags(spark), 3, ["half"], restarts=6)).collect()
+    for half in "ab":
+        assert {frozenset(r.keywords) for r in found if r.half == half} == {frozenset(words) for words in LISTS}
+
+
+def test_each_pass_counts_every_document_once(spark):
+    """After one pass the step is 1, so the weights are the prior plus all expected counts."""
+    bags = planted_bags(spark)
+    model = lda.fit_topics(bags, 3, passes=1)
+    total = model.weights.agg(F.sum(F.col("w0") + F.col("w1") + F.col("w2"))).first()[0]
+    assert total == pytest.approx(bags.agg(F.sum("weight")).first()[0] + 15 * 3 / 3)
+
+
+def test_fit_agrees_with_a_dense_version_whatever_the_partitioning(spark):
+    bags = planted_bags(spark).drop("half")
+    start = {r.term: [r.w0, r.w1] for r in lda.fit_topics(bags, 2, passes=0).weights.collect()}
+    terms = sorted(start)
+    counts = np.zeros((300, len(terms)))
+    for r in bags.collect():
+        counts[r.doc_id, terms.index(r.term)] = r.weight
+    weights = np.array([start[t] for t in terms])
+    for number in range(1, 4):
+        share = np.exp(lda.digamma(weights) - lda.digamma(weights.sum(0)))
+        expected = np.zeros_like(weights)
+        for row in counts:
+            gamma = np.ones(2)
+            for _ in range(100):
+                theta = np.exp(lda.digamma(gamma) - lda.digamma(gamma.sum(keepdims=True)))
+                new = 0.5 + theta * (share * (row / (share @ theta))[:, None]).sum(0)
+                settled, gamma = np.abs(new - gamma).mean() <= 1e-3, new
+                if settled:
+                    break
+            theta = np.exp(lda.digamma(gamma) - lda.digamma(gamma.sum(keepdims=True)))
+            expected += share * theta * (row / (share @ theta))[:, None]
+        weights = (1 - number ** -0.5) * weights + number ** -0.5 * (0.5 + expected)
+    for partitions in (2, 5):
+        fitted = {r.term: [r.w0, r.w1] for r in lda.fit_topics(bags.repartition(partitions), 2, passes=3).weights.collect()}
+        np.testing.assert_allclose([fitted[t] for t in terms], weights, rtol=1e-6)
+
+
+def test_digamma_is_the_slope_of_the_log_gamma_function():
+    x = np.array([0.01, 0.2, 1.0, 3.7, 50.0])
+    slope = [(math.lgamma(v + 1e-5 * v) - math.lgamma(v - 1e-5 * v)) / (2e-5 * v) for v in x]
+    np.testing.assert_allclose(lda.digamma(x), slope, rtol=1e-6)
 
 
 def test_english_refresh_invariants(spark, small_tables):
     published = jobs.english_topic_refresh(spark, small_tables).collect()
-    vocabulary = set(jobs.ranked_terms(jobs.stored_english_tokens(spark, small_tables)))
+    vocabulary = {r.term for r in jobs.bags_of(jobs.stored_english_tokens(spark, small_tables)).collect()}
     assert sorted(r.topic_id for r in published) == [0, 1, 2, 3, 4]
     for r in published:
         assert len(r.keywords) == 5 == len(set(r.keywords))
@@ -46,3 +92,35 @@ def test_daily_models_skip_small_days_and_keep_vocabulary(spark, small_tables):
 def test_restarts_keep_the_best_fit(spark, small_tables):
     rows = jobs.english_drift_slice(spark, small_tables, restarts=2).collect()
     assert len(rows) == 10
+
+
+def test_language_day_models_use_one_language_and_day_each(spark, small_tables):
+    fitted = jobs.language_day_topic_models(spark, small_tables).collect()
+    assert {r.language for r in fitted} <= {"en", "hi", "ta"}
+    groups = {(r.language, r.date) for r in fitted}
+    assert len(fitted) == 3 * len(groups)
+    tokens = {}
+    for r in jobs._dated_tokens(spark, small_tables).collect():
+        tokens.setdefault((r.language, r.date), set()).update(r.tokens)
+    assert all(set(r.terms) <= tokens[r.language, r.date] for r in fitted)
+
+
+def test_refits_are_matched_by_words_not_by_topic_ids(spark):
+    rows = [(7, "2024-03-02", 0, ["goal", "team"]), (7, "2024-03-02", 1, ["Bank", "rate"]),
+            (3, "2024-03-01", 0, ["rate", "bank"]), (3, "2024-03-01", 1, ["vote", "law"]), (3, "2024-03-01", 1, ["vote", "law"]),
+            (9, "2024-03-03", 4, None)]
+    versions = spark.createDataFrame(rows, "version_id long, published_at string, topic_id int, keywords array<string>")
+    found = {(r.version_id, r.topic_id): tuple(r)[2:] for r in drift.drift_between_versions(versions).collect()}
+    assert found == {(7, 1): (3, 0, 1.0, False), (7, 0): (3, 0, 0.0, True), (9, 4): (7, 0, 0.0, True)}
+
+
+def test_mixtures_and_their_periods(spark, small_tables):
+    mixtures = jobs.document_topic_mixtures(spark, small_tables, k=3).collect()
+    assert mixtures and all(len(r.topic_distribution) == 3 and sum(r.topic_distribution) == pytest.approx(1) for r in mixtures)
+    assert all(len(r.topic_distribution) == 5 for r in jobs.document_topic_mixtures(spark, small_tables).take(3))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        starts = jobs.drift_features_from_mixtures(spark, small_tables).select(F.unix_seconds("period_start").alias("s")).collect()
+        assert starts and all(r.s % 86400 == 0 for r in starts)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -30,3 +30,8 @@ def date_of_instant(ts: Column) -> Column:
     """UTC calendar date of a timestamp column, independent of the session time zone."""
     wall_clock_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
     return F.to_date(wall_clock_utc)
+
+
+def start_of_date(date: Column) -> Column:
+    """The instant at which a UTC calendar date begins, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(date).cast("bigint") * 86_400_000_000)

@@ -155,6 +155,33 @@ def topic_lifecycle(topics: DataFrame, threshold: float = 0.7) -> DataFrame:
     return matches.select("language", "period_date", "topic_id", status.alias("status"))
 
 
+def drift_between_versions(versions: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Match each topic of a published version to the most similar topic of the version before.
+
+    Versions follow each other by their latest ``published_at``, then ``version_id``. TF-IDF spans
+    the two versions compared; similarities within 1e-9 are ties, which the smaller id wins.
+    """
+    # One row per refit, so that all of them fit one task.
+    order = versions.groupBy("version_id").agg(F.max("published_at").alias("published_at"))
+    in_order = Window.orderBy("published_at", "version_id")
+    neighbours = order.select("version_id", F.lag("version_id").over(in_order).alias("before"), F.lead("version_id").over(in_order).alias("after"))
+    # A version takes part in two comparisons: its own, and that of the version after it.
+    parts = F.array(F.struct(F.col("version_id").alias("later"), F.lit(1).alias("side")), F.struct(F.col("after").alias("later"), F.lit(0).alias("side")))
+    topics = versions.dropDuplicates(["version_id", "topic_id"]).join(neighbours, "version_id")
+    members = (topics.select("topic_id", "keywords", F.explode(parts).alias("part")).select("part.later", "part.side", "topic_id", "keywords")
+               .where(F.col("later").isNotNull()).repartition("later"))
+    vectors = topic_vectors(members, ["later"], ["side", "topic_id"])
+    current = vectors.where("side = 1").select("later", "topic_id", F.col("vec").alias("v1"))
+    previous = vectors.where("side = 0").select("later", F.col("topic_id").alias("candidate"), F.col("vec").alias("v2"))
+    scored = current.join(previous, "later").select("later", "topic_id", "candidate", cosine(F.col("v1"), F.col("v2")).alias("similarity"))
+    best = F.max("similarity").over(Window.partitionBy("later", "topic_id"))
+    matched = (scored.withColumn("best", best).where(F.col("similarity") >= F.col("best") - 1e-9)
+               .groupBy("later", "topic_id").agg(F.min("candidate").alias("matched_topic_id"), F.max("best").alias("similarity")))
+    return (matched.join(neighbours.select(F.col("version_id").alias("later"), F.col("before").alias("prev_version_id")), "later")
+            .select(F.col("later").alias("version_id"), "topic_id", "prev_version_id", "matched_topic_id",
+                    F.round("similarity", 4).alias("similarity_score"), (F.col("similarity") < threshold).alias("drift_detected")))
+
+
 def cross_language_overlap(topics: DataFrame, min_overlap: float = 0.2, window_days: int = 7) -> DataFrame:
     """Best keyword Jaccard of each per-language topic against topics of other languages'
     models fitted within ``window_days``; ``global`` when it reaches ``min_overlap``.

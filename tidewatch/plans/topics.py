@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import LocalLDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import date_of_instant, parse_utc_timestamp, utc_date
+from tidewatch.functions.time import date_of_instant, parse_utc_timestamp, start_of_date, utc_date
 from tidewatch.operators import drift as drift_ops
+from tidewatch.operators import lda
 from tidewatch.operators import preprocess as pp
 from tidewatch.operators import reports
 from tidewatch.operators import topics as topic_ops
@@ -133,46 +132,9 @@ def cross_language_overlap(spark: SparkSession, tables: str, min_overlap: float
 
 # ---- topic-model fits ------------------------------------------------------------------
 
-def ranked_terms(tokens: DataFrame, tokens_col: str = "tokens") -> list[str]:
-    """Every distinct term, by count descending then term: the full dictionary of a fit."""
-    stats = vocab.term_statistics(tokens.select("doc_id", tokens_col), (), tokens_col)
-    rows = stats.select("term", "term_count").limit(topic_ops.MAX_VOCABULARY + 1).collect()
-    if len(rows) > topic_ops.MAX_VOCABULARY:
-        raise topic_ops.VocabularyTooLarge(f"more than {topic_ops.MAX_VOCABULARY} distinct terms")
-    return [r.term for r in sorted(rows, key=lambda r: (-r.term_count, r.term))]
-
-
-# Documents per partition of a topic fit: small groups fit in one task instead of paying
-# scheduling overhead on many near-empty ones, large groups spread over the cluster.
-DOCS_PER_FIT_PARTITION = 2_000
-
-
-def fit_threads(spark: SparkSession) -> int:
-    """Concurrent group fits: enough to keep every core busy when groups are small."""
-    return max(2, int(spark.sparkContext.defaultParallelism))
-
-
-def fit_partitions(spark: SparkSession, n_docs: int) -> int:
-    """Partitions for a fit over ``n_docs`` documents."""
-    return max(1, min(int(spark.sparkContext.defaultParallelism), -(-n_docs // DOCS_PER_FIT_PARTITION)))
-
-
-def fit_count_topics(tokens: DataFrame, k: int, n_words: int = 5, passes: int = 10, seed: int = 42,
-                     n_docs: int | None = None, restarts: int = 1):
-    """LDA on raw counts over the full dictionary of ``tokens``; returns (model, terms, keywords).
-    With ``restarts > 1`` seeds ``seed .. seed + restarts - 1`` are tried and the fit with the
-    lowest log perplexity is kept."""
-    terms = ranked_terms(tokens)
-    if not terms:
-        return None, terms, []
-    features = topic_ops.count_vectors(tokens, terms)
-    spark = tokens.sparkSession
-    parts = fit_partitions(spark, n_docs if n_docs is not None else tokens.count())
-    if restarts > 1:
-        model = topic_ops.fit_lda_restarts(features, k, range(seed, seed + restarts), passes, partitions=parts)
-    else:
-        model = topic_ops.fit_lda(features, k, passes, seed, partitions=parts)
-    return model, terms, topic_ops.model_keywords(model, terms, n_words)
+def bags_of(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Raw counts of every distinct token, the input of a fit over the full dictionary."""
+    return vocab.term_frequencies(tokens, by).withColumnRenamed("tf", "weight")
 
 
 def stored_english_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -187,39 +149,33 @@ def english_topic_refresh(spark: SparkSession, tables: str, target: str | None =
     """Refit k English topics on all stored English tokens and publish them as a new version
     of the topic table (weights dropped); returns the published table.
 
-    The fitted model and its vocabulary are saved beside the version, so later jobs score
-    documents under the current model instead of refitting one.
+    The fitted model is saved beside the version, so later jobs score documents under the
+    current model instead of refitting one.
     """
-    target = target or english_topics_root(spark, tables)
-    model, terms, keywords = fit_count_topics(stored_english_tokens(spark, tables), k, 5, passes, seed,
-                                              restarts=restarts)
-    published = topic_ops.keywords_frame(spark, keywords).select("topic_id", "keywords")
-    if model is not None:
-        folder = f"{target.rstrip('/')}/_models/{uuid.uuid4().hex}"
-        model.write().save(f"{folder}/model")
-        spark.createDataFrame(list(enumerate(terms)), "term_index int, term string") \
-            .write.parquet(f"{folder}/vocabulary")
-        published = published.withColumn("model_path", F.lit(folder))
+    target = target or english_topics_root(spark, tables, k)
+    model = lda.fit_topics(bags_of(stored_english_tokens(spark, tables)), k, (), passes, seed, restarts)
+    folder = f"{target.rstrip('/')}/_models/{uuid.uuid4().hex}"
+    model.weights.write.parquet(folder)
+    published = lda.topic_words(model).select("topic_id", "keywords", F.lit(folder).alias("model_path"))
     _, path = store.write_version(published, target)
     return spark.read.parquet(path).select("topic_id", "keywords")
 
 
-def english_topics_root(spark: SparkSession, tables: str) -> str:
-    """Where the English topic table and its models are published for these tables."""
-    return job_folder(spark, "english_topic_refresh", tables) + "/topics"
+def english_topics_root(spark: SparkSession, tables: str, k: int = 5) -> str:
+    """Where the English table of ``k`` topics and its models are published for these tables."""
+    return job_folder(spark, "english_topic_refresh", tables) + f"/topics_{k}"
 
 
-def current_english_model(spark: SparkSession, tables: str, k: int = 5):
-    """The model behind the latest published English topics, with its vocabulary; published
-    first (by a refresh) when there is none yet."""
-    root = english_topics_root(spark, tables)
+def current_english_model(spark: SparkSession, tables: str, k: int = 5) -> lda.TopicModel | None:
+    """The model behind the latest published English table of ``k`` topics; published first (by
+    a refresh) when there is none yet. None when there are no tokens to fit one on."""
+    root = english_topics_root(spark, tables, k)
     latest = store.read_latest(spark, root)
-    if latest is None or "model_path" not in latest.columns:
+    if latest is None:
         english_topic_refresh(spark, tables, root, k)
         latest = store.read_latest(spark, root)
-    folder = latest.select("model_path").first().model_path
-    rows = spark.read.parquet(f"{folder}/vocabulary").collect()
-    return LocalLDAModel.load(f"{folder}/model"), [r.term for r in sorted(rows, key=lambda r: r.term_index)]
+    row = latest.select("model_path").first()
+    return lda.TopicModel(spark.read.parquet(row.model_path), (), k) if row else None
 
 
 def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold: float = 0.7,
@@ -228,27 +184,12 @@ def english_drift_slice(spark: SparkSession, tables: str, k: int = 5, threshold:
     pairwise keyword similarity and drift flags."""
     docs = articles(spark, tables, "text", "language")
     tokens = pp.preprocess_letters(docs, stop(spark, tables, "letters"))
-    _, _, keywords = fit_count_topics(tokens, k, restarts=restarts)
-    topics = topic_ops.keywords_frame(spark, keywords).withColumn("run_id", F.lit(0).cast("bigint"))
+    model = lda.fit_topics(bags_of(tokens), k, restarts=restarts)
+    topics = lda.topic_words(model).withColumn("run_id", F.lit(0).cast("bigint"))
     scored = drift_ops.detect_drift(drift_ops.topic_similarity(topics), threshold)
     return scored.select("topic_id_1", "topic_id_2", "similarity_score", "drift_detected")
 
 
-STAGE_SALTS = 32
-
-
-def _stage(df: DataFrame, spark: SparkSession, tables: str, job: str, key: str) -> str:
-    """Write grouped inputs once, partitioned by the group key, so each group's fit reads
-    only its own partition. A fresh folder per run keeps concurrent runs apart; the run
-    removes it when its fits are done."""
-    path = f"{job_folder(spark, job, tables)}/staged/{uuid.uuid4().hex}"
-    # One group may hold a third of all rows: spread each group over up to STAGE_SALTS
-    # writers instead of one, which still bounds the files to groups x STAGE_SALTS.
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(STAGE_SALTS))
-    df.repartition(key, salt).write.partitionBy(key).parquet(path)
-    return path
-
-
 def language_topic_report(spark: SparkSession, tables: str, k: int = 3, min_docs: int = 2,
                           passes: int = 10, seed: int = 42, restarts: int = 1) -> DataFrame:
     """Three topics per language with enough non-empty lemma-profile documents, rendered as
@@ -256,106 +197,77 @@ def language_topic_report(spark: SparkSession, tables: str, k: int = 3, min_docs
     lexicon, exceptions = lemma(spark, tables)
     tokens = pp.preprocess_lemma(articles(spark, tables, "text", "language"), stop(spark, tables, "letters"),
                                  lexicon, exceptions).where(F.size("tokens") > 0)
-    staged = _stage(tokens, spark, tables, "language_topic_report", "language")
-    counts = {r.language: r["count"] for r in spark.read.parquet(staged).groupBy("language").count().collect()}
-    groups = sorted(code for code, n in counts.items() if n >= min_docs)
-
-    def fit(code: str):
-        part = spark.read.parquet(staged).where(F.col("language") == code).select("doc_id", "tokens")
-        _, _, keywords = fit_count_topics(part, k, 5, passes, seed, n_docs=counts[code], restarts=restarts)
-        return [(code, t, words, weights) for t, words, weights in keywords]
-
-    try:
-        rows = [r for group in topic_ops.fit_groups(groups, fit, threads=fit_threads(spark)) for r in group]
-    finally:
-        store.remove_own_folder(spark, staged)
-    fitted = topic_ops.keywords_frame(spark, rows, "language string")
-    return fitted.select("language", "topic_id",
-                         topic_ops.weighted_terms_text(F.col("keywords"), F.col("weights")).alias("formatted"))
-
-
-def _tfidf_features(tokens: DataFrame, top: DataFrame, n_docs: int) -> tuple[DataFrame, list[str]]:
-    rows = sorted(top.select("term_index", "term", "doc_freq").collect())
-    terms = [r.term for r in rows]
-    idf = [float(math.log((n_docs + 1) / (r.doc_freq + 1))) for r in rows]
-    counts = topic_ops.count_vectors(tokens, terms, out_col="counts")
-    return topic_ops.tfidf_vectors(counts, idf), terms
+    bags = bags_of(tokens, ["language"]).checkpoint()
+    enough = (bags.select("language", "doc_id").distinct().groupBy("language").agg(F.count("*").alias("docs"))
+              .where(F.col("docs") >= min_docs))
+    model = lda.fit_topics(bags.join(enough, "language", "left_semi"), k, ["language"], passes, seed, restarts)
+    return lda.topic_words(model).select(
+        "language", "topic_id", topic_ops.weighted_terms_text(F.col("keywords"), F.col("weights")).alias("formatted"))
 
 
 def corpus_tfidf_topics(spark: SparkSession, tables: str, k: int = 5, size: int = 1000,
                         max_iter: int = 10, seed: int = 42) -> DataFrame:
     """Five topics over all languages mixed, on TF-IDF weights of the top spaces-profile terms."""
     docs = articles(spark, tables, "text", "language")
-    tokens = docs.select("doc_id", pp.spaces_tokens(stop(spark, tables, "spaces")).alias("tokens"))
-    features, terms = _tfidf_features(tokens, vocab.top_vocabulary(tokens, size), docs.count())
-    if not terms:
-        return topic_ops.keywords_frame(spark, []).select("topic_id", F.col("keywords").alias("terms"))
-    n_docs = docs.count()
-    model = topic_ops.fit_lda(features, k, max_iter, seed, partitions=fit_partitions(spark, n_docs))
-    fitted = topic_ops.keywords_frame(spark, topic_ops.model_keywords(model, terms, 5))
-    return fitted.select("topic_id", F.col("keywords").alias("terms"))
+    tf = vocab.term_frequencies(docs.select("doc_id", pp.spaces_tokens(stop(spark, tables, "spaces")).alias("tokens"))).checkpoint()
+    weights = vocab.vocabulary_tfidf(tf, vocab.top_vocabulary_of(tf, size), docs.count())
+    model = lda.fit_topics(weights, k, (), max_iter, seed)
+    return lda.topic_words(model).select("topic_id", F.col("keywords").alias("terms"))
+
+
+def _grouped_tfidf_topics(tokens: DataFrame, by: list[str], k: int, size: int, min_docs: int, max_iter: int, seed: int) -> DataFrame:
+    """Topics of each group on the TF-IDF weights of its own top terms, all groups fitted together.
+    Groups with fewer than ``min_docs`` rows or without tokens are skipped."""
+    n_docs = tokens.groupBy(*by).agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    tf = vocab.term_frequencies(tokens, by).checkpoint()
+    weights = vocab.vocabulary_tfidf(tf, vocab.top_vocabulary_by_of(tf, by, size), n_docs, by)
+    model = lda.fit_topics(weights, k, by, max_iter, seed)
+    return lda.topic_words(model).select(*by, "topic_id", F.col("keywords").alias("terms"))
+
+
+def _dated_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    docs = articles(spark, tables, "text", "language", "ts")
+    return (docs.select("doc_id", "language", utc_date(F.col("ts")).alias("date"),
+                        pp.spaces_tokens(stop(spark, tables, "spaces")).alias("tokens"))
+            .where(F.col("date").isNotNull()))
 
 
 def daily_topic_models(spark: SparkSession, tables: str, k: int = 3, size: int = 1000, min_docs: int = 2,
                        max_iter: int = 10, seed: int = 42) -> DataFrame:
     """Three topics per day with its own vocabulary and IDF; days with fewer than two rows or
     an empty vocabulary are skipped. Days are not compared."""
-    docs = articles(spark, tables, "text", "language", "ts")
-    tokens = (docs.select("doc_id", utc_date(F.col("ts")).alias("date"),
-                          pp.spaces_tokens(stop(spark, tables, "spaces")).alias("tokens"))
-              .where(F.col("date").isNotNull()))
-    staged = _stage(tokens, spark, tables, "daily_topic_models", "date")
-    staged_tokens = spark.read.parquet(staged)
-    # Every day's vocabulary is ranked in one distributed pass and written beside the staged
-    # tokens, so each fit collects only its own day's terms.
-    vocabularies = f"{staged}_vocabulary"
-    (vocab.top_vocabulary_by(staged_tokens, ["date"], size)
-     .repartition("date").write.partitionBy("date").parquet(vocabularies))
-    with_terms = {r.date for r in spark.read.parquet(vocabularies).select("date").distinct().collect()}
-    day_sizes = {r.date: r["count"] for r in staged_tokens.groupBy("date").count().collect()}
-    days = sorted(d for d, n in day_sizes.items() if n >= min_docs and d in with_terms)
-
-    def fit(day):
-        part = spark.read.parquet(staged).where(F.col("date") == day).select("doc_id", "tokens")
-        rows = sorted(spark.read.parquet(vocabularies).where(F.col("date") == day)
-                      .select("term_index", "term", "doc_freq").collect())
-        terms = [r.term for r in rows]
-        idf = [float(math.log((day_sizes[day] + 1) / (r.doc_freq + 1))) for r in rows]
-        features = topic_ops.tfidf_vectors(topic_ops.count_vectors(part, terms, out_col="counts"), idf)
-        model = topic_ops.fit_lda(features, k, max_iter, seed, partitions=fit_partitions(spark, day_sizes[day]))
-        return [(day, t, words, weights) for t, words, weights in topic_ops.model_keywords(model, terms, 5)]
-
-    try:
-        rows = [r for group in topic_ops.fit_groups(days, fit, threads=fit_threads(spark)) for r in group]
-    finally:
-        store.remove_own_folder(spark, staged)
-        store.remove_own_folder(spark, vocabularies)
-    fitted = topic_ops.keywords_frame(spark, rows, "date date")
-    return fitted.select("date", "topic_id", F.col("keywords").alias("terms"))
-
-
-def _english_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
-    model, terms = current_english_model(spark, tables, k)
-    tokens = stored_english_tokens(spark, tables)
-    docs = articles(spark, tables, "ts").select("doc_id", "ts")
-    # An empty document has no topic mixture (its inferred vector is all zeros), so only
-    # documents with tokens get one.
-    features = topic_ops.count_vectors(tokens.where(F.size("tokens") > 0).join(docs, "doc_id"), terms)
-    mixed = model.transform(features)
-    return mixed.select("doc_id", parse_utc_timestamp(F.col("ts")).alias("ts"),
-                        vector_to_array("topic_distribution").alias("topic_distribution"))
+    return _grouped_tfidf_topics(_dated_tokens(spark, tables), ["date"], k, size, min_docs, max_iter, seed)
+
+
+def language_day_topic_models(spark: SparkSession, tables: str, languages: Sequence[str] = ("en", "hi", "ta"), k: int = 3,
+                              size: int = 1000, min_docs: int = 2, max_iter: int = 10, seed: int = 42) -> DataFrame:
+    """Three topics for each language and day with their own vocabulary, so that the topics of a
+    day don't mix languages."""
+    tokens = _dated_tokens(spark, tables).where(F.col("language").isin(*languages))
+    return _grouped_tfidf_topics(tokens, ["language", "date"], k, size, min_docs, max_iter, seed)
+
+
+def topic_drift_between_refits(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
+    """Each refit's topics matched to the closest topics of the refit before, with their drift:
+    topic ids are arbitrary after a refit, so only the words can tell which topic went on."""
+    return drift_ops.drift_between_versions(table(spark, tables, "topic_versions"), threshold)
 
 
 def document_topic_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Each English document with stored, non-empty tokens, its ingestion time and its topic
     mixture under the English topic model."""
-    return _english_mixtures(spark, tables, k)
+    docs = articles(spark, tables, "ts").select("doc_id", parse_utc_timestamp(F.col("ts")).alias("ts"))
+    model = current_english_model(spark, tables, k)
+    if model is None:
+        return docs.limit(0).withColumn("topic_distribution", F.lit(None).cast("array<double>"))
+    mixed = lda.topic_mixtures(model, bags_of(stored_english_tokens(spark, tables)))
+    return mixed.join(docs, "doc_id").select("doc_id", "ts", "topic_distribution")
 
 
 def drift_features_from_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Classifier input per day: mean topic mixture of the day's English documents under the
     current English model, and the absolute change of each component from the previous day."""
-    mixtures = _english_mixtures(spark, tables, k).where(F.col("ts").isNotNull())
+    mixtures = document_topic_mixtures(spark, tables, k).where(F.col("ts").isNotNull())
     per_item = (mixtures.select(date_of_instant(F.col("ts")).alias("period"),
                                 F.posexplode("topic_distribution").alias("i", "p"))
                 .groupBy("period", "i").agg(F.avg("p").alias("mean")))
@@ -366,5 +278,5 @@ def drift_features_from_mixtures(spark: SparkSession, tables: str, k: int = 5) -
     change = F.when(prev.isNotNull(), F.transform(F.arrays_zip(F.col("topic_distributions").alias("a"), prev.alias("b")),
                                                   lambda e: F.abs(e["a"] - e["b"])))
     return means.select(F.xxhash64("period").alias("feature_id"),
-                        F.to_utc_timestamp(F.col("period").cast("timestamp"), F.current_timezone()).alias("period_start"),
+                        start_of_date(F.col("period")).alias("period_start"),
                         "topic_distributions", change.alias("drift_scores"))

@@ -30,6 +30,13 @@ TOPIC_SETS = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType())),
 ])
 
+TOPIC_VERSIONS = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("topic_id", T.IntegerType()),
+    T.StructField("keywords", T.ArrayType(T.StringType())),
+])
+
 DRIFT_SCORES = T.StructType([
     T.StructField("score_id", T.LongType()),
     T.StructField("run_id", T.LongType()),
@@ -64,6 +71,7 @@ TABLES = {
     "articles": ARTICLES,
     "feed_responses": FEED_RESPONSES,
     "topic_sets": TOPIC_SETS,
+    "topic_versions": TOPIC_VERSIONS,
     "drift_scores": DRIFT_SCORES,
     "drift_features": DRIFT_FEATURES,
     "stop_words": STOP_WORDS,

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch import schemas
+from tidewatch.operators import lda
 from tidewatch.operators import preprocess as pp
-from tidewatch.operators import topics as topic_ops
+from tidewatch.operators.vocabulary import term_frequencies
 from tidewatch.sources import store
 from tidewatch.streaming.sources import landed_files, trigger_args
 
@@ -44,9 +45,8 @@ def stream_retrain(spark: SparkSession, source: str, history: str, topics_root:
 
 def refit_keywords(k: int = 5, passes: int = 10, seed: int = 42):
     """The English topic refit used by the stream: raw counts over the full dictionary."""
-    from tidewatch.plans.topics import fit_count_topics
 
     def fit(tokens: DataFrame) -> DataFrame:
-        _, _, keywords = fit_count_topics(tokens, k, 5, passes, seed)
-        return topic_ops.keywords_frame(tokens.sparkSession, keywords).select("topic_id", "keywords")
+        bags = term_frequencies(tokens).withColumnRenamed("tf", "weight")
+        return lda.topic_words(lda.fit_topics(bags, k, (), passes, seed)).select("topic_id", "keywords")
     return fit
