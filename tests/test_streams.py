@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators import drift as drift_ops
-from tidewatch.plans import feeds
+from tidewatch import schemas
+from tidewatch.plans import feeds, streams
 from tidewatch.streaming import ingest, monitor, repeats, retrain
 
 
@@ -67,19 +68,83 @@ def brute_force_first_sightings(rows):
 
 def test_repeat_filter_stream_matches_brute_force(spark, tmp_path, feed_path):
     from tidewatch.sources import feed
-    landing, control, out = str(tmp_path / "landing"), str(tmp_path / "control"), str(tmp_path / "out")
-    repeats.prepare_control(spark, control)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land_next = land_in_steps(feed_path, landing, "landed_at", 4)
-    args = dict(source=landing, control=control, sink=f"{out}/kept", checkpoint=f"{out}/ck", every=None)
+
+    def check():
+        repeats.stream_occurrences(spark, landing, f"{out}/seen", f"{out}/ck", every=None).awaitTermination()
+        kept = repeats.first_sightings(repeats.recorded_occurrences(spark, f"{out}/seen")).collect()
+        articles = feed.article_text(feed.parse_feed(spark.read.parquet(landing))).where(F.col("fetched_at").isNotNull())
+        assert {(r.response_id, r.position) for r in kept} == brute_force_first_sightings(articles.collect())
+        assert len(kept) == len({(r.response_id, r.position) for r in kept})
+
     for _ in range(4):
         land_next()
-        repeats.stream_first_sightings(spark, **args).awaitTermination()
-    repeats.close_input(spark, control, f"{out}/staging")
-    repeats.stream_first_sightings(spark, **args).awaitTermination()
-    streamed = {(r.response_id, r.position) for r in spark.read.parquet(f"{out}/kept").collect()}
-    articles = feed.article_text(feed.parse_feed(spark.read.parquet(feed_path))).where(F.col("fetched_at").isNotNull())
-    assert streamed == brute_force_first_sightings(articles.collect())
-    assert spark.read.parquet(f"{out}/kept").count() == len(streamed)
+        check()
+    # A reply that lands five days late still counts as an earlier sighting of its articles.
+    stored = spark.read.parquet(landing)
+    late = (stored.where("body LIKE '%title%' AND fetched_at IS NOT NULL").limit(1)
+            .withColumns({"response_id": F.lit(-5).cast("long"), "fetched_at": F.expr("fetched_at - INTERVAL 1 HOUR"),
+                          "landed_at": F.expr("landed_at + INTERVAL 5 DAYS")}))
+    pq.write_table(late.toArrow(), os.path.join(landing, "part-late.parquet"))
+    check()
+
+
+def reply(response_id, landed_at, title):
+    """A made-up feed reply with one article."""
+    body = '{"status": "ok", "articles": [{"title": "%s", "description": "d"}]}' % title
+    return (response_id, dt.datetime(2024, 3, 1), landed_at, "made-up", body)
+
+
+def test_late_unique_replies_are_stored_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    steps = [[reply(1, dt.datetime(2024, 3, 9), "a"), reply(1, dt.datetime(2024, 3, 9), "a")],
+             [reply(2, dt.datetime(2024, 3, 2), "b")], [reply(1, dt.datetime(2024, 3, 9), "a"), reply(3, dt.datetime(2024, 3, 5), "c")]]
+    for rows in steps:
+        spark.createDataFrame(rows, schemas.FEED_RESPONSES).coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):  # the second run is a restart without new input
+            ingest.await_all(ingest.stream_articles(spark, landing, f"{out}/docs", f"{out}/ck", every=None))
+            ingest.stream_headlines(spark, landing, f"{out}/heads", f"{out}/hck", [], every=None).awaitTermination()
+    assert sorted(r.text for r in ingest.ingested_documents(spark, f"{out}/docs").collect()) == ["a d", "b d", "c d"]
+    assert sorted(r.text for r in ingest.ingested_documents(spark, f"{out}/heads").collect()) == ["a", "b", "c"]
+
+
+def test_rows_of_an_interrupted_batch_are_not_read(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    new = spark.createDataFrame([reply(1, dt.datetime(2024, 3, 9), "a")], schemas.FEED_RESPONSES)
+    # What a batch leaves that stops before it lists its replies.
+    (ingest.article_documents(new).withColumn("attempt", F.lit("stopped")).write
+     .partitionBy("language", "date", "attempt").parquet(f"{out}/docs"))
+    assert ingest.ingested_documents(spark, f"{out}/docs").count() == 0
+    new.write.parquet(landing)
+    ingest.await_all(ingest.stream_articles(spark, landing, f"{out}/docs", f"{out}/ck", every=None))
+    assert ingest.ingested_documents(spark, f"{out}/docs").count() == 1
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_replays_follow_their_table(spark, tmp_path, as_folder):
+    """Tables of one or many files are read whole; added files are taken in, changed ones anew."""
+    tables = str(tmp_path / "tables")
+    folder = f"{tables}/feed_responses.parquet" if as_folder else tables
+    os.makedirs(folder)
+
+    def write(name, *replies):
+        pq.write_table(spark.createDataFrame(list(replies), schemas.FEED_RESPONSES).toArrow(), f"{folder}/{name}")
+
+    def titles():
+        stored, sighted = (sorted(r.text.removesuffix(" d") for r in job(spark, tables).collect())
+                           for job in (streams.feed_ingest_stream, streams.repeat_article_filter_stream))
+        assert stored == sighted
+        return stored
+
+    first = "part-0.parquet" if as_folder else "feed_responses.parquet"
+    write(first, reply(1, dt.datetime(2024, 3, 1), "a"))
+    assert titles() == ["a"]
+    if as_folder:
+        write("part-1.parquet", reply(2, dt.datetime(2024, 3, 1), "b"))
+        assert titles() == ["a", "b"]
+    write(first, reply(1, dt.datetime(2024, 3, 1), "changed"), reply(3, dt.datetime(2024, 3, 1), "more"))
+    assert titles() == (["b"] if as_folder else []) + ["changed", "more"]
 
 
 def test_anomaly_stream_equals_batch(spark, tmp_path):

@@ -101,3 +101,14 @@ STORED_DOCUMENT = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("cleaned_tokens", T.ArrayType(T.StringType())),
 ])
+
+# Articles of replies as the repeat filter records them.
+ARTICLE_OCCURRENCE = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetched_date", T.DateType()),
+])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -63,7 +64,7 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 NAMESPACE_KEY = "spark.tidewatch.namespace"
 # Layout of job folders and stream checkpoints; a new layout starts from fresh folders
 # instead of resuming checkpoints an older plan wrote.
-STORE_LAYOUT = "1"
+STORE_LAYOUT = "2"
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -72,7 +73,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     Reruns of the same job on the same input land in the same folder, which is what makes
     appends idempotent and stream restarts resume.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source) else os.path.abspath(source)
+    digest = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     namespace = spark.conf.get(NAMESPACE_KEY, f"main-{STORE_LAYOUT}")
     return f"{checkpoint_root(spark).rstrip('/')}/tidewatch/{namespace}/{job}/{digest}"
 

@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """(version, folder) of every committed version, oldest first."""
     fs, jpath, jvm = _fs(spark, root)

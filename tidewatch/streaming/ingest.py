@@ -1,34 +1,80 @@
 """Continuous ingestion of landed feed replies into the document store.
 
-Replies that land twice (identical rows) are de-duplicated on (response_id, landed_at) with
-a watermark on the landing time, so the de-duplication state only spans the watermark
-delay. Landing time only grows, so a reply fetched long ago but landing now is not late;
-there is no cut-off on fetch time. Documents go to a Parquet file sink partitioned by
-language and date; its commit log makes every micro-batch land exactly once across restarts.
-A second query on the same replies appends each poll's outcome, so malformed and error
-replies are visible while ingestion continues.
+A reply may land twice, and at any time. Which replies are in the store is kept as a table beside
+it, partitioned by landing date; copies of a reply share their landing time, so a micro-batch is
+compared with the dates that it touches, and no reply is ever too late. A batch writes its rows
+first, under an attempt id, and its replies last. Rows of attempts that have no replies there were
+left by a batch that was interrupted; readers pass them over, and the batch simply runs again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructType
 
 from tidewatch import schemas
 from tidewatch.functions import text as tx
+from tidewatch.functions.time import date_of_instant
 from tidewatch.sources import feed
+from tidewatch.sources.store import path_exists
 from tidewatch.streaming.sources import landed_files, trigger_args
 
-DEFAULT_DEDUPE_DELAY = "1 hour"
+STORE_PARTITIONS = ["language", "date"]
 
 
-def landed_replies(spark: SparkSession, source: str, pattern: str | None = None,
-                   dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    replies = landed_files(spark, source, schemas.FEED_RESPONSES, pattern)
-    return replies.withWatermark("landed_at", dedupe_delay).dropDuplicates(["response_id", "landed_at"])
+def ledger_path(sink: str) -> str:
+    """Where the replies of a sink are listed: readers of the sink itself skip hidden folders."""
+    return f"{sink.rstrip('/')}/_replies"
+
+
+def unseen_replies(batch: DataFrame, ledger: str) -> DataFrame:
+    """The batch's replies, once each, that the ledger doesn't list yet."""
+    spark = batch.sparkSession
+    replies = batch.dropDuplicates(["response_id"]).withColumn("landed_date", date_of_instant(F.col("landed_at")))
+    if not path_exists(spark, ledger):
+        return replies
+    days = [r.landed_date for r in replies.select("landed_date").distinct().collect()]
+    seen = spark.read.parquet(ledger).where(F.col("landed_date").isin(days)).select("landed_date", "response_id")
+    return replies.join(seen, ["landed_date", "response_id"], "left_anti")
+
+
+def ingest_replies(replies: DataFrame, sink: str, checkpoint: str, every: str | None,
+                   rows_of: Callable[[DataFrame], DataFrame], partition_by: Sequence[str], outcomes: str | None = None) -> StreamingQuery:
+    """Append ``rows_of`` each new reply to ``sink`` exactly once, whatever is interrupted."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen_replies(batch, ledger_path(sink)).persist()
+        try:
+            if fresh.isEmpty():
+                return
+            attempt = F.lit(uuid.uuid4().hex).alias("attempt")
+            rows_of(fresh).select("*", attempt).write.mode("append").partitionBy(*partition_by, "attempt").parquet(sink)
+            if outcomes:
+                feed.reply_outcomes(fresh, dedupe=False).select("*", attempt).write.mode("append").partitionBy("attempt").parquet(outcomes)
+            fresh.select("response_id", "landed_date", attempt).write.mode("append").partitionBy("landed_date").parquet(ledger_path(sink))
+        finally:
+            fresh.unpersist()
+
+    return (replies.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_args(every)).start())
+
+
+def ingested(spark: SparkSession, sink: str, schema: StructType, folder: str | None = None) -> DataFrame:
+    """The rows of ``sink`` (or of its outcomes ``folder``) whose batches were completed."""
+    schema = StructType([*schema.fields]).add("attempt", StringType())
+    if not path_exists(spark, ledger_path(sink)) or not path_exists(spark, folder or sink):
+        return spark.createDataFrame([], schema).drop("attempt")
+    completed = spark.read.parquet(ledger_path(sink)).select("attempt").distinct()
+    return spark.read.schema(schema).parquet(folder or sink).join(completed, "attempt", "left_semi").drop("attempt")
+
+
+def ingested_documents(spark: SparkSession, document_store: str) -> DataFrame:
+    return ingested(spark, document_store, StructType([*schemas.STORED_DOCUMENT.fields]).add("date", DateType()))
 
 
 def article_documents(replies: DataFrame) -> DataFrame:
@@ -45,36 +91,20 @@ def headline_documents(replies: DataFrame, stop: Sequence[str]) -> DataFrame:
     return feed.with_store_partition(docs)
 
 
-def _sink(docs: DataFrame, path: str, checkpoint: str, every: str | None, partition_by: Sequence[str],
-          name: str) -> StreamingQuery:
-    writer = (docs.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .trigger(**trigger_args(every)).queryName(name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start()
-
-
 def stream_articles(spark: SparkSession, source: str, document_store: str, checkpoint: str,
                     every: str | None = "30 seconds", pattern: str | None = None,
                     outcomes: str | None = None) -> list[StreamingQuery]:
     """Ingest title + description documents continuously; also report poll outcomes when
     ``outcomes`` names a folder."""
-    replies = landed_replies(spark, source, pattern)
-    queries = [_sink(article_documents(replies), document_store, f"{checkpoint}/documents", every,
-                     ["language", "date"], f"stream_articles_{abs(hash(checkpoint))}")]
-    if outcomes:
-        queries.append(_sink(feed.reply_outcomes(replies, dedupe=False), outcomes, f"{checkpoint}/outcomes",
-                             every, [], f"feed_outcomes_{abs(hash(checkpoint))}"))
-    return queries
+    replies = landed_files(spark, source, schemas.FEED_RESPONSES, pattern)
+    return [ingest_replies(replies, document_store, checkpoint, every, article_documents, STORE_PARTITIONS, outcomes)]
 
 
 def stream_headlines(spark: SparkSession, source: str, document_store: str, checkpoint: str, stop: Sequence[str],
                      every: str | None = "60 seconds", pattern: str | None = None) -> StreamingQuery:
     """Ingest tokenized headlines continuously."""
-    replies = landed_replies(spark, source, pattern)
-    return _sink(headline_documents(replies, stop), document_store, f"{checkpoint}/documents", every,
-                 ["language", "date"], f"stream_headlines_{abs(hash(checkpoint))}")
+    replies = landed_files(spark, source, schemas.FEED_RESPONSES, pattern)
+    return ingest_replies(replies, document_store, checkpoint, every, lambda new: headline_documents(new, stop), STORE_PARTITIONS)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -1,135 +1,55 @@
-"""Drop feed articles already seen in the previous 24 hours, as a stream.
+"""Drop feed articles already seen in the previous 24 hours.
 
 An article (same title and description, NULL equal to NULL) at fetch time t is dropped when
 another occurrence has a fetch time in [t - 24h, t), or the same t and a smaller
-(response_id, position). Replies land hours or days after they were fetched, so a decision
-is final only once every earlier occurrence can have arrived. The stream keeps, per article,
-the time of the last decided occurrence and the undecided ones, and decides occurrences in
-fetch-time order once the event-time watermark (latest fetch time minus ``lateness``) has
-passed them. An article leaves the state 24 hours after its last decided occurrence, so the
-state stays bounded.
+(response_id, position). Replies may land days after they were fetched and then change what counts
+as seen, so the stream only records occurrences, partitioned by fetch date, and the decision is
+made when they are read.
 
-Copies of a reply (same response_id and fetch time) are read once. Landed replies come from
-the landing folder plus a control folder of the job. A bounded
-replay ends by dropping a close-of-input marker there (a reply row with a far-future fetch
-time and no body); it moves the watermark past everything still undecided.
+Of all occurrences of an article within one day only the first can stay, and whether it does
+depends on the last one of the day before. So one row per article and day decides, and an article
+that fills the feed is counted down to that before anything is shuffled.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatch import schemas
-from tidewatch.session import ship_package
+from tidewatch.functions.time import date_of_instant
 from tidewatch.sources import feed
-from tidewatch.streaming.sources import landed_files, trigger_args
-
-DAY_US = 86_400_000_000
-CLOSE_OF_INPUT = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
-OUTPUT_SCHEMA = "response_id long, position int, text string, fetched_us long"
-STATE_SCHEMA = "articles string"
-DEFAULT_BUCKETS = 1024
-
+from tidewatch.streaming.ingest import ingest_replies, ingested
+from tidewatch.streaming.sources import landed_files
 
-def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decisions for one hash bucket of articles. State maps each article of the bucket to
-    the time of its last decided occurrence and its undecided occurrences."""
-    articles = json.loads(state.get[0]) if state.exists else {}
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for title, description, rid, pos, text, t in zip(pdf.title, pdf.description, pdf.response_id,
-                                                             pdf.position, pdf.text, pdf.fetched_us):
-                article = json.dumps([title, description], ensure_ascii=False)
-                entry = articles.setdefault(article, {"last": None, "pending": []})
-                entry["pending"].append([int(t), int(rid), int(pos), text])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    kept, next_wake = [], None
-    for article in list(articles):
-        entry = articles[article]
-        last, undecided = entry["last"], []
-        for occurrence in sorted(entry["pending"], key=lambda o: (o[0], o[1], o[2])):
-            t = occurrence[0]
-            if t > watermark_us:
-                undecided.append(occurrence)
-                continue
-            if last is None or last < t - DAY_US:
-                kept.append(occurrence)
-            last = t
-        if undecided:
-            wake = undecided[0][0]
-        elif last is not None and last + DAY_US >= watermark_us:
-            wake = last + DAY_US
-        else:
-            del articles[article]
-            continue
-        articles[article] = {"last": last, "pending": undecided}
-        next_wake = wake if next_wake is None else min(next_wake, wake)
-    if articles:
-        state.update((json.dumps(articles, ensure_ascii=False),))
-        state.setTimeoutTimestamp(next_wake // 1000 + 1)
-    elif state.exists:
-        state.remove()
-    if kept:
-        yield pd.DataFrame({"response_id": [o[1] for o in kept], "position": [o[2] for o in kept],
-                            "text": [o[3] for o in kept], "fetched_us": [o[0] for o in kept]})
 
+def article_occurrences(replies: DataFrame) -> DataFrame:
+    """Articles of replies with a fetch time."""
+    articles = feed.article_text(feed.parse_feed(replies.where(F.col("fetched_at").isNotNull()), dedupe=False))
+    return articles.withColumn("fetched_date", date_of_instant(F.col("fetched_at"))).select(*schemas.ARTICLE_OCCURRENCE.names)
 
-def first_sightings(replies: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Articles not repeated within the previous 24 hours, from a stream of landed replies
-    that carries an event-time watermark on ``fetched_at``. State is keyed by a hash bucket of
-    the article, so each Python call decides many articles at once; raise ``buckets`` when
-    many articles are active at a time."""
-    articles = feed.article_text(feed.parse_feed(replies, dedupe=False))
-    occurrences = articles.where(F.col("fetched_at").isNotNull()).select(
-        F.pmod(F.xxhash64("title", "description"), F.lit(buckets)).alias("bucket"),
-        "title", "description", "response_id", "position", "text",
-        F.unix_micros("fetched_at").alias("fetched_us"), "fetched_at")
-    decided = occurrences.groupBy("bucket").applyInPandasWithState(
-        _decide, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return decided.select("response_id", "position", "text", F.timestamp_micros("fetched_us").alias("fetched_at"))
 
+def stream_occurrences(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                       every: str | None = "30 seconds", pattern: str | None = None) -> StreamingQuery:
+    """Record each article of each landed reply once."""
+    replies = landed_files(spark, source, schemas.FEED_RESPONSES, pattern)
+    return ingest_replies(replies, sink, checkpoint, every, article_occurrences, ["fetched_date"])
 
-def stream_first_sightings(spark: SparkSession, source: str, control: str, sink: str, checkpoint: str,
-                           lateness: str = "3 days", every: str | None = "30 seconds",
-                           pattern: str | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    ship_package(spark)
-    landed = landed_files(spark, source, schemas.FEED_RESPONSES, pattern).unionByName(
-        landed_files(spark, control, schemas.FEED_RESPONSES))
-    # Copies of a reply share their fetch time, so one watermark serves both the copy
-    # de-duplication and the 24-hour decisions; replies without a fetch time are not used.
-    replies = (landed.where(F.col("fetched_at").isNotNull()).withWatermark("fetched_at", lateness)
-               .dropDuplicates(["response_id", "fetched_at"]))
-    return (first_sightings(replies, buckets).writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_args(every)).start())
 
+def first_sightings(occurrences: DataFrame) -> DataFrame:
+    """The occurrences not preceded by another of the same article within 24 hours.
 
-def prepare_control(spark: SparkSession, control: str) -> None:
-    """Create the control folder, so the stream can watch it from the start."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(control)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    To decide some days only, pass the occurrences of those days and of the day before each.
+    """
+    article = ["title", "description"]
+    days = occurrences.groupBy(*article, "fetched_date").agg(
+        F.min(F.struct("fetched_at", "response_id", "position", "text")).alias("first"), F.max("fetched_at").alias("last_at"))
+    before = F.lag("last_at").over(Window.partitionBy(*article).orderBy("fetched_date"))
+    decided = days.withColumn("before", before)
+    fresh = F.col("before").isNull() | (F.col("before") < F.col("first.fetched_at") - F.expr("INTERVAL 24 HOURS"))
+    return decided.where(fresh).select("first.response_id", "first.position", "first.text", "first.fetched_at")
 
 
-def close_input(spark: SparkSession, control: str, staging: str) -> None:
-    """Drop the close-of-input marker into the job's control folder as one file: it is
-    written under ``staging`` first and then renamed into place, so the stream never sees a
-    half-written file."""
-    token = uuid.uuid4().hex
-    written = f"{staging.rstrip('/')}/{token}"
-    marker = spark.createDataFrame([(None, CLOSE_OF_INPUT, CLOSE_OF_INPUT, None, None)], schemas.FEED_RESPONSES)
-    marker.coalesce(1).write.parquet(written)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(written)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    part = next(st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-"))
-    fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{control.rstrip('/')}/close-{token}.parquet"))
+def recorded_occurrences(spark: SparkSession, sink: str) -> DataFrame:
+    return ingested(spark, sink, schemas.ARTICLE_OCCURRENCE)
