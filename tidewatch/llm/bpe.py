@@ -82,23 +82,25 @@ def flat_values(rows: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(pc.fill_null(rows, b"").to_pylist()), kind)
 
 
-def _coded(block: int, ids: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
+def _coded(block: int, ids: list[pa.Array], parts: list[Words]) -> Iterator[pa.RecordBatch]:
+    """A block's rows, a slice at a time; ``parts`` is used up."""
     words = pa.chunked_array([pa.DictionaryArray.from_arrays(p.codes, p.distinct) for p in parts]).unify_dictionaries()
-    codes = np.concatenate([chunk.indices.to_numpy() for chunk in words.chunks])
-    distinct = words.chunk(0).dictionary
-    frequent = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+    starts = [p.starts for p in parts]
+    parts.clear()
+    distinct, indices = words.chunk(0).dictionary, [chunk.indices for chunk in words.chunks]
+    del words
+    frequent = np.argsort(-sum(np.bincount(i.to_numpy(), minlength=len(distinct)) for i in indices), kind="stable")
     ranks = np.empty(len(distinct), np.int32)
     ranks[frequent] = np.arange(len(distinct))
-    codes = ranks[codes]
-    starts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.starts) for p in parts]))])
-    rows = len(starts) - 1
-    listed = np.full(rows + 1, len(distinct), np.int32)
-    listed[0] = 0
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.full(rows, block)), pa.concat_arrays(ids), binary_rows((codes & 0xFF).astype(np.uint8), starts),
-        binary_rows((codes >> 8).astype("<u2") if len(distinct) <= 1 << 24 else codes >> 8, starts),
-        pa.ListArray.from_arrays(pa.array(listed), distinct.take(pa.array(frequent))),
-    ], names=["block", "id", "low", "high", "words"])
+    low, high = (ranks & 0xFF).astype(np.uint8), (ranks >> 8).astype("<u2" if len(distinct) <= 1 << 24 else "<i4")
+    listed = distinct.take(pa.array(frequent))
+    for own_ids, own_starts, codes in zip(ids, starts, indices, strict=True):
+        edges = np.full(len(own_ids) + 1, len(listed), np.int32)
+        edges[0] = 0
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.full(len(own_ids), block)), own_ids, binary_rows(low[codes], own_starts), binary_rows(high[codes], own_starts),
+            pa.ListArray.from_arrays(pa.array(edges), listed)], names=["block", "id", "low", "high", "words"])
+        listed = listed.slice(0, 0)
 
 
 def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +114,12 @@ def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append(split_words(separable_words(part.column("text"))))
             held += part.column("text").nbytes
             if held >= BLOCK_BYTES:
-                yield _coded(block, ids, parts)
+                yield from _coded(block, ids, parts)
                 block, held, ids, parts = block + 1, 0, [], []
                 pa.default_memory_pool().release_unused()
     if parts:
-        yield _coded(block, ids, parts)
+        yield from _coded(block, ids, parts)
+        pa.default_memory_pool().release_unused()
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

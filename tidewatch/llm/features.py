@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,23 @@ from tidewatch.llm.storage import with_workers
 from tidewatch.llm.words import Words, combine, hash_words, text_slices
 
 # The size of every weight vector, and with it of what is broadcast for scoring.
-DIMENSIONS = 1 << 20
+BITS = 20
+DIMENSIONS = 1 << BITS
 
-# Turns texts into one array of distinct feature numbers per text.
-Extractor = Callable[[pa.Array], list[np.ndarray]]
+# Turns texts into keys: a text's index in the higher bits, one of its feature numbers in the lower.
+# A key may come more than once.
+Extractor = Callable[[pa.Array], np.ndarray]
 
 
-def plain_words(words: Words, letters: int | None = None) -> np.ndarray:
+def plain_words(words: Words, letters: Sequence[int] = ()) -> list[np.ndarray]:
     """Hashes of the words in lower case without the punctuation around them.
 
-    With ``letters``, only that many at the start count, so that inflected forms fall together.
+    For each of ``letters`` follow hashes of no more than so many letters from the start of each
+    word, which inflected forms share.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    if letters:
-        plain = pc.utf8_slice_codeunits(plain, 0, letters)
-    return hash_words(plain)[words.codes]
+    stems = [pc.utf8_slice_codeunits(plain, 0, most).dictionary_encode() for most in letters]
+    return [hash_words(plain)[words.codes], *(hash_words(s.dictionary)[s.indices.to_numpy()][words.codes] for s in stems)]
 
 
 def word_shapes(words: Words) -> np.ndarray:
@@ -39,29 +41,22 @@ def word_shapes(words: Words) -> np.ndarray:
     shapes = words.distinct
     for letters, shape in ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0")):
         shapes = pc.replace_substring_regex(shapes, letters, shape)
-    hashes = hash_words(shapes)[words.codes]
+    shapes = shapes.dictionary_encode()
+    hashes = hash_words(shapes.dictionary)[shapes.indices.to_numpy()][words.codes]
     repeats = np.zeros(len(hashes), bool)
     repeats[1:] = words.codes[1:] == words.codes[:-1]
     hashes[repeats] = np.uint64(1)
     return hashes
 
 
-def grams(tokens: np.ndarray, owners: np.ndarray, steps: tuple[int, ...], kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each token with those ``steps`` after it, where all lie in one text; and the text."""
-    count = max(len(tokens) - (steps[-1] if steps else 0), 0)
+def grams(tokens: np.ndarray, owners: np.ndarray, steps: tuple[int, ...], kind: int) -> np.ndarray:
+    """Keys of each token with those ``steps`` after it, where all lie in one text."""
     offsets = (0, *steps)
+    count = max(len(tokens) - offsets[-1], 0)
     inside = owners[:count] == owners[offsets[-1]:offsets[-1] + count]
     parts = [tokens[o:o + count][inside] for o in offsets]
-    return combine(np.full(int(inside.sum()), kind, np.uint64), *parts), owners[:count][inside]
-
-
-def distinct_features(found: list[tuple[np.ndarray, np.ndarray]], texts: int) -> list[np.ndarray]:
-    """Fold hashes into ``DIMENSIONS`` and list the distinct ones of each text."""
-    owners = np.concatenate([o for _, o in found]).astype(np.int64)
-    slots = (np.concatenate([h for h, _ in found]) % np.uint64(DIMENSIONS)).astype(np.int64)
-    keys = np.unique(owners * DIMENSIONS + slots)
-    cuts = np.searchsorted(keys, np.arange(1, texts) * DIMENSIONS)
-    return np.split((keys % DIMENSIONS).astype(np.int32), cuts) if texts else []
+    slots = combine(np.full(int(inside.sum()), kind, np.uint64), *parts) & np.uint64(DIMENSIONS - 1)
+    return (owners[:count][inside] << BITS) | slots.astype(np.int64)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int, extract: Extractor,
@@ -75,9 +70,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("label"), pa.array(extract(part.column("text")), pa.list_(pa.int32()))],
-                    names=["id", "label", "features"])
+                keys = np.unique(extract(part.column("text")))
+                starts = np.searchsorted(keys, np.arange(part.num_rows + 1) << BITS).astype(np.int32)
+                features = pa.ListArray.from_arrays(pa.array(starts), pa.array((keys & (DIMENSIONS - 1)).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), features], names=["id", "label", "features"])
 
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull() & usable)
               .select(F.col(id_col).cast("long").alias("id"), F.col(label).cast("int").alias("label"))
@@ -103,21 +99,21 @@ def linear_score(text: Column, weights: np.ndarray, bias: float, extract: Extrac
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         weights, sizes = model.value
-        margins = [margin(found, weights, sizes) for part in text_slices(pa.record_batch([texts], ["text"]), "text")
-                   for found in extract(part.column("text"))]
-        return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, np.float64) + bias, -500, 500))))
+        margins = []
+        for part in text_slices(pa.record_batch([texts], ["text"]), "text"):
+            keys = extract(part.column("text"))
+            if sizes is None:  # features without weight change nothing
+                keys = keys[weights[keys & (DIMENSIONS - 1)] != 0]
+            keys = np.unique(keys)
+            owner, found = keys >> BITS, keys & (DIMENSIONS - 1)
+            margins.append(np.bincount(owner, weights[found], part.num_rows))
+            if sizes is not None:
+                margins[-1] /= np.maximum(np.sqrt(np.bincount(owner, np.square(sizes[found]), part.num_rows)), 1e-9)
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *margins]) + bias, -500, 500))))
 
     return score(text.cast("string"))
 
 
-def margin(found: np.ndarray, weights: np.ndarray, sizes: np.ndarray | None) -> float:
-    total = float(weights[found].sum())
-    if sizes is not None and len(found):
-        total /= max(float(np.sqrt(np.square(sizes[found]).sum())), 1e-9)
-    return total
-
-
-
 def calibrate(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of the log odds as a function of the margin, by Newton's method."""
     design = np.column_stack([margins, np.ones(len(margins))])

@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tidewatch.llm.features import (DIMENSIONS, calibrate, distinct_features, grams, labelled_sample, linear_score, margin,
-                                    plain_words, word_shapes)
+from tidewatch.llm.features import DIMENSIONS, calibrate, grams, labelled_sample, linear_score, plain_words, word_shapes
 from tidewatch.llm.words import split_words
 
 # Labelled texts used for fitting, at most. Their features pass through the driver.
@@ -29,11 +28,12 @@ class QualityModel:
     intercept: float
 
 
-def quality_features(texts: pa.Array) -> list[np.ndarray]:
+def quality_features(texts: pa.Array) -> np.ndarray:
+    """Words, and runs of up to three word shapes."""
     words = split_words(texts)
-    owners, plain, shapes = words.owners(), plain_words(words), word_shapes(words)
-    return distinct_features([grams(plain, owners, (), 1), grams(shapes, owners, (), 2), grams(shapes, owners, (1,), 3),
-                              grams(shapes, owners, (1, 2), 4)], len(texts))
+    owners, (plain,), shapes = words.owners(), plain_words(words), word_shapes(words)
+    return np.concatenate([grams(plain, owners, (), 1), grams(shapes, owners, (), 2), grams(shapes, owners, (1,), 3),
+                           grams(shapes, owners, (1, 2), 4)])
 
 
 def fit(features: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: int = 12) -> QualityModel:
@@ -67,7 +67,7 @@ def fit(features: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passe
                 bias += step
                 duals[i] = new
     weights *= ratios
-    margins = np.array([margin(f, weights, ratios) for f, b in zip(features, back, strict=True) if b]) + bias
+    margins = np.array([weights[f].sum() / length for f, length, b in zip(features, lengths, back, strict=True) if b]) + bias
     slope, intercept = calibrate(margins, labels[back])
     return QualityModel(weights, ratios, slope, intercept + slope * bias)
 

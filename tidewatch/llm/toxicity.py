@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tidewatch.llm.features import DIMENSIONS, calibrate, distinct_features, grams, labelled_sample, linear_score, plain_words
+from tidewatch.llm.features import BITS, DIMENSIONS, calibrate, grams, labelled_sample, linear_score, plain_words
 from tidewatch.llm.words import split_words
 
 SAMPLE = 20_000
@@ -18,14 +18,13 @@ STEMS = (4, 5)  # letters of a word's start that stand for its inflected forms
 BIAS = 0  # feature number that every text has
 
 
-def toxicity_features(texts: pa.Array) -> list[np.ndarray]:
+def toxicity_features(texts: pa.Array) -> np.ndarray:
     """Words, their stems, pairs of neighbours, and pairs with one word between them."""
     words = split_words(texts)
-    owners, plain = words.owners(), plain_words(words)
-    stems = [grams(plain_words(words, letters), owners, (), 20 + letters) for letters in STEMS]
-    pairs = [grams(plain, owners, (1,), 12), grams(plain, owners, (2,), 13)]
-    found = distinct_features([grams(plain, owners, (), 11), *stems, *pairs], len(texts))
-    return [np.union1d(f, [BIAS]).astype(np.int32) for f in found]
+    owners, (plain, *stems) = words.owners(), plain_words(words, STEMS)
+    every_text = (np.arange(len(texts), dtype=np.int64) << BITS) | BIAS
+    return np.concatenate([every_text, grams(plain, owners, (), 11), grams(plain, owners, (1,), 12), grams(plain, owners, (2,), 13),
+                           *(grams(stem, owners, (), 20 + letters) for stem, letters in zip(stems, STEMS, strict=True))])
 
 
 def fit(features: list[np.ndarray], labels: np.ndarray, rate: float = 0.5, beta: float = 1.0, l1: float = 3.0, l2: float = 1.0,

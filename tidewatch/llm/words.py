@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this many bytes, which bounds the memory of a task
 # whatever the size of the batches that Spark hands over. One longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,7 +36,7 @@ class Words:
 
     def owners(self) -> np.ndarray:
         """The index of the text that each word belongs to."""
-        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int64), np.diff(self.starts))
 
 
 def split_words(texts: pa.Array) -> Words:
