@@ -65,3 +65,19 @@ def test_model_invariants(spark, small_tables):
     assert evaluation.tn + evaluation.fp + evaluation.fn + evaluation.tp == evaluation.n_test
     assert math.isclose(evaluation.weighted_recall, evaluation.accuracy)
     assert evaluation.auc > 0.5
+
+
+def test_incomplete_rows_are_quarantined_with_their_count(spark, tmp_path):
+    from tidewatch.plans import classifier as job
+    from tidewatch.sources import store
+    rows = [(1, [0.3, 0.3, 0.4], [0.0, 0.2, 0.0]), (2, [0.3, 0.3, 0.4], [0.1]), (3, None, [0.0, 0.0, 0.0])]
+    features = spark.createDataFrame(rows, "feature_id long, topic_distributions array<double>, drift_scores array<double>")
+    assert [r.feature_id for r in job.usable_rows(features, str(tmp_path)).collect()] == [1]
+    assert {r.feature_id for r in store.read_latest(spark, f"{tmp_path}/rows").collect()} == {2, 3}
+    assert store.read_latest(spark, f"{tmp_path}/counts").first().quarantined == 2
+
+
+def test_classifier_on_features_derived_from_articles(spark, small_tables):
+    from tidewatch.plans import classifier as job
+    evaluation = job.mixture_drift_classifier(spark, small_tables).first()
+    assert evaluation.tn + evaluation.fp + evaluation.fn + evaluation.tp == evaluation.n_test

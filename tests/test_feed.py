@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from tidewatch.plans import feeds
 from tidewatch.sources import feed
 
 T0 = dt.datetime(2024, 3, 1, 12, 0)
@@ -51,3 +52,29 @@ def test_documents_are_stamped_with_stable_ids(replies):
     assert {(r.response_id, r.position, r.doc_id) for r in docs} == {(r.response_id, r.position, r.doc_id) for r in again}
     assert len({r.doc_id for r in docs}) == len(docs)
     assert all(r.language == "en" and r.cleaned_tokens is None and r.ts == T0 for r in docs)
+
+
+@pytest.mark.parametrize(("body", "outcome", "titles"), [
+    ('{"status":"ok","articles":[{"title":"a"},"s",7,null,{"title":"b"}]}', ("ok", 5), ["a", None, None, None, "b"]),
+    ('{"status":"ok","articles":"[{\\"title\\":\\"a\\"}]"}', ("empty", 0), []),
+    ('{"status":"ok","articles":{"title":"a"}}', ("empty", 0), []),
+    ('{"status":"ok","articles":[{"title":"a"}]}}', ("malformed", 0), []),
+    ('{"status":"ok","articles":[{"title":"a"}]} {"status":"ok"}', ("malformed", 0), []),
+    ('{"status":"ok","articles":[{"title":"a"}]},{"status":"ok"}', ("malformed", 0), []),
+    ("{'status':'ok','articles':[{'title':'a'}]}", ("malformed", 0), []),
+    ('{"status":"ok"}],[1', ("malformed", 0), []),
+    ('1,"articles":[{"title":"a"}]', ("malformed", 0), []),
+    ("[]", ("error", 0), []), ("null", ("error", 0), []), ("", ("malformed", 0), []), (None, ("malformed", 0), []),
+])
+def test_every_kind_of_body_has_its_outcome(spark, body, outcome, titles):
+    """The bodies are made up."""
+    rows = spark.createDataFrame([(1, T0, T0, "s", body)], "response_id long, fetched_at timestamp, landed_at timestamp, source string, body string")
+    assert feed.reply_outcomes(rows).select("outcome", "n_articles").first() == outcome
+    assert [r.title for r in feed.parse_feed(rows).orderBy("position").collect()] == titles
+
+
+def test_a_feed_without_articles_can_be_ingested_twice(spark, tmp_path):
+    rows = spark.createDataFrame([reply(1, [])], "response_id long, fetched_at timestamp, landed_at timestamp, source string, body string")
+    rows.write.parquet(str(tmp_path / "tables" / "feed_responses.parquet"))
+    for _ in range(2):
+        assert feeds.feed_ingest_batch(spark, str(tmp_path / "tables")).count() == 0

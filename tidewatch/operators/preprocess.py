@@ -67,7 +67,7 @@ def filter_token_state(docs: DataFrame) -> DataFrame:
     tokens = F.col("cleaned_tokens")
     state = (F.when(tokens.isNull(), "absent").when(F.size(tokens) == 0, "empty").otherwise("present"))
     return docs.select("doc_id", state.alias("token_state"),
-                       F.coalesce(F.size(tokens), F.lit(0)).cast("int").alias("n_tokens"))
+                       F.when(tokens.isNull(), 0).otherwise(F.size(tokens)).cast("int").alias("n_tokens"))
 
 
 def tokenize_letters(docs: DataFrame, min_len: int = 2) -> DataFrame:

@@ -119,12 +119,9 @@ def bag_of_words(tokens: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (
 
 
 def bag_of_words_of(tf: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Bag of words from term frequencies and a vocabulary. A corpus-wide vocabulary holds at
-    most its size in rows and is broadcast; per-group vocabularies grow with the number of
-    groups, so adaptive execution sizes that join."""
-    vocab = vocabulary.select(*by, "term", "term_index")
-    vocab = F.broadcast(vocab) if not by else vocab
-    return (tf.join(vocab, [*by, "term"])
+    """Bag of words from term frequencies and a vocabulary, whose size decides how Spark joins
+    the two."""
+    return (tf.join(vocabulary.select(*by, "term", "term_index"), [*by, "term"])
             .select(*by, "doc_id", "term_index", F.col("tf").alias("count")))
 
 
@@ -152,9 +149,6 @@ def vocabulary_tfidf(tf: DataFrame, vocabulary: DataFrame, n_docs: DataFrame | i
         table = table.join(n_docs, list(by))
     table = table.select(*by, "term", "term_index",
                          F.log((F.col("n_docs") + 1) / (F.col("doc_freq") + 1)).alias("idf"))
-    # A corpus-wide vocabulary holds at most its size in rows and is broadcast; per-group
-    # vocabularies grow with the number of groups, so adaptive execution sizes that join.
-    table = F.broadcast(table) if not by else table
     return (tf.join(table, [*by, "term"])
             .select(*by, "doc_id", "term", "term_index", (F.col("tf") * F.col("idf")).alias("weight")))
 
@@ -162,8 +156,6 @@ def vocabulary_tfidf(tf: DataFrame, vocabulary: DataFrame, n_docs: DataFrame | i
 def document_tfidf(bow: DataFrame, n_docs: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
     """Unnormalized TF-IDF: ``count * ln((N + 1) / (df + 1))`` per (group, document, term)."""
     idf = inverse_document_frequency(bow, n_docs, by)
-    # One IDF row per vocabulary term: bounded without groups, growing with them.
-    idf = F.broadcast(idf) if not by else idf
     return (bow.join(idf, [*by, "term_index"])
             .select(*by, "doc_id", "term_index", (F.col("count") * F.col("idf")).alias("weight")))
 

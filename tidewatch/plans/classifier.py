@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
@@ -11,23 +12,31 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import classify
 from tidewatch.plans.common import table
-from tidewatch.session import checkpoint_root
+from tidewatch.session import checkpoint_root, job_folder
+from tidewatch.sources import store
 
-log = logging.getLogger(__name__)
+def _labelled(features: DataFrame) -> DataFrame:
+    return classify.label_drift(classify.expand_features(features))
 
 
-def _labelled(spark: SparkSession, tables: str) -> DataFrame:
-    return classify.label_drift(classify.expand_features(table(spark, tables, "drift_features")))
+def quarantine_root(spark: SparkSession, tables: str) -> str:
+    """Where rows that the classifier can't use are kept: ``/rows``, and ``/counts`` per run."""
+    return job_folder(spark, "drift_features_quarantine", tables)
 
 
-def model_rows(features: DataFrame) -> DataFrame:
-    """Complete rows of a drift-feature table, labelled, assembled and split. Incomplete rows
-    are quarantined and counted."""
-    labelled = classify.label_drift(classify.expand_features(features))
-    complete, quarantined = classify.complete_rows(labelled)
-    log.info("drift features: %d rows quarantined for missing values", quarantined.count())
-    assembled = classify.assemble_features(complete)
-    return classify.split_train_test(assembled)
+def usable_rows(features: DataFrame, quarantine: str) -> DataFrame:
+    """Labelled rows whose six features are all present. The others are written to
+    ``quarantine`` as a new version, with their number beside them."""
+    complete, incomplete = classify.complete_rows(_labelled(features))
+    version, path = store.write_version(incomplete, f"{quarantine}/rows")
+    counted = features.sparkSession.read.schema(incomplete.schema).parquet(path).agg(F.count("*").alias("quarantined"))
+    store.write_version(counted, f"{quarantine}/counts", version)
+    return complete
+
+
+def model_rows(features: DataFrame, quarantine: str) -> DataFrame:
+    """Complete rows of a drift-feature table, labelled, assembled and split."""
+    return classify.split_train_test(classify.assemble_features(usable_rows(features, quarantine)))
 
 
 def expand_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,16 +46,14 @@ def expand_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def label_drift(spark: SparkSession, tables: str) -> DataFrame:
     """The drift label of each stored period (any of its first three drift items above 0.1)."""
-    return _labelled(spark, tables).select("feature_id", "drift_label")
+    return _labelled(table(spark, tables, "drift_features")).select("feature_id", "drift_label")
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     """Feature vectors and labels of complete periods; incomplete ones are quarantined and
     counted."""
-    labelled = _labelled(spark, tables)
-    _, quarantined = classify.complete_rows(labelled)
-    log.info("drift features: %d rows quarantined for missing values", quarantined.count())
-    assembled = classify.assemble_features(labelled)
+    features = table(spark, tables, "drift_features")
+    assembled = classify.assemble_features(usable_rows(features, quarantine_root(spark, tables)))
     return assembled.select("feature_id", vector_to_array("features").alias("features"), "drift_label")
 
 
@@ -56,57 +63,61 @@ def split_train_test(spark: SparkSession, tables: str) -> DataFrame:
         .select("feature_id", "bucket", "split")
 
 
-def _fit_rows(features: DataFrame):
-    rows = model_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def _predictions(features: DataFrame, quarantine: str) -> Iterator[tuple]:
+    """The fitted classifier and its cached predictions on held-out rows, released at the end."""
+    rows = model_rows(features, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_drift_classifier(rows.where(F.col("split") == "train"))
-    return model, rows
+    predictions = classify.predict_drift(model, rows.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield model, predictions
+    finally:
+        predictions.unpersist()
+        rows.unpersist()
 
 
-def _fit(spark: SparkSession, tables: str):
-    return _fit_rows(table(spark, tables, "drift_features"))
+def _stored_predictions(spark: SparkSession, tables: str):
+    return _predictions(table(spark, tables, "drift_features"), quarantine_root(spark, tables))
 
 
 def fit_drift_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Coefficients of the drift classifier fitted on the training periods."""
-    model, rows = _fit(spark, tables)
-    rows.unpersist()
-    return classify.coefficients(spark, model)
+    with _stored_predictions(spark, tables) as (model, _):
+        return classify.coefficients(spark, model)
 
 
 def predict_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Margin, probability and predicted class of every held-out period."""
-    model, rows = _fit(spark, tables)
-    return classify.predict_drift(model, rows.where(F.col("split") == "test")) \
-        .select("feature_id", "drift_label", "margin", "probability", "prediction")
+    checkpoint_root(spark)
+    with _stored_predictions(spark, tables) as (_, predictions):
+        return predictions.select("feature_id", "drift_label", "margin", "probability", "prediction").checkpoint()
 
 
 def roc_auc(spark: SparkSession, tables: str) -> DataFrame:
     """Exact area under the ROC curve of the classifier's margin on held-out periods."""
-    model, rows = _fit(spark, tables)
-    predictions = classify.predict_drift(model, rows.where(F.col("split") == "test"))
-    auc = classify.roc_auc(predictions)
-    rows.unpersist()
-    return spark.createDataFrame([(auc,)], "auc double")
+    with _stored_predictions(spark, tables) as (_, predictions):
+        return spark.createDataFrame([(classify.roc_auc(predictions),)], "auc double")
 
 
 def classification_report(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy and class-weighted precision, recall and F1 on held-out periods."""
-    model, rows = _fit(spark, tables)
-    predictions = classify.predict_drift(model, rows.where(F.col("split") == "test"))
-    return classify.classification_report(predictions).select(
-        "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
+    checkpoint_root(spark)
+    with _stored_predictions(spark, tables) as (_, predictions):
+        return classify.classification_report(predictions).select(
+            "accuracy", "weighted_precision", "weighted_recall", "weighted_f1").checkpoint()
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out periods counted by actual and predicted class, all four cells present."""
-    model, rows = _fit(spark, tables)
-    return classify.confusion_matrix(classify.predict_drift(model, rows.where(F.col("split") == "test")))
+    checkpoint_root(spark)
+    with _stored_predictions(spark, tables) as (_, predictions):
+        return classify.confusion_matrix(predictions).checkpoint()
 
 
 def drift_classifier_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Expand, label, quarantine, split, fit, predict once, then AUC, weighted metrics and the
     confusion matrix from that one persisted prediction table."""
-    return evaluate_classifier(table(spark, tables, "drift_features"))
+    return evaluate_classifier(table(spark, tables, "drift_features"), quarantine_root(spark, tables))
 
 
 def mixture_drift_classifier(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
@@ -118,21 +129,15 @@ def mixture_drift_classifier(spark: SparkSession, tables: str, k: int = 5) -> Da
     # The features come from a topic model fit; checkpointing them to the shared folder cuts
     # that lineage, so the classifier's several passes read the derived rows back.
     features = drift_features_from_mixtures(spark, tables, k).checkpoint(eager=True)
-    return evaluate_classifier(features)
+    return evaluate_classifier(features, job_folder(spark, "mixture_features_quarantine", tables))
 
 
-def evaluate_classifier(features: DataFrame) -> DataFrame:
+def evaluate_classifier(features: DataFrame, quarantine: str) -> DataFrame:
     """Held-out evaluation of the drift classifier on a drift-feature table."""
     spark = features.sparkSession
-    model, rows = _fit_rows(features)
-    predictions = classify.predict_drift(model, rows.where(F.col("split") == "test")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _predictions(features, quarantine) as (_, predictions):
         report = classify.classification_report(predictions).first()
         auc = classify.roc_auc(predictions)
-    finally:
-        predictions.unpersist()
-        rows.unpersist()
     n_test = int(report.tn + report.fp + report.fn + report.tp)
     values = [(n_test, auc, report.accuracy, report.weighted_precision, report.weighted_recall, report.weighted_f1,
                int(report.tn), int(report.fp), int(report.fn), int(report.tp))]

@@ -9,18 +9,14 @@ from tidewatch.session import default_parallelism
 from tidewatch.sources.tables import scan_table
 
 
-def spread(df: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Hash-partition a scan by ``key`` when it arrives in fewer splits than the cluster has
-    cores (a single-row-group file, say). Large inputs already arrive in many splits and
-    pass through untouched."""
-    n = default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n, key)
-    return df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a table that fits a single scan split to all cores. Larger tables stay as they are
+    read, so no more than one split is ever moved for it."""
+    return df.repartition(default_parallelism(df.sparkSession)) if df.rdd.getNumPartitions() == 1 else df
 
 
 def articles(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """The document store with the given columns, spread over the cluster."""
+    """The document store with the given columns, on all cores."""
     cols = list(columns) if columns else None
     if cols and "doc_id" not in cols:
         cols = ["doc_id", *cols]

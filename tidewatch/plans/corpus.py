@@ -215,10 +215,9 @@ def vocabulary_size_estimate(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_backfill(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Fill missing English tokens with the letters profile and publish the result as a new
-    version of the document table; returns the published (doc_id, cleaned_tokens)."""
+    version of the document table; returns the published (doc_id, cleaned_tokens). Always starts
+    from the stored articles, so a rerun takes in new ones and otherwise gives the same table."""
     target = target or job_folder(spark, "token_backfill", tables) + "/documents"
-    current = store.read_latest(spark, target)
-    docs = current if current is not None else table(spark, tables, "articles")
-    filled = pp.backfill_tokens(docs, stop(spark, tables, "letters"))
+    filled = pp.backfill_tokens(table(spark, tables, "articles"), stop(spark, tables, "letters"))
     _, path = store.write_version(filled, target)
     return spark.read.parquet(path).select("doc_id", "cleaned_tokens")

@@ -44,7 +44,7 @@ def feed_ingest_batch(spark: SparkSession, tables: str, document_store: str | No
     """Ingest landed replies into the document store, partitioned by language and date.
 
     The outcome of every poll is written beside the store, so failed and malformed replies
-    are visible without stopping the job. Documents already in the store (same id) are not
+    are visible without stopping the job. Documents already in the store (same reply and position) are not
     appended again, so rerunning on the same input adds nothing.
     """
     folder = job_folder(spark, "feed_ingest_batch", tables)
@@ -52,5 +52,5 @@ def feed_ingest_batch(spark: SparkSession, tables: str, document_store: str | No
     responses = table(spark, tables, "feed_responses")
     store.write_version(feed.reply_outcomes(responses), folder + "/outcomes")
     docs = feed_documents(responses)
-    store.append_new_rows(feed.with_store_partition(docs), document_store, ["doc_id"], ["language", "date"])
+    store.append_new_rows(feed.with_store_partition(docs), document_store, ["response_id", "position"], ["language", "date"])
     return docs

@@ -1,55 +1,53 @@
 """Landed feed replies: parse, classify outcomes, and turn articles into documents.
 
 The polling client is replaced by whatever lands the raw replies (one row per poll with its
-JSON body). Parsing uses an explicit reply schema and never fails the job: a truncated body
-lands in a corrupt-record column and is reported, not raised.
+JSON body). Parsing reads the declared fields and never fails the job: a truncated body is
+reported as malformed, not raised.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewatch import schemas
 from tidewatch.functions.keys import article_doc_id
 from tidewatch.functions.text import is_blank
 from tidewatch.functions.time import date_of_instant
 
-# Top level of a reply; ``articles`` is kept as raw JSON text so a non-array value can be
-# told apart from a malformed body.
-_REPLY_ENVELOPE = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("articles", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-_ARTICLES = T.ArrayType(schemas.FEED_ARTICLE)
-
-
 def unique_replies(responses: DataFrame) -> DataFrame:
     """One row per landed poll: copies sharing a response_id are identical."""
     return responses.dropDuplicates(["response_id"])
 
 
+def complete_json(body: Column) -> Column:
+    """``body`` as a variant if it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value. Text after it can't pass unnoticed both in an array,
+    which would end early or hold more than one item, and in an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_replies(responses: DataFrame) -> DataFrame:
-    """Adds ``reply`` (status, raw articles, corrupt text), ``complete`` (the whole body is one
-    JSON object) and ``articles`` (the parsed array, NULL unless the body is complete and
-    ``articles`` is a JSON array)."""
-    envelope = F.from_json("body", _REPLY_ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    # The JSON reader stops after the first complete value, so text after the closing brace
-    # would go unnoticed; such a body is not complete JSON and counts as malformed.
-    complete = F.col("reply._corrupt").isNull() & F.coalesce(F.col("body").rlike(r"\}\s*$"), F.lit(False))
-    parsed = responses.withColumn("reply", envelope).withColumn("complete", complete)
-    raw = F.col("reply.articles")
-    is_array = F.coalesce(F.ltrim(raw).startswith("["), F.lit(False)) & F.col("complete")
-    return parsed.withColumn("articles", F.when(is_array, F.from_json(raw, _ARTICLES)))
+    """Adds ``complete`` (the whole body is one JSON value), ``status`` and ``articles``, an array
+    with the title and description of every element; NULL unless ``articles`` is an array."""
+    parsed = responses.withColumn("reply", complete_json(F.col("body")))
+    elements = F.try_variant_get("reply", "$.articles", "array<variant>")
+    fields = [f.name for f in schemas.FEED_ARTICLE]
+    articles = F.transform(elements, lambda e: F.struct(*(F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in fields)))
+    return parsed.select(*responses.columns, F.col("reply").isNotNull().alias("complete"),
+                         F.try_variant_get("reply", "$.status", "string").alias("status"), articles.alias("articles"))
 
 
 def reply_outcomes(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Outcome of each poll: malformed, error, empty or ok, with its article count."""
     parsed = parse_replies(unique_replies(responses) if dedupe else responses)
-    outcome = (F.when(F.col("reply").isNull() | ~F.col("complete"), "malformed")
-               .when(F.coalesce(F.col("reply.status") != "ok", F.lit(True)), "error")
+    outcome = (F.when(~F.col("complete"), "malformed")
+               .when(F.coalesce(F.col("status") != "ok", F.lit(True)), "error")
                .when(F.coalesce(F.size("articles"), F.lit(0)) <= 0, "empty")
                .otherwise("ok"))
     return parsed.select("response_id", "landed_at", "source", outcome.alias("outcome"),

@@ -95,7 +95,7 @@ def append_new_rows(rows: DataFrame, target: str, keys: list[str], partition_by:
     partition_by = partition_by or []
     fresh = rows
     if path_exists(spark, target):
-        existing = spark.read.parquet(target).select(*partition_by, *keys)
+        existing = spark.read.schema(rows.schema).parquet(target).select(*partition_by, *keys)
         touched = rows.select(*partition_by).distinct().collect() if partition_by else []
         for i, column in enumerate(partition_by):
             values = {r[i] for r in touched}
