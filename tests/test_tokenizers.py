@@ -102,3 +102,10 @@ def test_backfill_is_idempotent(spark):
     first = tokens_of(once, "cleaned_tokens")
     assert first == {1: ["stocks", "rally"], 2: [], 3: None, 4: [], 5: None}
     assert tokens_of(twice, "cleaned_tokens") == first
+
+
+def test_a_lexicon_of_600_000_entries_works(spark):
+    lexicon = [f"noun{i}" for i in range(600_000)]
+    docs = spark.createDataFrame([(1, "nouns", "en")], "doc_id long, text string, language string").withColumn("text", F.lit("nouncats cats men"))
+    found = pp.lemmatize_corpus(docs, ["the"], [*lexicon, "cat", "man"], {"mice": ["mouse"]}).first()
+    assert found.tokens == ["nouncats", "cat", "man"]

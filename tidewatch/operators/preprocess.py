@@ -1,8 +1,8 @@
 """Corpus preprocessing: the letters, lemma and spaces profiles as DataFrame steps.
 
-Word lists (stop words, lemma lexicon, irregular forms) are small lookup tables. They are
-read once, checked against a size limit and inlined as hash-set lookups, so tokenizing stays
-a narrow, shuffle-free projection however large the corpus is.
+Word lists (stop words, lemma lexicon, irregular forms) are dictionaries of a language: their size
+doesn't depend on the corpus. They are read once and become hash-set lookups inside the plan, so
+tokenizing stays a narrow, shuffle-free projection however large the corpus is.
 """
 
 from __future__ import annotations
@@ -14,38 +14,17 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import text as tx
 
-# Largest word list inlined into a plan. Beyond this a word list is no longer a
-# small fixed table and must be joined instead.
-MAX_INLINE_WORDS = 500_000
-
-
-class WordListTooLarge(ValueError):
-    pass
-
-
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_INLINE_WORDS + 1).collect()
-    if len(rows) > MAX_INLINE_WORDS:
-        raise WordListTooLarge(f"{what} has more than {MAX_INLINE_WORDS} entries")
-    return rows
-
-
 def stop_list(stop_words: DataFrame, language: str = "en", list_name: str = "letters") -> list[str]:
     """Distinct words of one stop list."""
-    rows = _collect_bounded(
-        stop_words.where((F.col("language") == language) & (F.col("list_name") == list_name))
-        .select("word").where(F.col("word").isNotNull()).distinct(),
-        f"stop list {language}/{list_name}")
+    rows = (stop_words.where((F.col("language") == language) & (F.col("list_name") == list_name))
+            .select("word").where(F.col("word").isNotNull()).distinct().collect())
     return sorted(r.word for r in rows)
 
 
 def lemma_tables(lexicon: DataFrame, exceptions: DataFrame) -> tuple[list[str], dict[str, list[str]]]:
     """The lemma lexicon and the irregular-form table (a form may have several lemmas)."""
-    lemmas = _collect_bounded(lexicon.select("lemma").where(F.col("lemma").isNotNull()).distinct(),
-                              "lemma lexicon")
-    pairs = _collect_bounded(exceptions.select("form", "lemma")
-                             .where(F.col("form").isNotNull() & F.col("lemma").isNotNull()).distinct(),
-                             "lemma exceptions")
+    lemmas = lexicon.select("lemma").where(F.col("lemma").isNotNull()).distinct().collect()
+    pairs = exceptions.select("form", "lemma").where(F.col("form").isNotNull() & F.col("lemma").isNotNull()).distinct().collect()
     table: dict[str, list[str]] = {}
     for r in pairs:
         table.setdefault(r.form, []).append(r.lemma)
