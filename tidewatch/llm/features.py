@@ -43,8 +43,8 @@ def word_shapes(words: Words) -> np.ndarray:
         shapes = pc.replace_substring_regex(shapes, letters, shape)
     shapes = shapes.dictionary_encode()
     hashes = hash_words(shapes.dictionary)[shapes.indices.to_numpy()][words.codes]
-    repeats = np.zeros(len(hashes), bool)
-    repeats[1:] = words.codes[1:] == words.codes[:-1]
+    repeats, owners = np.zeros(len(hashes), bool), words.owners()
+    repeats[1:] = (words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])
     hashes[repeats] = np.uint64(1)
     return hashes
 
@@ -106,7 +106,7 @@ def linear_score(text: Column, weights: np.ndarray, bias: float, extract: Extrac
                 keys = keys[weights[keys & (DIMENSIONS - 1)] != 0]
             keys = np.unique(keys)
             owner, found = keys >> BITS, keys & (DIMENSIONS - 1)
-            margins.append(np.bincount(owner, weights[found], part.num_rows))
+            margins.append(np.bincount(owner, weights[found], part.num_rows).astype(np.float64))
             if sizes is not None:
                 margins[-1] /= np.maximum(np.sqrt(np.bincount(owner, np.square(sizes[found]), part.num_rows)), 1e-9)
         return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *margins]) + bias, -500, 500))))

@@ -152,13 +152,14 @@ def listed(spans: Column) -> Column:
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text_col`` by ``mask``; other columns and texts stay as they are."""
-    text = F.col(f"`{text_col}`")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    found = find_secrets(docs.select(F.struct(*columns).alias("row"), F.col(f"`{text_col}`").alias("text")))
     parts = F.aggregate(
         "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
         lambda done, span: F.when(span["end"] <= done["at"], done).otherwise(F.struct(
             span["end"].alias("at"),
             F.when(span["start"] < done["at"], done["text"])
-            .otherwise(F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mask))).alias("text"))),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    found = find_secrets(docs, text_col=text_col)
-    return found.select(*(F.when(F.size("secrets") > 0, parts).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+            .otherwise(F.concat(done["text"], F.substring("text", done["at"] + 1, span["start"] - done["at"]), F.lit(mask))).alias("text"))),
+        lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
+    masked = F.when(F.size("secrets") > 0, parts).otherwise(F.col("text"))
+    return found.select(*(masked.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -76,8 +76,8 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, token_bytes: int
     stitched = found.select(
         "path", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
         F.coalesce(F.last(F.try_element_at("ends", F.lit(-1)), ignorenulls=True).over(before), F.lit(0)).alias("carried"))
-    starts = F.concat(F.array("carried"), "ends")
-    return (stitched.select("path", "documents", starts.alias("starts"), F.posexplode("ends").alias("number", "end"))
+    # Ends are paired with starts before they become rows, which then hold two numbers each.
+    starts = F.slice(F.concat(F.array("carried"), "ends"), 1, F.size("ends"))
+    return (stitched.select("path", "documents", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("number", "found"))
             .select(F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("documents") + F.col("number")).alias("document"),
-                    F.element_at("starts", F.col("number") + 1).alias("start"), "end")
-            .select("file", "document", "start", (F.col("end") - F.col("start") - 1).alias("n_tokens")))
+                    "found.start", (F.col("found.end") - F.col("found.start") - 1).alias("n_tokens")))
