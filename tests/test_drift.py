@@ -1,7 +1,9 @@
 """Topic similarity worked case and properties of pairs and scores."""
 
+import datetime as dt
 import itertools
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -67,3 +69,17 @@ def test_pair_properties(spark, topics):
         assert -1e-12 <= r.similarity <= 1 + 1e-12
         if topics[r.topic_id_1] and topics[r.topic_id_1] == topics[r.topic_id_2]:
             assert abs(r.similarity - 1) < 1e-9
+
+
+def test_a_keyword_in_every_topic_gives_the_right_overlaps(spark):
+    start, rows = dt.datetime(2024, 3, 1), []
+    for i in range(60):
+        words = ["Everywhere", f"w{i % 7}", f"v{i % 5}", f"u{i % 3}"]
+        rows.append((i, i % 2, ["en", "hi", "ta", None][i % 4], start + dt.timedelta(hours=11 * i), words, "language"))
+    topics = spark.createDataFrame(rows, "run_id long, topic_id int, language string, fitted_at timestamp, keywords array<string>, scope string")
+
+    def best(a):
+        return max((len(set(a[4]) & set(b[4])) / len(set(a[4]) | set(b[4])) for b in rows
+                    if a[2] and b[2] and a[2] != b[2] and abs(a[3] - b[3]) <= dt.timedelta(days=7)), default=0)
+    found = {r.run_id: r.best_overlap for r in drift.cross_language_overlap(topics).collect()}
+    assert found == pytest.approx({r[0]: best(r) for r in rows})

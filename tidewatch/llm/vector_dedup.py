@@ -2,10 +2,11 @@
 
 Vectors are cut into halves, and each half has a codebook of its own; the product of the two forms
 a grid of cells that is far finer than either codebook. A vector is stored in one cell and looks
-for neighbours in the nearest others: cells are visited in order of a lower bound of the distance
-to anything in them, up to the distance that the similarity allows, so that every true neighbour
-is reached. Pairs met in a cell are checked exactly, and none are written: a cell returns each
-vector's number of links and one link into its part of the component.
+for neighbours in the nearest ones: cells are visited in order of a lower bound of the distance to
+anything in them, up to the bound that finds the wanted share of neighbours. That bound is measured
+on vectors moved as far as the similarity allows. Pairs met in a cell are checked exactly, and none
+are written: a cell returns each vector's number of links and one link into its part of the
+component.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from tidewatch.llm.graph import connected_components
 from tidewatch.llm.storage import stage, with_workers
 
 SIMILARITY = 0.98
+# The share of neighbours just similar enough that a search reaches; nearer ones are missed less.
+RECALL = 0.999
 # Vectors that the codebooks are fitted on, at most; all vectors are indexed.
 SAMPLE = 20_000
 # Vectors per cell to aim for, and the most entries of one half's codebook.
-CELL_VECTORS, MOST_CODES = 50, 256
+CELL_VECTORS, MOST_CODES = 200, 256
 # Stored vectors of a cell that one task compares at a time.
 PART_VECTORS = 2_000
 # Distance allowed for rounding when cells are ruled out.
@@ -33,7 +36,7 @@ SLACK = 1e-6
 
 def unit(vectors: pa.Array) -> np.ndarray:
     """Vectors as rows of length one."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     values = values / np.abs(values).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
@@ -86,6 +89,20 @@ def visited_cells(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, re
     return own_a * len(second) + own_b, row_a[a][order], (code_a[a] * len(second) + code_b[b])[order]
 
 
+def search_reach(sample: np.ndarray, first: np.ndarray, second: np.ndarray, least: float, recall: float) -> float:
+    """The bound within which a share ``recall`` of neighbours of cosine ``least`` lie; for 1, all."""
+    if recall >= 1:
+        return 2 - 2 * least + SLACK
+    aside = np.random.default_rng(9).normal(size=sample.shape)
+    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+    moved = least * sample + np.sqrt(1 - least ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    half, everyone, needed = sample.shape[1] // 2, np.arange(len(sample)), 0
+    for codes, part in ((first, slice(0, half)), (second, slice(half, None))):
+        own, _ = _nearest_and_bounds(moved[:, part], codes)
+        needed = needed + _nearest_and_bounds(sample[:, part], codes)[1][everyone, own]
+    return float(np.quantile(needed, recall)) + SLACK
+
+
 def cell_links(seekers: np.ndarray, stored: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links between two sets of unit vectors: the matrix, and for each vector the root of its part."""
     linked = seekers @ stored.T >= least
@@ -99,7 +116,7 @@ def cell_links(seekers: np.ndarray, stored: np.ndarray, least: float) -> tuple[n
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 least: float = SIMILARITY) -> DataFrame:
+                 least: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other vectors linked directly),
@@ -107,8 +124,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     without label or id, and those that are null, empty, zero or not finite, link with nothing.
     All usable vectors must have the same length. Other columns are not read.
     """
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
     rows = with_workers(vectors).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{label_col}`").alias("label"),
-                                        F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
+                                        F.col(f"`{vector_col}`").cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     usable = F.coalesce(usable, F.lit(False))
@@ -122,7 +140,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     sample = unit(chosen["vector"].combine_chunks())
     half, codes = sample.shape[1] // 2, int(np.clip(np.sqrt(count / CELL_VECTORS), 2, MOST_CODES))
     first, second = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
-    reach = 2 - 2 * least + SLACK
+    reach = search_reach(sample, first, second, least, recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -187,27 +187,28 @@ def cross_language_overlap(topics: DataFrame, min_overlap: float = 0.2, window_d
     models fitted within ``window_days``; ``global`` when it reaches ``min_overlap``.
 
     Only topics sharing a word can have a non-zero Jaccard, so candidates come from an
-    equi-join on (word, week bucket) -- a band join -- rather than from all topic pairs.
+    equi-join on (word, week bucket) -- a band join -- rather than from all topic pairs. A keyword
+    that every model has meets each distinct keyword set of the other languages once a week,
+    however many topics bear that set; adaptive execution may split its rows.
     """
     lang = topics.where(F.col("scope") == "language")
     words = F.array_distinct(F.filter(F.transform("keywords", lambda k: F.lower(k)), lambda k: k.isNotNull()))
-    base = lang.select("run_id", "topic_id", "language", "fitted_at",
-                       F.coalesce(words, F.array()).alias("words"))
-    base = base.withColumn("n_words", F.size("words"))
     span = window_days * 86400
-    bucket = F.floor(F.unix_seconds("fitted_at") / span)
-    exploded = base.select("run_id", "topic_id", "language", "fitted_at", "n_words",
-                           F.explode("words").alias("word"), bucket.alias("bucket"))
-    a = exploded.select(*[F.col(c).alias(f"a_{c}") for c in exploded.columns])
-    b = (exploded.withColumn("bucket", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)))
-         .select(*[F.col(c).alias(f"b_{c}") for c in exploded.columns]))
-    cond = ((F.col("a_word") == F.col("b_word")) & (F.col("a_bucket") == F.col("b_bucket"))
-            & F.col("a_language").isNotNull() & F.col("b_language").isNotNull()
-            & (F.col("a_language") != F.col("b_language"))
-            & (F.abs(F.unix_micros("a_fitted_at") - F.unix_micros("b_fitted_at")) <= span * 1_000_000))
-    shared = (a.join(b, cond)
-              .groupBy("a_run_id", "a_topic_id", "b_run_id", "b_topic_id", "a_n_words", "b_n_words")
-              .agg(F.count(F.lit(1)).alias("inter")))
+    base = lang.select("run_id", "topic_id", "language", "fitted_at", F.sort_array(F.coalesce(words, F.array())).alias("words"),
+                       F.floor(F.unix_seconds("fitted_at") / span).alias("bucket"))
+    # Times within a bucket are always close enough; from the next or the last one, the nearest counts.
+    sets = (base.where(F.col("language").isNotNull()).groupBy("language", "words", "bucket")
+            .agg(F.min("fitted_at").alias("first_at"), F.max("fitted_at").alias("last_at")))
+    a = base.select(F.col("run_id").alias("a_run_id"), F.col("topic_id").alias("a_topic_id"), F.col("language").alias("a_language"),
+                    "fitted_at", F.size("words").alias("a_n_words"), F.explode("words").alias("word"), F.col("bucket").alias("near"))
+    b = (sets.select("language", "bucket", "first_at", "last_at", F.xxhash64("language", "words", "bucket").alias("b_set"),
+                     F.size("words").alias("b_n_words"), F.explode("words").alias("word"))
+         .withColumn("near", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1))))
+    limit = span * 1_000_000
+    close = (F.when(F.col("bucket") < F.col("near"), F.unix_micros("fitted_at") - F.unix_micros("last_at") <= limit)
+             .when(F.col("bucket") > F.col("near"), F.unix_micros("first_at") - F.unix_micros("fitted_at") <= limit).otherwise(True))
+    shared = (a.join(b, ["word", "near"]).where((F.col("a_language") != F.col("language")) & close)
+              .groupBy("a_run_id", "a_topic_id", "b_set", "a_n_words", "b_n_words").agg(F.count(F.lit(1)).alias("inter")))
     jaccard = F.col("inter") / (F.col("a_n_words") + F.col("b_n_words") - F.col("inter"))
     best = (shared.groupBy(F.col("a_run_id").alias("run_id"), F.col("a_topic_id").alias("topic_id"))
             .agg(F.max(jaccard).alias("best_overlap")))
