@@ -8,6 +8,7 @@ otherwise be as large as the corpus.
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ GOOD_QUALITY = 0.7
 TOXIC = 0.5
 
 
+def result_sql(name: str) -> str:
+    """The DuckDB statement of what a query returns, for those whose result SQL can state."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
