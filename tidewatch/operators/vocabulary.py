@@ -175,3 +175,26 @@ def distinct_term_estimate(tokens: DataFrame, by: Sequence[str], rsd: float = 0.
             .agg(F.sum(F.when(first_of_doc, 1).otherwise(0)).cast("bigint").alias("n_docs"),
                  F.approx_count_distinct("term", rsd).cast("bigint").alias("approx_terms"))
             .select(*by, "n_docs", "approx_terms"))
+
+
+def vocabulary_shift(tokens: DataFrame, most: int = 10) -> DataFrame:
+    """Jensen-Shannon divergence of each (language, date)'s term shares from those of the date before
+    that has tokens, and the ``most`` rising terms that contribute most to it."""
+    counts = tokens.select("language", "date", F.explode("tokens").alias("term")).groupBy("language", "date", "term").agg(F.count("*").alias("n")).checkpoint()
+    in_order = Window.partitionBy("language").orderBy("date")
+    days = (counts.groupBy("language", "date").agg(F.sum("n").alias("total"))
+            .withColumns({"prev_date": F.lag("date").over(in_order), "next_date": F.lead("date").over(in_order)}))
+    shares = counts.join(days, ["language", "date"]).withColumn("share", F.col("n") / F.col("total"))
+    none = F.lit(0.0)
+    both = (shares.where("prev_date IS NOT NULL").select("language", "date", "term", F.col("share").alias("a"), none.alias("b"))
+            .union(shares.where("next_date IS NOT NULL").select("language", "next_date", "term", none, "share"))
+            .groupBy("language", "date", "term").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+    middle = (F.col("a") + F.col("b")) / 2
+    part = sum((F.when(F.col(side) > 0, F.col(side) * F.log2(F.col(side) / middle)).otherwise(0.0) for side in "ab"), F.lit(0.0)) / 2
+    parts = both.select("language", "date", "term", part.alias("part"), (F.col("a") > F.col("b")).alias("rises"))
+    place = F.row_number().over(Window.partitionBy("language", "date").orderBy(F.desc("part"), "term"))
+    rising = (parts.where("rises").withColumn("place", place).where(F.col("place") <= most)
+              .groupBy("language", "date").agg(F.array_sort(F.collect_list(F.struct("place", "term"))).alias("rising")))
+    moved = parts.groupBy("language", "date").agg(F.sum("part").alias("divergence"))
+    return (moved.join(rising, ["language", "date"], "left").join(days.select("language", "date", "prev_date"), ["language", "date"])
+            .select("language", "date", "prev_date", "divergence", F.coalesce(F.transform("rising", lambda r: r["term"]), F.array().cast("array<string>")).alias("rising_terms")))

@@ -13,7 +13,7 @@ from tidewatch.operators import preprocess as pp
 from tidewatch.operators import reports
 from tidewatch.operators import vocabulary as vocab
 from tidewatch.plans.common import articles, lemma, stop, table
-from tidewatch.session import job_folder
+from tidewatch.session import checkpoint_root, job_folder
 from tidewatch.sources import store
 from tidewatch.sources.tables import scan_documents as typed_documents
 
@@ -221,3 +221,14 @@ def token_backfill(spark: SparkSession, tables: str, target: str | None = None)
     filled = pp.backfill_tokens(table(spark, tables, "articles"), stop(spark, tables, "letters"))
     _, path = store.write_version(filled, target)
     return spark.read.parquet(path).select("doc_id", "cleaned_tokens")
+
+
+def daily_vocabulary_shift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each language's news vocabulary moved since the day before, and which words drove it,
+    independent of any topic model."""
+    checkpoint_root(spark)
+    lexicon, exceptions = lemma(spark, tables)
+    docs = articles(spark, tables, "text", "language", "ts").where(F.col("language").isin(*LEMMA_LANGUAGES))
+    tokens = pp.with_lemma_tokens(docs.withColumn("date", utc_date(F.col("ts"))).where(F.col("date").isNotNull()),
+                                  stop(spark, tables, "letters"), lexicon, exceptions)
+    return vocab.vocabulary_shift(tokens.select("language", "date", "tokens"))

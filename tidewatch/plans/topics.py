@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.time import date_of_instant, parse_utc_timestamp, start_of_date, utc_date
 from tidewatch.operators import drift as drift_ops
-from tidewatch.operators import lda
+from tidewatch.operators import evidence, lda
 from tidewatch.operators import preprocess as pp
 from tidewatch.operators import reports
 from tidewatch.operators import topics as topic_ops
 from tidewatch.operators import vocabulary as vocab
 from tidewatch.plans.common import articles, lemma, stop, table
-from tidewatch.session import job_folder
+from tidewatch.session import checkpoint_root, job_folder
 from tidewatch.sources import store
 
 UTC = dt.timezone.utc
@@ -130,6 +130,20 @@ def cross_language_overlap(spark: SparkSession, tables: str, min_overlap: float
     return drift_ops.cross_language_overlap(scoped_topics(spark, tables, "language"), min_overlap)
 
 
+def topic_coherence(spark: SparkSession, tables: str) -> DataFrame:
+    """Each published topic rated by how often its words occur in the same articles, to tell
+    meaningful topics from noise."""
+    checkpoint_root(spark)
+    return evidence.topic_coherence(table(spark, tables, "topic_sets"), articles(spark, tables, "text"))
+
+
+def day_topic_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The three articles that best match each daily topic, to trace a drifting topic to its news."""
+    days = table(spark, tables, "topic_sets").where((F.col("scope") == "day") & F.col("period_date").isNotNull())
+    docs = articles(spark, tables, "text", "language", "ts").withColumn("date", utc_date(F.col("ts")))
+    return evidence.topic_articles(days, docs)
+
+
 # ---- topic-model fits ------------------------------------------------------------------
 
 def bags_of(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
