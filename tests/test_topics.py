@@ -45,7 +45,7 @@ def test_fit_agrees_with_a_dense_version_whatever_the_partitioning(spark):
         expected = np.zeros_like(weights)
         for row in counts:
             gamma = np.ones(2)
-            for _ in range(100):
+            for _ in range(lda.MOST_STEPS):
                 theta = np.exp(lda.digamma(gamma) - lda.digamma(gamma.sum(keepdims=True)))
                 new = 0.5 + theta * (share * (row / (share @ theta))[:, None]).sum(0)
                 settled, gamma = np.abs(new - gamma).mean() <= 1e-3, new

@@ -26,7 +26,7 @@ from tidewatch.session import checkpoint_root, ship_package
 # (document, term) counts in a block.
 BLOCK_ENTRIES = 200_000
 # A document's mixture is settled when its counts per topic move by less than this on average.
-SETTLED, MOST_STEPS = 1e-3, 100
+SETTLED, MOST_STEPS = 1e-3, 50
 
 
 @dataclass
@@ -93,7 +93,11 @@ def _entries(bags: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumn("block", F.pmod("doc", F.lit(blocks))).repartition(blocks, "block").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _with_weights(model: TopicModel, entries: DataFrame) -> DataFrame:
+def _terms_of_blocks(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("block").alias("block"), F.col("key").alias("key")).distinct()
+
+
+def _with_weights(model: TopicModel, needed: DataFrame) -> DataFrame:
     """The weights of every block's terms, with the totals of their group's topics."""
     topics = model.topic_columns()
     totals = model.weights.groupBy(*model.by).agg(*(F.sum(t).alias(f"all_{t}") for t in topics))
@@ -101,7 +105,6 @@ def _with_weights(model: TopicModel, entries: DataFrame) -> DataFrame:
         weights = model.weights.join(totals, list(model.by))
     else:
         weights = model.weights.withColumns({name: F.lit(total) for name, total in totals.first().asDict().items()})
-    needed = entries.select(F.col("block").alias("block"), F.col("key").alias("key")).distinct()
     return needed.join(weights.select("key", *topics, *(f"all_{t}" for t in topics)), "key")
 
 
@@ -129,6 +132,7 @@ def fit_topics(bags: DataFrame, k: int, by: Sequence[str] = (), passes: int = 10
     groups = (*by, "seed")
     bags = bags.select(*by, "doc_id", "term", "weight", F.explode(F.array(*(F.lit(seed + i) for i in range(restarts)))).alias("seed")).checkpoint()
     entries = _entries(bags, groups)
+    needed = _terms_of_blocks(entries).persist(StorageLevel.MEMORY_AND_DISK)
     prior, topics = 1.0 / k, [f"w{i}" for i in range(k)]
 
     def expected_counts(held: pa.Table, weights: pa.Table) -> pa.Table:
@@ -153,12 +157,13 @@ def fit_topics(bags: DataFrame, k: int, by: Sequence[str] = (), passes: int = 10
     try:
         for number in range(1, passes + 1):
             step = number ** -0.5
-            counted = (entries.groupBy("block").cogroup(_with_weights(model, entries).groupBy("block")).applyInArrow(expected_counts, schema)
+            counted = (entries.groupBy("block").cogroup(_with_weights(model, needed).groupBy("block")).applyInArrow(expected_counts, schema)
                        .groupBy("key").agg(F.sum("likely").alias("likely"), *(F.sum(t).alias(f"new_{t}") for t in topics)))
             updated = {t: (1 - step) * F.col(t) + step * (prior + F.coalesce(f"new_{t}", F.lit(0.0))) for t in topics}
             weights = model.weights.drop("likely").join(counted, "key", "left").select(*groups, "term", "key", "likely", *(c.alias(t) for t, c in updated.items()))
             model = TopicModel(weights.checkpoint(), groups, k)
     finally:
+        needed.unpersist()
         entries.unpersist()
     weights = model.weights
     if restarts > 1:
@@ -195,5 +200,5 @@ def topic_mixtures(model: TopicModel, bags: DataFrame) -> DataFrame:
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "topic_distribution": pa.array(list(found), pa.list_(pa.float64()))})
 
     entries = _entries(bags.checkpoint(), model.by)
-    return (entries.groupBy("block").cogroup(_with_weights(model, entries).groupBy("block"))
+    return (entries.groupBy("block").cogroup(_with_weights(model, _terms_of_blocks(entries)).groupBy("block"))
             .applyInArrow(mixtures, "doc_id long, topic_distribution array<double>"))
