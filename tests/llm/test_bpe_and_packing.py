@@ -32,6 +32,11 @@ def test_words_shared_by_many_blocks_are_encoded_alike(spark, tokenizer_path, mo
     assert len(ids) == 40 and all(ids[i] == ids[i % 7] for i in ids)
 
 
+def test_words_without_ids(spark, tokenizer_path):
+    docs = spark.createDataFrame([(1, "\u3000"), (2, "\u2003 \u3000")], "doc_id long, text string")
+    assert {r.doc_id: r.ids for r in bpe.encode(docs, tokenizer_path).collect()} == {1: b"", 2: b""}
+
+
 def test_nothing_to_encode(no_documents, tokenizer_path):
     assert bpe.decode(bpe.encode(no_documents, tokenizer_path), tokenizer_path).count() == 0
     assert packing.pack(packing.cut_documents(bpe.encode(no_documents, tokenizer_path), 1)).count() == 0

@@ -32,13 +32,16 @@ from tidewatch.llm.words import Words, ragged_take, split_words, text_slices
 # small enough that a task holds several times as much.
 BLOCK_BYTES = 32 << 20
 # Ids written out or decoded at a time.
-SLICE_IDS = 1 << 18
+SLICE_IDS = 1 << 17
 
 # The codes of a text's words, most frequent word first, have their lowest bytes in one column and
 # the rest in another: each compresses to about its entropy. A block's first row lists its words.
 _BLOCKS = "block long, id long, low binary, high binary, words array<string>"
-# Codes of a block with the number of ids of each and the ids, all as flat 32-bit integers.
-_VOCABULARY = "block long, codes binary, lengths binary, ids binary"
+# Codes of a block in ascending order, as steps from one to the next, with the number of ids of each
+# and the ids: flat integers, as narrow as their values allow.
+_VOCABULARY = "block long, words long, steps binary, lengths binary, ids binary"
+# A word's place is its block and, in the lower 32 bits, its code.
+CODES = 1 << 32
 
 
 @functools.lru_cache(maxsize=4)
@@ -82,6 +85,15 @@ def flat_values(rows: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(pc.fill_null(rows, b"").to_pylist()), kind)
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def widened(row: pa.Scalar, count: int) -> np.ndarray:
+    """The ``count`` integers that ``narrow`` made as many bytes of."""
+    return np.frombuffer(row.as_buffer(), f"u{row.as_buffer().size // count}").astype(np.int64) if count else np.zeros(0, np.int64)
+
+
 def _coded(block: int, ids: list[pa.Array], parts: list[Words]) -> Iterator[pa.RecordBatch]:
     """A block's rows, a slice at a time; ``parts`` is used up."""
     words = pa.chunked_array([pa.DictionaryArray.from_arrays(p.codes, p.distinct) for p in parts]).unify_dictionaries()
@@ -107,7 +119,7 @@ def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into codes of their block's distinct words."""
     from pyspark import TaskContext
 
-    block, held, ids, parts = TaskContext.get().partitionId() << 24, 0, [], []
+    block, held, ids, parts = TaskContext.get().partitionId() << 10, 0, [], []
     for batch in batches:
         for part in text_slices(batch, "text"):
             ids.append(part.column("id"))
@@ -125,8 +137,9 @@ def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text: one row (``id_col``, ``ids`` binary) per input row.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, as flat token files do. Null and empty texts get no ids. Repeated rows and rows with a null id are encoded like any
-    other. Other columns of ``docs``, whatever their names, are neither read nor returned.
+    ``ids`` holds little-endian unsigned 32-bit integers, as flat token files do. Null and empty
+    texts get none. Repeated rows and rows with a null id are encoded like any other. Other columns
+    of ``docs``, whatever their names, are neither read nor returned.
     """
     definition = read_definition(tokenizer_path)
 
@@ -137,20 +150,26 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
             ids = [word.ids for word in encoded]
             word_starts = np.cumsum([0, *map(len, ids)])
             word_ids = np.fromiter(itertools.chain.from_iterable(ids), "<u4", count=int(word_starts[-1]))
-            blocks = batch.column("block").to_numpy()
-            order = np.argsort(blocks, kind="stable")
-            blocks, codes = blocks[order], batch.column("code").to_numpy()[order].astype("<i4")
+            order = np.argsort(batch.column("place").to_numpy())
+            blocks, codes = np.divmod(batch.column("place").to_numpy()[order], CODES)
             flat, places = ragged_take(word_ids, word_starts, words.indices.to_numpy()[order])
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
+            steps = np.diff(codes, prepend=0)
+            steps[cuts[:-1]] = codes[cuts[:-1]]
             yield pa.RecordBatch.from_arrays([
-                pa.array(blocks[cuts[:-1]]), binary_rows(codes, cuts), binary_rows(np.diff(places).astype("<i4"), cuts),
-                binary_rows(flat, places[cuts])], names=["block", "codes", "lengths", "ids"])
+                pa.array(blocks[cuts[:-1]]), pa.array(np.diff(cuts)), binary_rows(narrow(steps), cuts), binary_rows(narrow(np.diff(places)), cuts),
+                binary_rows(narrow(flat), places[cuts])], names=["block", "words", "steps", "lengths", "ids"])
 
     def by_position(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
-        order = np.argsort(flat_values(vocabulary["codes"], "<i4"))
-        listed = np.concatenate([[0], np.cumsum(flat_values(vocabulary["lengths"], "<i4"), dtype=np.int64)])
-        word_ids, word_starts = ragged_take(flat_values(vocabulary["ids"], "<u4"), listed, order)
+        codes, lengths, ids = [], [], []
+        for count, *row in zip(vocabulary["words"].to_pylist(), vocabulary["steps"], vocabulary["lengths"], vocabulary["ids"], strict=True):
+            codes.append(np.cumsum(widened(row[0], count)))
+            lengths.append(widened(row[1], count))
+            ids.append(widened(row[2], int(lengths[-1].sum())).astype("<u4"))
+        order = np.argsort(np.concatenate([np.zeros(0, np.int64), *codes]))
+        listed = np.concatenate([[0], *lengths]).cumsum()
+        word_ids, word_starts = ragged_take(np.concatenate([np.zeros(0, "<u4"), *ids]), listed, order)
         sizes = pc.binary_length(texts["low"]).to_numpy().astype(np.int64)
         starts = np.concatenate([[0], np.cumsum(sizes)])
         written = []
@@ -165,6 +184,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     texts = with_workers(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     blocks = stage_bucketed(texts.mapInArrow(code_blocks, _BLOCKS), "word_codes", "block")
     words = blocks.where(F.size("words") > 0).select("block", F.posexplode("words").alias("code", "word"))
+    words = words.select("word", (F.col("block") * CODES + F.col("code")).alias("place"))
     # Equal words lie side by side in one task, so that each is encoded once.
     vocabulary = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, _VOCABULARY)
     encoded = (blocks.select("block", "id", "low", "high").groupBy("block").cogroup(vocabulary.groupBy("block"))
