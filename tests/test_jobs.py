@@ -81,7 +81,7 @@ def test_document_mixtures_sum_to_one(spark, small_tables):
 
 def test_mixture_features_are_daily_means_and_changes(spark, small_tables):
     features = topics.drift_features_from_mixtures(spark, small_tables).toPandas().sort_values("period_start")
-    mixtures = topics._english_mixtures(spark, small_tables).where(F.col("ts").isNotNull()).toPandas()
+    mixtures = topics.document_topic_mixtures(spark, small_tables).where(F.col("ts").isNotNull()).toPandas()
     mixtures["day"] = pd.to_datetime(mixtures["ts"]).dt.date
     means = mixtures.groupby("day")["topic_distribution"].apply(lambda s: [sum(x) / len(s) for x in zip(*s)])
     assert len(features) == len(means)
@@ -96,8 +96,14 @@ def test_mixture_features_are_daily_means_and_changes(spark, small_tables):
         previous = mean
 
 
+def fitted_classifier(spark, tables):
+    """The classifier and the rows of both splits."""
+    rows = classifier.model_rows(table(spark, tables, "drift_features"), classifier.quarantine_root(spark, tables)).persist()
+    return classify.fit_drift_classifier(rows.where(F.col("split") == "train")), rows
+
+
 def test_auc_equals_brute_force_pair_count(spark, small_tables):
-    model, rows = classifier._fit(spark, small_tables)
+    model, rows = fitted_classifier(spark, small_tables)
     predictions = classify.predict_drift(model, rows.where(F.col("split") == "test"))
     scored = [(r.drift_label, r.margin) for r in predictions.collect()]
     pos = [m for label, m in scored if label == 1]
@@ -108,7 +114,7 @@ def test_auc_equals_brute_force_pair_count(spark, small_tables):
 
 
 def test_training_accuracy_beats_majority_share(spark, small_tables):
-    model, rows = classifier._fit(spark, small_tables)
+    model, rows = fitted_classifier(spark, small_tables)
     train = model.transform(rows.where(F.col("split") == "train")).select("drift_label", "prediction").collect()
     accuracy = sum(r.drift_label == r.prediction for r in train) / len(train)
     majority = max(sum(r.drift_label for r in train), sum(1 - r.drift_label for r in train)) / len(train)
@@ -121,7 +127,7 @@ def test_training_accuracy_beats_majority_share(spark, small_tables):
 def test_confusion_matrix_laws(spark, small_tables):
     cells = classifier.confusion_matrix(spark, small_tables).collect()
     assert len(cells) == 4
-    test_rows = classifier._fit(spark, small_tables)[1].where(F.col("split") == "test")
+    test_rows = fitted_classifier(spark, small_tables)[1].where(F.col("split") == "test")
     by_label = {r.drift_label: r["count"] for r in test_rows.groupBy("drift_label").count().collect()}
     for label in (0, 1):
         assert sum(c.n for c in cells if c.label == label) == by_label.get(label, 0)
