@@ -1,6 +1,10 @@
 """The whole corpus pipeline on a small table set."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from tidewatch.llm import packing
 
 
 def test_stages_keep_columns_and_clean_documents(spark, small_tables):
@@ -17,3 +21,17 @@ def test_stages_keep_columns_and_clean_documents(spark, small_tables):
     packed = corpus_pipeline.run(spark, small_tables)
     assert packed.select("doc_id").distinct().count() == counts[-1]
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).agg({"sum(length)": "max"}).first()[0] <= 4096
+
+
+def test_sequences_hold_the_ids_of_all_documents(spark, small_tables):
+    tokenizer = Tokenizer.from_file(corpus_pipeline.queries.tokenizer_file())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    docs = corpus_pipeline.queries.documents(spark, small_tables).limit(200).checkpoint()
+    packed = corpus_pipeline.pack_sequences(spark, docs, small_tables).checkpoint()
+    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.assemble(packed).collect()}
+    found = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        found.setdefault(r.doc_id, []).extend(sequences[r.sequence_id][r.offset:r.offset + r.length].tolist())
+    assert found == {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, corpus_pipeline.queries.END_OF_DOCUMENT]
+                     for r in docs.collect()}
