@@ -19,7 +19,8 @@ def odd_documents(spark):
     words = [f"word{i % 977}" for i in range(60_000)]
     rows = [(1, "The cat sat on the mat, don't you know?"), (2, "the CAT sat on the mat, don't you know?"), (2, "the CAT sat on the mat, don't you know?"),
             (3, None), (4, ""), (5, " \n\t "), (None, "no id at all but some words"), (None, None), (6, " ".join(words)),
-            (7, "one"), (8, "ONE"), (9, "École é é ΣΑΣ ½ 12.5 a b <|endoftext|> <|ENDOFTEXT|>"), (10, "x" * 5000)]
+            (7, "one"), (8, "ONE"), (9, "École é é ΣΑΣ ½ 12.5 a b <|endoftext|> <|ENDOFTEXT|>"), (10, "x" * 5000),
+            (11, "H\u0331 J\u030c T\u0308 W\u030a Y\u030a")]  # marks that compose only with the small letter
     docs = spark.createDataFrame(rows, DOCUMENT)
     return docs.selectExpr("*", *(f"CAST(NULL AS STRING) AS {name}" for name in ("id", "block", "kept", "keep_id", "secrets", "family", "shard", "ids", "score")))
 

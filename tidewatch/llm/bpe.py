@@ -68,11 +68,13 @@ def separable_words(texts: pa.Array) -> pa.Array:
     """Lower-case ASCII letters and part punctuation from the letters before it.
 
     Neither changes the ids, and both leave far fewer distinct words. Texts that may spell a
-    special token, which must stay in one piece and in its case, are left alone.
+    special token, which must stay in one piece and in its case, are left alone. So are texts with
+    a combining mark after a capital: some marks compose only with the small letter, and the
+    tokenizer composes before it lower-cases.
     """
     texts = pc.fill_null(texts, "")
     parted = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2")
-    return pc.if_else(pc.match_substring(texts, "<|"), texts, parted)
+    return pc.if_else(pc.match_substring_regex(texts, r"<\||[A-Z]\p{M}"), texts, parted)
 
 
 def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
