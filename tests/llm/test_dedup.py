@@ -78,11 +78,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, large):
     texts |= {1000: None, 1001: " ", 1002: "a b", 1003: "A  b", 1004: "a b c"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     sets, wanted = near_by_brute_force(texts, 5)
-    found = {r.doc_id: r for r in minhash_dedup.near_duplicates(docs, bands=10).collect()}
+    found = {r.doc_id: r for r in minhash_dedup.near_duplicates(docs).collect()}
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
     assert {i: r.component_id for i, r in found.items()} == wanted
 
 
+def test_lone_pairs_at_the_threshold_are_found(spark):
+    """Each pair shares 40 of its 50 shingles and has no other copy through which it could be linked."""
+    texts = [" ".join([*(f"w{pair}x{i}" for i in range(44)), *(f"{copy}{pair}x{i}" for i in range(5))]) for pair in range(2000) for copy in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(4000)}
+
+
 def test_odd_documents_are_grouped_or_left_alone(odd_documents, no_documents):
     found = minhash_dedup.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()

@@ -1,9 +1,9 @@
 """Near-duplicate documents by tensored MinHash banding, confirmed on whole shingle sets.
 
 Two small collections of bands are computed per document. Table keys combine each band of the
-first collection with each of the second, so 16 bands of two minimums (32 hashes) serve 64 tables
-of four, which would otherwise take 256. At a similarity of 0.8 a pair shares at least one table
-with probability 0.9994.
+first collection with each of the second, so 20 bands of two minimums (40 hashes) serve 100 tables
+of four, which would otherwise take 400. At a similarity of 0.8 a pair shares at least one table
+with probability 0.99993.
 
 Documents that share table keys, directly or through others, form a family; only members of
 families (a small part of a corpus) have their texts compared. Each family is compared exactly,
@@ -27,7 +27,7 @@ from tidewatch.llm.words import combine, mix, split_words, text_slices
 
 WORDS = 5
 PERCENT = 80
-BANDS = 8  # in each of the two collections
+BANDS = 10  # in each of the two collections
 ROWS = 2  # minimums in a band
 # What one task compares at a time. Larger families are split into blocks of half of it.
 GROUP_DOCUMENTS = 1_000
