@@ -2,7 +2,7 @@
 
 Three patterns find what looks like a credential by its form. The rest is found by testing long
 strings for randomness: from the characters of a string its encoding is inferred (hexadecimal,
-base 32 or base 64), and its symbols are tested for uniform use, for runs above and below the
+base 32, base 36 or base 64), and its symbols are tested for uniform use, for runs above and below the
 middle of the alphabet, and for serial correlation. Ordinary names and paths fail such tests and
 are dismissed. How extreme a result has to be for that follows from all strings of like length in
 the corpus, so that the expected share of true secrets among the dismissed stays below a bound.
@@ -29,6 +29,7 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 # Alphabets by encoding. A string belongs to the first that holds all its characters, given that
 # it mixes digits with letters (and cases, in base 64) as encoded bytes of this length do.
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 # Expected share of random strings among those dismissed as ordinary.
@@ -58,6 +59,7 @@ def _located(text: Column, pattern: str, found: Column, kind: str, order: int) -
 def _alphabet(string: Column) -> Column:
     return (F.when(string.rlike("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$") | string.rlike("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"), HEX)
             .when(string.rlike("^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$"), BASE32)
+            .when(string.rlike("^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$") | string.rlike("^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$"), BASE36)
             .when(string.rlike("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), BASE64))
 
 
@@ -73,7 +75,7 @@ def surprise(string: Column) -> Column:
     strings in no known encoding.
     """
     alphabet = _alphabet(string)
-    spelled = F.when(alphabet == HEX, F.lower(string)).otherwise(F.translate(string, "-_", "+/"))
+    spelled = F.when(alphabet.isin(HEX, BASE36), F.lower(string)).otherwise(F.translate(string, "-_", "+/"))
     symbols = F.transform(F.filter(F.split(spelled, ""), lambda c: c != ""), lambda c: F.position(c, alphabet) - F.lit(1.0))
     size, length = F.length(alphabet).cast("double"), F.length(string).cast("double")
 
