@@ -13,7 +13,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, exact_dedup, minhash_dedup, packing, quality, secrets, sharding, toxicity, vector_dedup
+from tidewatch.llm import bpe, exact_dedup, fill_in_middle, minhash_dedup, packing, quality, secrets, sharding, toxicity, vector_dedup
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -109,3 +109,10 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label that point almost the same way."""
     return vector_dedup.near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange all documents around a gap and back: where they were cut, and digests of both texts."""
+    made = fill_in_middle.restore(fill_in_middle.fill_in_middle(documents(spark, tables_dir)))
+    return made.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
