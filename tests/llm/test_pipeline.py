@@ -1,9 +1,11 @@
 """The whole corpus pipeline on a small table set."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests import support
 from tidewatch.llm import packing
 
 
@@ -23,6 +25,18 @@ def test_stages_keep_columns_and_clean_documents(spark, small_tables):
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).agg({"sum(length)": "max"}).first()[0] <= 4096
 
 
+@pytest.mark.parametrize("rows", ["odd", "none"])
+def test_stages_take_odd_and_empty_tables(spark, rows):
+    tables = support.tables_dir("odd")
+    docs = corpus_pipeline.queries.documents(spark, tables)
+    docs, columns = (docs if rows == "odd" else docs.limit(0)), docs.columns
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stage(step(spark, docs, tables), name)
+        assert docs.columns == columns and (docs.count() > 0) == (rows == "odd")
+    packed = corpus_pipeline.pack_sequences(spark, docs, tables)
+    assert packed.select("doc_id").distinct().count() == docs.count()
+
+
 def test_sequences_hold_the_ids_of_all_documents(spark, small_tables):
     tokenizer = Tokenizer.from_file(corpus_pipeline.queries.tokenizer_file())
     tokenizer.no_truncation()

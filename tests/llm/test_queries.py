@@ -39,6 +39,9 @@ def test_ids_and_pieces_equal_the_librarys(spark, tables):
         closed = np.append(v, np.uint32(queries.END_OF_DOCUMENT))
         pieces |= {(i, at // 4096): (at, len(closed[at:at + 4096]), zlib.crc32(closed[at:at + 4096])) for at in range(0, len(closed), 4096)}
     assert found == pieces
+    assert queries.END_IN_FILES not in tokenizer.get_vocab().values()
+    assert {r.doc_id: r.n_tokens for r in queries.export_token_files(spark, tables).collect()} == {i: len(v) for i, v in ids.items()}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("word_codes")]
 
 
 COLUMNS = {

@@ -44,8 +44,25 @@ def test_documents_across_blocks_are_stitched(spark, tmp_path, block_bytes):
 
 
 def test_written_files_are_found_again(spark, tmp_path):
-    ids = {i: np.array([5] * i + [1], "<u4") for i in range(30)}
-    rows = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in ids.items()], "doc_id long, ids binary").repartition(3)
-    places = token_files.write_token_files(rows, str(tmp_path / "files"))
-    found = places.join(token_files.count_tokens(spark, str(tmp_path / "files"), 1, 4), ["file", "document"])
-    assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: i for i in range(30)}
+    ids = {i: np.full(i, 5, "<u4") for i in range(30)}
+    rows = spark.createDataFrame([(i, bytearray(v.tobytes()) if i else None) for i, v in ids.items()], "doc_id long, ids binary").repartition(3)
+    for token_bytes in (2, 4):
+        folder = str(tmp_path / f"files{token_bytes}")
+        places = token_files.write_token_files(rows, folder, 60_000, token_bytes=token_bytes)
+        found = places.join(token_files.count_tokens(spark, folder, 60_000, token_bytes), ["file", "document"])
+        assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: i for i in range(30)}
+
+
+def test_ids_too_large_for_their_files_are_refused(spark, tmp_path):
+    rows = spark.createDataFrame([(1, bytearray(np.array([70_000], "<u4").tobytes()))], "doc_id long, ids binary")
+    with pytest.raises(Exception, match="more than 2 bytes"):
+        token_files.write_token_files(rows, str(tmp_path / "files"), 1)
+
+
+@pytest.mark.parametrize("block_bytes", [4, 1 << 20])
+def test_a_file_cut_off_within_a_token(spark, tmp_path, block_bytes):
+    (tmp_path / "cut.bin").write_bytes(np.array([7, 7, 1, 7], "<u2").tobytes() + b"\x01")
+    (tmp_path / "closed.bin").write_bytes(np.array([7, 1], "<u2").tobytes() + b"\x01")
+    (tmp_path / "short.bin").write_bytes(b"\x01")
+    found = {tuple(r) for r in token_files.count_tokens(spark, str(tmp_path), 1, 2, block_bytes).collect()}
+    assert found == {("cut.bin", 0, 0, 2), ("cut.bin", 1, 3, 1), ("closed.bin", 0, 0, 1)}

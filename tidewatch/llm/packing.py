@@ -13,13 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewatch.llm.storage import stage, with_workers
+from tidewatch.llm.storage import stage, stage_bucketed, with_workers
 
 CAPACITY = 4096
 # Pieces packed by one task at a time. Each group ends with at most one badly filled sequence for
 # thousands of full ones, so larger groups would gain almost nothing.
 GROUP_PIECES = 50_000
+# Pieces whose ids are stored and handled together, at most 32 MB of them. A power of two.
+CHUNK_PIECES = 2_048
 
 
 def cut_documents(encoded: DataFrame, end_id: int, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
@@ -117,6 +120,28 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     return dealt.groupBy("packing_group").applyInArrow(pack_group, schema)
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Like ``pack``, for pieces whose other columns, such as ``ids``, are large.
+
+    The pieces are written once, in chunks. Only their lengths are packed, and the places found for
+    them return to the chunks, so that ids are never shuffled. The names ``packing_key`` and
+    ``packing_chunk`` are taken; columns that bear them are left out.
+    """
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset", "packing_group", "packing_key", "packing_chunk")]
+    # Numbers of different tasks lie 2**33 apart, so a chunk holds pieces of one task.
+    keyed = with_workers(pieces).select(*kept, F.monotonically_increasing_id().alias("packing_key"))
+    chunk = F.floor(F.col("packing_key") / CHUNK_PIECES).alias("packing_chunk")
+    chunks = stage_bucketed(keyed.select("*", chunk), "piece_chunks", "packing_chunk")
+    places = pack(chunks.select("packing_key", "length"), capacity, group_pieces).select(chunk, "packing_key", "sequence_id", "offset")
+
+    def put(pieces: pa.Table, places: pa.Table) -> pa.Table:
+        pieces, places = pieces.sort_by("packing_key"), places.sort_by("packing_key")
+        return pieces.select(kept).append_column("sequence_id", places["sequence_id"]).append_column("offset", places["offset"])
+
+    schema = T.StructType([*pieces.select(*kept).schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return chunks.groupBy("packing_chunk").cogroup(places.groupBy("packing_chunk")).applyInArrow(put, schema)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """Put the packed pieces' ``ids`` together: one row (``sequence_id``, ``ids``) per sequence."""
     pieces = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))

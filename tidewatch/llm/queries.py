@@ -13,10 +13,13 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, exact_dedup, fill_in_middle, minhash_dedup, packing, quality, secrets, sharding, toxicity, vector_dedup
+from tidewatch.llm import bpe, exact_dedup, fill_in_middle, minhash_dedup, packing, quality, secrets, sharding, token_files, toxicity, vector_dedup
+from tidewatch.llm.storage import new_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# The word tokenizer's ids end at 49,407: they fit 16 bits, and the next number is free to close a document.
+END_IN_FILES = 49_408
 
 # Labelled documents that are never learnt from: those whose checksum leaves this remainder.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
@@ -116,3 +119,12 @@ def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = fill_in_middle.restore(fill_in_middle.fill_in_middle(documents(spark, tables_dir)))
     return made.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def export_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to flat token files; each document's tokens and place, as a scan of the files finds them."""
+    folder = new_path(spark, "token_files")
+    places = token_files.write_token_files(bpe.encode(documents(spark, tables_dir), tokenizer_file()), folder, END_IN_FILES)
+    # A few blocks become as many rows as there are documents, too many to broadcast.
+    counts = token_files.count_tokens(spark, folder, END_IN_FILES).hint("merge")
+    return places.join(counts, ["file", "document"]).select("doc_id", "n_tokens", "file", "document", "start")

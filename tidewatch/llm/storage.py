@@ -33,7 +33,10 @@ def stage_bucketed(df: DataFrame, name: str, column: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (df.write.option("compression", "zstd").option("path", path).format("parquet")
        .bucketBy(buckets, column).sortBy(column).saveAsTable(table))
-    return spark.table(table)
+    staged = spark.table(table)
+    # Only the catalog's entry goes: the files are those of an external table, and ``staged`` knows them.
+    spark.sql(f"DROP TABLE {table}")
+    return staged
 
 
 def with_workers(df: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from tidewatch.llm.storage import stage, with_workers
 BLOCK_BYTES = 16 << 20
 
 
-def write_token_files(encoded: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
-    """Write the ``ids`` (flat binary) of every row to files in ``folder``, one file per task.
+def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str = "doc_id", token_bytes: int = 2) -> DataFrame:
+    """Write the ``ids`` of every row to files in ``folder``, one file per task, each closed by ``end_id``.
 
-    Rows bring their end-of-document ids with them. A repeated task writes the same file again.
+    ``ids`` holds little-endian unsigned 32-bit integers (null: none); the files hold them in
+    ``token_bytes`` (2 or 4), which must suffice. A repeated task writes the same file again.
     Returns where each row went: ``id_col``, ``file`` and ``document``, its number there from 0.
     """
 
@@ -34,10 +35,16 @@ def write_token_files(encoded: DataFrame, folder: str, id_col: str = "doc_id") -
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         name, at = f"tokens-{TaskContext.get().partitionId():06d}.bin", 0
-        with system.open_output_stream(f"{root}/{name}") as out:
+        end = np.array([end_id], f"<u{token_bytes}").tobytes()
+        with system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
             for batch in batches:
                 for ids in batch.column("ids"):
-                    out.write(ids.as_buffer() if ids.is_valid else b"")
+                    if ids.is_valid:
+                        tokens = np.frombuffer(ids.as_buffer(), "<u4")
+                        if token_bytes < 4 and tokens.max(initial=0) >> (8 * token_bytes):
+                            raise ValueError(f"ids need more than {token_bytes} bytes")
+                        out.write(tokens.astype(f"<u{token_bytes}").tobytes())
+                    out.write(end)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(id_col), pa.array([name] * batch.num_rows, pa.string()), pa.array(np.arange(at, at + batch.num_rows))],
                     names=[id_col, "file", "document"])
@@ -52,32 +59,38 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, token_bytes: int
 
     Tokens are little-endian unsigned integers of ``token_bytes`` (2 or 4). Returns ``file``,
     ``document`` (from 0), ``start`` (tokens of the file before it) and ``n_tokens`` without the end
-    id. Tokens after a file's last end id are a document too; empty files hold none.
+    id. Tokens after a file's last end id are a document too; empty files hold none. Where a file is
+    cut off within a token, that token doesn't count.
     """
     if block_bytes % token_bytes:
         raise ValueError("a block must hold whole tokens")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, length, block in zip(*(batch.column(c).to_pylist() for c in ("path", "length", "block")), strict=True):
+            for path, tokens, block in zip(*(batch.column(c).to_pylist() for c in ("path", "tokens", "block")), strict=True):
+                first = block * block_bytes // token_bytes
+                held = min(block_bytes // token_bytes, tokens - first)
                 system, name = fs.FileSystem.from_uri(path)
                 with system.open_input_file(name) as source:
-                    data = source.read_at(min(block_bytes, length - block * block_bytes), block * block_bytes)
-                ends = np.flatnonzero(np.frombuffer(data, f"<u{token_bytes}") == end_id) + 1 + block * (block_bytes // token_bytes)
-                if (block + 1) * block_bytes >= length and (not len(ends) or ends[-1] * token_bytes < length):
-                    ends = np.append(ends, length // token_bytes + 1)  # as if the file closed its last document
+                    data = source.read_at(held * token_bytes, first * token_bytes)
+                ends = np.flatnonzero(np.frombuffer(data, f"<u{token_bytes}") == end_id) + 1 + first
+                if first + held == tokens and (not len(ends) or ends[-1] < tokens):
+                    ends = np.append(ends, tokens + 1)  # as if the file closed its last document
                 yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([block]), pa.array([ends], pa.list_(pa.int64()))],
                                                  names=["path", "block", "ends"])
 
-    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
-    blocks = with_workers(files).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes))))
-    found = blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>")
+    files = spark.read.format("binaryFile").load(folder).select("path", F.floor(F.col("length") / token_bytes).alias("tokens")).where("tokens > 0")
+    last = F.floor((F.col("tokens") * token_bytes - 1) / block_bytes)
+    blocks = with_workers(files).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    found = stage(blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>"), "token_file_ends")
+    # The scan over a file's blocks sees two numbers of each, not the ends themselves.
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "path", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        F.coalesce(F.last(F.try_element_at("ends", F.lit(-1)), ignorenulls=True).over(before), F.lit(0)).alias("carried"))
+    sums = found.select("path", "block", F.size("ends").alias("closed"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+    carried = sums.select("path", "block", F.coalesce(F.sum("closed").over(before), F.lit(0)).alias("documents"),
+                          F.coalesce(F.last("last", ignorenulls=True).over(before), F.lit(0)).alias("carried"))
     # Ends are paired with starts before they become rows, which then hold two numbers each.
     starts = F.slice(F.concat(F.array("carried"), "ends"), 1, F.size("ends"))
-    return (stitched.select("path", "documents", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("number", "found"))
+    return (found.join(carried, ["path", "block"])
+            .select("path", "documents", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("number", "found"))
             .select(F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("documents") + F.col("number")).alias("document"),
                     "found.start", (F.col("found.end") - F.col("found.start") - 1).alias("n_tokens")))
