@@ -42,10 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     ``packing.assemble`` puts the sequences of the result together.
     """
     pieces = packing.cut_documents(bpe.encode(docs, queries.tokenizer_file()), queries.END_OF_DOCUMENT)
-    # Only lengths are packed, since one task packs many pieces; the ids return by a key of their own.
-    pieces = stage(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "piece_ids")
-    places = packing.pack(pieces.select("piece_key", "length")).drop("length")
-    return pieces.join(places, "piece_key").drop("piece_key")
+    return packing.pack_with_ids(pieces)
 
 
 STAGES = [
