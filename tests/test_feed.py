@@ -58,7 +58,11 @@ def test_documents_are_stamped_with_stable_ids(replies):
     ('{"status":"ok","articles":[{"title":"a"},"s",7,null,{"title":"b"}]}', ("ok", 5), ["a", None, None, None, "b"]),
     ('{"status":"ok","articles":"[{\\"title\\":\\"a\\"}]"}', ("empty", 0), []),
     ('{"status":"ok","articles":{"title":"a"}}', ("empty", 0), []),
+    ('{"status":"ok","status":"ok","articles":[{"title":"a"}]}', ("ok", 1), ["a"]),
+    ('{"status":"ok","articles":[{"title":"x","title":"a","url":1,"url":2}]}', ("ok", 1), ["a"]),
+    ('{"status":"ok","articles":[{"title":5},{"title":true}]}', ("ok", 2), ["5", "true"]),
     ('{"status":"ok","articles":[{"title":"a"}]}}', ("malformed", 0), []),
+    ('{"status":"ok","articles":[{"title":"a"}]}]', ("malformed", 0), []),
     ('{"status":"ok","articles":[{"title":"a"}]} {"status":"ok"}', ("malformed", 0), []),
     ('{"status":"ok","articles":[{"title":"a"}]},{"status":"ok"}', ("malformed", 0), []),
     ("{'status':'ok','articles':[{'title':'a'}]}", ("malformed", 0), []),

@@ -15,32 +15,37 @@ from tidewatch.functions.keys import article_doc_id
 from tidewatch.functions.text import is_blank
 from tidewatch.functions.time import date_of_instant
 
+
 def unique_replies(responses: DataFrame) -> DataFrame:
     """One row per landed poll: copies sharing a response_id are identical."""
     return responses.dropDuplicates(["response_id"])
 
 
-def complete_json(body: Column) -> Column:
-    """``body`` as a variant if it is exactly one JSON value, else NULL.
+# Only what the JSON standard allows. Keys may be repeated; the last one counts.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_complete_json(body: Column) -> Column:
+    """Whether ``body`` is exactly one JSON value.
 
     The parser stops after the first value. Text after it can't pass unnoticed both in an array,
     which would end early or hold more than one item, and in an object.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
-    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(alone & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+    named = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body string, wrong string", STRICT | {"columnNameOfCorruptRecord": "wrong"})
+    return F.coalesce((F.size(listed) == 1) & named["wrong"].isNull(), F.lit(False))
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Adds ``complete`` (the whole body is one JSON value), ``status`` and ``articles``, an array
-    with the title and description of every element; NULL unless ``articles`` is an array."""
-    parsed = responses.withColumn("reply", complete_json(F.col("body")))
-    elements = F.try_variant_get("reply", "$.articles", "array<variant>")
-    fields = [f.name for f in schemas.FEED_ARTICLE]
-    articles = F.transform(elements, lambda e: F.struct(*(F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in fields)))
-    return parsed.select(*responses.columns, F.col("reply").isNotNull().alias("complete"),
-                         F.try_variant_get("reply", "$.status", "string").alias("status"), articles.alias("articles"))
+    with the title and description of every element; NULL unless ``articles`` is an array.
+
+    Titles and descriptions that aren't strings, such as numbers, keep their JSON text.
+    """
+    complete = responses.withColumn("complete", is_complete_json(F.col("body")))
+    parsed = complete.withColumn("reply", F.when(F.col("complete"), F.from_json("body", "status string, articles array<string>", STRICT)))
+    articles = F.transform("reply.articles", lambda element: F.from_json(element, schemas.FEED_ARTICLE, STRICT))
+    return parsed.select(*responses.columns, "complete", F.col("reply.status").alias("status"), articles.alias("articles"))
 
 
 def reply_outcomes(responses: DataFrame, dedupe: bool = True) -> DataFrame:
