@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLE_NAMES = ["articles", "feed_responses", "topic_sets", "drift_scores", "drift_features",
+TABLE_NAMES = ["articles", "feed_responses", "topic_sets", "topic_versions", "drift_scores", "drift_features",
                "stop_words", "lemma_lexicon", "lemma_exceptions"]
 
 

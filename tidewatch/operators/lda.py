@@ -2,9 +2,10 @@
 
 Variational Bayes with every document in every pass. The weights of terms in topics stay a Spark
 table, so no vocabulary is too large for a driver, and all groups (languages, days) are fitted by
-the same passes, however many there are. In each pass the weights of a block's terms are brought
-to its documents, the documents' topic mixtures are inferred there with NumPy, and the expected
-counts are summed by term. A hot term costs one row per block, a large group is many blocks.
+the same passes, however many there are. The counts of a block of documents are packed into one row
+at the start. In each pass the weights of a block's terms are brought to it, the documents' topic
+mixtures are inferred there with NumPy, and the expected counts are summed by term. A hot term
+costs one row per block, a large group is many blocks.
 
 Starting weights come from hashes of the terms and every document is inferred on its own, so the
 result depends on the seed but not on partitioning or the number of cores.
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.session import checkpoint_root, ship_package
 
-# (document, term) counts in a block.
-BLOCK_ENTRIES = 200_000
+# (document, term) counts in a block, and blocks for each shuffle partition, so that all cores are busy.
+BLOCK_ENTRIES, BLOCKS_PER_PARTITION = 200_000, 3
 # A document's mixture is settled when its counts per topic move by less than this on average.
 SETTLED, MOST_STEPS = 1e-3, 50
 
@@ -42,129 +43,161 @@ class TopicModel:
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """The derivative of the log gamma function for positive numbers."""
-    shift = np.zeros_like(x)
-    x = x.copy()
-    for _ in range(6):
-        small = x < 6
-        shift[small] -= 1 / x[small]
-        x[small] += 1
+    """The derivative of the log gamma function for positive numbers: the series for large numbers,
+    at x + 6, brought back by the recurrence."""
+    shift = sum((1 / (x + i) for i in range(1, 6)), 1 / x)
+    x = x + 6
     inverse = 1 / (x * x)
-    return shift + np.log(x) - 0.5 / x - inverse * (1 / 12 - inverse * (1 / 120 - inverse / 252))
+    return np.log(x) - 0.5 / x - inverse * (1 / 12 - inverse * (1 / 120 - inverse / 252)) - shift
 
 
-def infer_mixtures(doc: np.ndarray, counts: np.ndarray, likelihood: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Infer the topic mixtures of documents given as runs of (doc, count) with term likelihoods.
+def infer_mixtures(sizes: np.ndarray, counts: np.ndarray, likelihood: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Each document's expected counts per topic, prior included.
 
-    Returns each document's counts per topic, each entry's expected count per topic, and each
-    document's log likelihood.
+    The documents are runs of ``sizes`` counts with their terms' likelihoods. ``prior`` has a row per
+    document; topics without prior are not used.
     """
-    starts = np.flatnonzero(np.diff(doc, prepend=-1))
-    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(doc))))
-    gamma = np.ones((len(starts), likelihood.shape[1]))
-    moving = np.ones(len(starts), bool)
-
-    def shares(gamma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        theta = np.exp(digamma(gamma) - digamma(gamma.sum(1))[:, None])
-        joint = theta[row] * likelihood
-        return joint, joint.sum(1) + 1e-100
-
+    used = prior > 0
+    gamma, docs = used.astype(float), np.arange(len(sizes))
     for _ in range(MOST_STEPS):
-        joint, total = shares(gamma)
-        new = prior + np.add.reduceat(joint * (counts / total)[:, None], starts)
-        step = np.abs(new - gamma).mean(1)
-        gamma[moving] = new[moving]
-        moving &= step > SETTLED
+        theta = topic_shares(gamma[docs])
+        total = np.einsum("ij,ij->i", np.repeat(theta, sizes, axis=0), likelihood) + 1e-100
+        starts = np.cumsum(sizes) - sizes
+        new = prior[docs] + theta * np.add.reduceat(likelihood * (counts / total)[:, None], starts)
+        moving = np.abs(new - gamma[docs]).sum(1) > SETTLED * used[docs].sum(1)
+        gamma[docs] = new
         if not moving.any():
             break
-    joint, total = shares(gamma)
-    return gamma, joint * (counts / total)[:, None], np.add.reduceat(counts * np.log(total), starts)
+        held = np.repeat(moving, sizes)
+        docs, sizes, counts, likelihood = docs[moving], sizes[moving], counts[held], likelihood[held]
+    return gamma
+
+
+def topic_shares(gamma: np.ndarray) -> np.ndarray:
+    """The weights of topics in documents with these expected counts; 0 where nothing is expected."""
+    return _exp_digamma(gamma) / _exp_digamma(gamma.sum(1))[:, None]
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    return np.where(x > 0, np.exp(digamma(np.where(x > 0, x, 1.0))), 0.0)
 
 
 def _key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
-def _entries(bags: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts in compact form, cached in blocks of whole documents."""
-    spark = bags.sparkSession
-    rows = bags.select(_key(*by, "doc_id").alias("doc"), "doc_id", _key(*by, "term").alias("key"), F.col("weight").cast("double").alias("count"))
-    blocks = max(-(-rows.count() // BLOCK_ENTRIES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn("block", F.pmod("doc", F.lit(blocks))).repartition(blocks, "block").persist(StorageLevel.MEMORY_AND_DISK)
+def _group_key(by: Sequence[str]) -> Column:
+    """The key under which a group's totals stand among the weights of its terms."""
+    return F.xxhash64(F.lit("all terms"), *by)
 
 
-def _terms_of_blocks(entries: DataFrame) -> DataFrame:
-    return entries.select(F.col("block").alias("block"), F.col("key").alias("key")).distinct()
+_PACKED = "block long, keys array<long>, owners binary, ids binary, sizes binary, terms binary, counts binary"
 
 
-def _with_weights(model: TopicModel, needed: DataFrame) -> DataFrame:
-    """The weights of every block's terms, with the totals of their group's topics."""
+def _pack(key: tuple[pa.Scalar, ...], held: pa.Table) -> pa.Table:
+    """One row with all counts of a block: its terms' and groups' keys in ascending order and each
+    one's group, then the ids and sizes of its documents and, document by document, terms and counts."""
+    doc, term, group = (held[c].to_numpy() for c in ("doc", "key", "group"))
+    keys, place = np.unique(np.concatenate([term, group]), return_inverse=True)
+    terms, groups = place[:len(term)], place[len(term):]
+    owners = np.arange(len(keys), dtype=np.int32)
+    owners[terms] = groups
+    order = np.lexsort((term, doc))
+    _, first, sizes = np.unique(doc[order], return_index=True, return_counts=True)
+    columns = (owners, held["doc_id"].to_numpy()[order][first], sizes.astype(np.int32), terms[order].astype(np.int32), held["count"].to_numpy()[order])
+    return pa.table([pa.array([key[0].as_py()]), pa.array([keys], pa.list_(pa.int64())), *(pa.array([c.tobytes()]) for c in columns)],
+                    names=["block", "keys", "owners", "ids", "sizes", "terms", "counts"])
+
+
+def _blocks(bags: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The counts of whole documents, packed into a row per block; and the number of blocks."""
+    rows = bags.select(_key(*by, "doc_id").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), _key(*by, "term").alias("key"),
+                       _group_key(by).alias("group"), F.col("weight").cast("double").alias("count"))
+    partitions = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(-(-rows.count() // BLOCK_ENTRIES), partitions * BLOCKS_PER_PARTITION)
+    return rows.withColumn("block", F.pmod("doc", F.lit(blocks))).groupBy("block").applyInArrow(_pack, _PACKED).repartition(blocks, "block"), blocks
+
+
+def _with_weights(blocks: DataFrame, number: int, model: TopicModel):
+    """Every block beside the weights of its terms and the totals of its groups."""
     topics = model.topic_columns()
-    totals = model.weights.groupBy(*model.by).agg(*(F.sum(t).alias(f"all_{t}") for t in topics))
-    if model.by:
-        weights = model.weights.join(totals, list(model.by))
-    else:
-        weights = model.weights.withColumns({name: F.lit(total) for name, total in totals.first().asDict().items()})
-    return needed.join(weights.select("key", *topics, *(f"all_{t}" for t in topics)), "key")
-
-
-def _likelihoods(entries: pa.Table, weights: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """Align a block's entries, ordered by document, with the expected likelihood of their terms."""
-    known = weights["key"].to_numpy()
-    order = np.argsort(known)
-    doc, key = entries["doc"].to_numpy(), entries["key"].to_numpy()
-    place = np.minimum(np.searchsorted(known, key, sorter=order), len(known) - 1)
-    term = order[place]
-    rows = np.flatnonzero(known[term] == key)
-    rows = rows[np.lexsort((key[rows], doc[rows]))]
-    share = [np.exp(digamma(weights[f"w{i}"].to_numpy()) - digamma(weights[f"all_w{i}"].to_numpy())) for i in range(k)]
-    return rows, doc[rows], term[rows], entries["count"].to_numpy()[rows], np.column_stack(share)[term[rows]]
-
-
-def fit_topics(bags: DataFrame, k: int, by: Sequence[str] = (), passes: int = 10, seed: int = 42, restarts: int = 1) -> TopicModel:
+    totals = model.weights.groupBy(*model.by).agg(*(F.sum(t).alias(t) for t in topics)).select(_group_key(model.by).alias("key"), *topics)
+    weights = model.weights.select("key", *topics).union(totals)
+    needed = blocks.select(F.col("block").alias("block"), F.explode("keys").alias("key"))
+    # Blocks are small but take long, so none of the partitions that they are dealt to may be merged.
+    brought = needed.join(weights, "key").repartition(number, "block")
+    return blocks.groupBy("block").cogroup(brought.groupBy("block"))
+
+
+class _Block:
+    """A packed block with the expected likelihood of its terms under a model."""
+
+    def __init__(self, packed: pa.Table, weights: pa.Table, k: int):
+        self.keys = packed["keys"].combine_chunks().flatten().to_numpy()
+        self.owners, self.sizes, self.terms = (np.frombuffer(packed[c][0].as_py(), np.int32) for c in ("owners", "sizes", "terms"))
+        self.ids, self.counts = np.frombuffer(packed["ids"][0].as_py(), np.int64), np.frombuffer(packed["counts"][0].as_py(), np.float64)
+        held = np.zeros((len(self.keys), k))
+        held[np.searchsorted(self.keys, weights["key"].to_numpy())] = np.column_stack([weights[f"w{i}"].to_numpy() for i in range(k)])
+        totals = held[self.owners]
+        self.share = np.divide(_exp_digamma(held), _exp_digamma(totals), out=np.zeros_like(held), where=totals > 0)
+        used = totals[self.terms[np.cumsum(self.sizes) - self.sizes]] > 0
+        self.prior = used / np.maximum(used.sum(1), 1)[:, None]
+
+    def mixtures(self) -> np.ndarray:
+        return infer_mixtures(self.sizes, self.counts, self.share[self.terms], self.prior)
+
+
+def fit_topics(bags: DataFrame, k: int, by: Sequence[str] = (), passes: int = 10, seed: int = 42, restarts: int = 1,
+               k_column: str | None = None) -> TopicModel:
     """Fit ``k`` topics to each group of ``bags``: (group..., doc_id, term, weight), weights positive.
 
     Priors are 1/k; the step of pass t, counted from 1, is t ** -0.5. With ``restarts``, as many
-    seeds are fitted side by side and each group keeps the one under which it is likeliest.
+    seeds are fitted side by side and each group keeps the one under which it is likeliest. Where
+    groups differ in their number of topics, ``k_column`` names the group column that holds it and
+    ``k`` is the highest; the weights of topics that a group doesn't have are 0.
     """
     ship_package(bags.sparkSession)
     checkpoint_root(bags.sparkSession)
-    groups = (*by, "seed")
+    groups, topics = (*by, "seed"), [f"w{i}" for i in range(k)]
     bags = bags.select(*by, "doc_id", "term", "weight", F.explode(F.array(*(F.lit(seed + i) for i in range(restarts)))).alias("seed")).checkpoint()
-    entries = _entries(bags, groups)
-    needed = _terms_of_blocks(entries).persist(StorageLevel.MEMORY_AND_DISK)
-    prior, topics = 1.0 / k, [f"w{i}" for i in range(k)]
-
-    def expected_counts(held: pa.Table, weights: pa.Table) -> pa.Table:
-        if not held.num_rows or not weights.num_rows:
-            return pa.table({"key": pa.array([], pa.int64()), "likely": pa.array([], pa.float64())} | {t: pa.array([], pa.float64()) for t in topics})
-        _, doc, term, counts, likelihood = _likelihoods(held, weights, k)
-        _, expected, likely = infer_mixtures(doc, counts, likelihood, prior)
-        terms, first, place = np.unique(term, return_index=True, return_inverse=True)
-        by_doc = np.zeros(len(term))
-        by_doc[np.flatnonzero(np.diff(doc, prepend=-1))] = likely  # counted once, with the document's first term
-        return pa.table({"key": weights["key"].to_numpy()[terms], "likely": np.bincount(place, by_doc, len(terms))}
-                        | {t: np.bincount(place, expected[:, i], len(terms)) for i, t in enumerate(topics)})
+    blocks, number_of_blocks = _blocks(bags, groups)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def expected_counts(packed: pa.Table, weights: pa.Table) -> pa.Table:
+        block = _Block(packed, weights, k)
+        theta = np.repeat(topic_shares(block.mixtures()), block.sizes, axis=0)
+        joint = theta * block.share[block.terms]
+        total = joint.sum(1) + 1e-100
+        shared, likely = block.counts / total, np.zeros(len(block.terms))
+        starts = np.cumsum(block.sizes) - block.sizes
+        likely[starts] = np.add.reduceat(block.counts * np.log(total), starts)  # counted once, with the document's first term
+        own = np.flatnonzero(block.owners != np.arange(len(block.keys)))
+        sums = {"likely": likely} | {t: joint[:, i] * shared for i, t in enumerate(topics)}
+        return pa.table({"key": block.keys[own]} | {name: np.bincount(block.terms, values, len(block.keys))[own] for name, values in sums.items()})
 
     def start(topic: int) -> Column:
         """About 1, give or take 0.1, like the gamma distribution that such weights are often drawn from."""
         parts = [F.pmod(F.xxhash64("key", F.lit(topic), F.lit(i)), F.lit(1 << 20)) / (1 << 20) for i in range(4)]
         return 1 + 0.1 * (sum(parts[1:], parts[0]) - 2) * 3 ** 0.5
 
+    number_of_topics = F.col(k_column) if k_column else F.lit(k)
+
+    def where_used(topic: int, weight: Column) -> Column:
+        return F.when(number_of_topics > topic, weight).otherwise(0.0)
+
     vocabulary = bags.select(*groups, "term").distinct().withColumn("key", _key(*groups, "term"))
-    model = TopicModel(vocabulary.withColumns({t: start(i) for i, t in enumerate(topics)} | {"likely": F.lit(0.0)}).checkpoint(), groups, k)
+    model = TopicModel(vocabulary.withColumns({t: where_used(i, start(i)) for i, t in enumerate(topics)} | {"likely": F.lit(0.0)}).checkpoint(), groups, k)
     schema = ", ".join(["key long", "likely double", *(f"{t} double" for t in topics)])
     try:
         for number in range(1, passes + 1):
             step = number ** -0.5
-            counted = (entries.groupBy("block").cogroup(_with_weights(model, needed).groupBy("block")).applyInArrow(expected_counts, schema)
+            counted = (_with_weights(blocks, number_of_blocks, model).applyInArrow(expected_counts, schema)
                        .groupBy("key").agg(F.sum("likely").alias("likely"), *(F.sum(t).alias(f"new_{t}") for t in topics)))
-            updated = {t: (1 - step) * F.col(t) + step * (prior + F.coalesce(f"new_{t}", F.lit(0.0))) for t in topics}
+            updated = {t: where_used(i, (1 - step) * F.col(t) + step * (1 / number_of_topics + F.coalesce(f"new_{t}", F.lit(0.0)))) for i, t in enumerate(topics)}
             weights = model.weights.drop("likely").join(counted, "key", "left").select(*groups, "term", "key", "likely", *(c.alias(t) for t, c in updated.items()))
             model = TopicModel(weights.checkpoint(), groups, k)
     finally:
-        needed.unpersist()
-        entries.unpersist()
+        blocks.unpersist()
     weights = model.weights
     if restarts > 1:
         scores = weights.groupBy(*groups).agg(F.sum("likely").alias("likely"))
@@ -177,7 +210,7 @@ def topic_words(model: TopicModel, n: int = 5) -> DataFrame:
     """The ``n`` heaviest terms of each topic, heaviest first, ties by term: (group..., topic_id,
     keywords, weights), weights being the terms' shares of the topic."""
     own = [*model.by, "topic_id"]
-    long = model.weights.select(*model.by, "term", F.posexplode(F.array(*model.topic_columns())).alias("topic_id", "weight"))
+    long = model.weights.select(*model.by, "term", F.posexplode(F.array(*model.topic_columns())).alias("topic_id", "weight")).where("weight > 0")
     totals = long.groupBy(*own).agg(F.sum("weight").alias("total"))
     place = F.row_number().over(Window.partitionBy(*own).orderBy(F.desc("weight"), "term"))
     top = long.withColumn("place", place).where(F.col("place") <= n)
@@ -190,15 +223,14 @@ def topic_mixtures(model: TopicModel, bags: DataFrame) -> DataFrame:
     ship_package(bags.sparkSession)
     k = model.k
 
-    def mixtures(held: pa.Table, weights: pa.Table) -> pa.Table:
+    def mixtures(packed: pa.Table, weights: pa.Table) -> pa.Table:
         found, ids = np.zeros((0, k)), np.zeros(0, np.int64)
-        if held.num_rows and weights.num_rows:
-            rows, doc, _, counts, likelihood = _likelihoods(held, weights, k)
-            gamma, _, _ = infer_mixtures(doc, counts, likelihood, 1.0 / k)
-            found = gamma / gamma.sum(1, keepdims=True)
-            ids = held["doc_id"].to_numpy()[rows][np.flatnonzero(np.diff(doc, prepend=-1))]
+        if weights.num_rows:
+            block = _Block(packed, weights, k)
+            known = np.add.reduceat(block.share[block.terms].sum(1), np.cumsum(block.sizes) - block.sizes) > 0
+            gamma = block.mixtures()[known]
+            found, ids = gamma / gamma.sum(1, keepdims=True), block.ids[known]
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "topic_distribution": pa.array(list(found), pa.list_(pa.float64()))})
 
-    entries = _entries(bags.checkpoint(), model.by)
-    return (entries.groupBy("block").cogroup(_with_weights(model, _terms_of_blocks(entries)).groupBy("block"))
-            .applyInArrow(mixtures, "doc_id long, topic_distribution array<double>"))
+    blocks, number = _blocks(bags.checkpoint(), model.by)
+    return _with_weights(blocks.checkpoint(), number, model).applyInArrow(mixtures, "doc_id long, topic_distribution array<double>")

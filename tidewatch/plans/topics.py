@@ -13,7 +13,7 @@ from tidewatch.functions.time import date_of_instant, parse_utc_timestamp, start
 from tidewatch.operators import drift as drift_ops
 from tidewatch.operators import evidence, lda
 from tidewatch.operators import preprocess as pp
-from tidewatch.operators import reports
+from tidewatch.operators import reports, threads
 from tidewatch.operators import topics as topic_ops
 from tidewatch.operators import vocabulary as vocab
 from tidewatch.plans.common import articles, lemma, stop, table
@@ -267,6 +267,13 @@ def topic_drift_between_refits(spark: SparkSession, tables: str, threshold: floa
     return drift_ops.drift_between_versions(table(spark, tables, "topic_versions"), threshold)
 
 
+def topic_threads(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
+    """Each English topic followed through all refits as one continuing story: the topic that started
+    its thread, and how many versions ago."""
+    checkpoint_root(spark)
+    return threads.topic_threads(table(spark, tables, "topic_versions"), threshold)
+
+
 def document_topic_mixtures(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Each English document with stored, non-empty tokens, its ingestion time and its topic
     mixture under the English topic model."""
