@@ -1,6 +1,8 @@
 """Labels, metrics worked case and model invariants of the drift classifier."""
 
+import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -81,3 +83,37 @@ def test_classifier_on_features_derived_from_articles(spark, small_tables):
     from tidewatch.plans import classifier as job
     evaluation = job.mixture_drift_classifier(spark, small_tables).first()
     assert evaluation.tn + evaluation.fp + evaluation.fn + evaluation.tp == evaluation.n_test
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_forecast_is_trained_on_earlier_periods(spark, small_tables, scale):
+    from tidewatch.plans import classifier as job
+    from tidewatch.sources import store
+    tables = os.path.join(os.path.dirname(small_tables), scale)
+    first = {}
+    for r in classify.label_drift(classify.expand_features(spark.read.parquet(f"{tables}/drift_features.parquet"), keys=("feature_id", "period_start"))).collect():
+        if None not in tuple(r):
+            first[r.period_start] = min(first.get(r.period_start, r), r, key=lambda r: r.feature_id)
+    periods = [first[start] for start in sorted(first)]
+    n = len(periods) - 1
+    wanted = {r.feature_id: (r.period_start, "train" if i < 8 * n // 10 else "test", after.drift_label) for i, (r, after) in enumerate(zip(periods, periods[1:]))}
+    found = {r.feature_id: r for r in job.next_period_drift_forecast(spark, tables).collect()}
+    assert {i: (r.period_start, r.split, r.next_label) for i, r in found.items()} == wanted
+    assert all(r.prediction == (r.probability > 0.5) for r in found.values())
+    train = [r for r in periods[:-1] if found[r.feature_id].split == "train"]
+    for value in [lambda r: 1.0, *(lambda r, c=c: r[c] for c in classify.FEATURE_COLUMNS)]:
+        assert sum(value(r) * (found[r.feature_id].probability - found[r.feature_id].next_label) for r in train) / len(train) == pytest.approx(0, abs=0.001)
+    evaluation = store.read_latest(spark, job.forecast_root(spark, tables) + "/evaluation").first()
+    assert evaluation.n_test == n - len(train)
+    assert evaluation.tp == sum(r.prediction == r.next_label == 1 for r in found.values() if r.split == "test")
+
+
+@pytest.mark.parametrize("periods", [0, 1, 2, 4])
+def test_short_histories_can_be_forecast(spark, tmp_path, periods):
+    """Made-up periods that never drift."""
+    from tidewatch import schemas
+    from tidewatch.plans import classifier as job
+    rows = [(i, dt.datetime(2024, 3, 1 + i), [0.2, 0.3, 0.5], [0.0, 0.0, 0.01 * i]) for i in range(periods)]
+    spark.createDataFrame(rows, schemas.DRIFT_FEATURES).write.parquet(f"{tmp_path}/drift_features.parquet")
+    found = job.next_period_drift_forecast(spark, str(tmp_path)).collect()
+    assert len(found) == max(periods - 1, 0) and all(r.next_label == 0 and r.prediction in (0, None) for r in found)

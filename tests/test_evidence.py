@@ -16,6 +16,12 @@ def terms(text):
     return set(regex.findall(r"[\p{L}\p{M}\p{N}_]{2,}", (text or "").lower()))
 
 
+def pair_score(a, b, n):
+    """Normalised pointwise mutual information of two words, given the documents of each."""
+    both = len(a & b)
+    return -1 if not both else 1 if both == n else math.log(both * n / len(a) / len(b)) / -math.log(both / n)
+
+
 def topic_rows(spark, tables):
     return {(r.run_id, r.topic_id): r for r in table(spark, tables, "topic_sets").collect()}
 
@@ -26,15 +32,11 @@ def test_coherence_equals_brute_force(spark, small_tables):
     for i, words in enumerate(held):
         for word in words:
             docs[word].add(i)
-
-    def score(a, b):
-        both, n = len(docs[a] & docs[b]), len(held)
-        return -1 if not both else 1 if both == n else math.log(both * n / len(docs[a]) / len(docs[b])) / -math.log(both / n)
     found = {(r.run_id, r.topic_id): (r.n_words, r.coherence) for r in topics.topic_coherence(spark, small_tables).collect()}
     wanted = {}
     for key, r in topic_rows(spark, small_tables).items():
         words = terms(" ".join(w for w in r.keywords or [] if w))
-        pairs = [score(a, b) for a, b in itertools.combinations(sorted(words), 2)]
+        pairs = [pair_score(docs[a], docs[b], len(held)) for a, b in itertools.combinations(sorted(words), 2)]
         wanted[key] = (len(words), sum(pairs) / len(pairs) if pairs else None)
     assert found.keys() == wanted.keys()
     for key, (n, coherence) in wanted.items():
@@ -77,3 +79,21 @@ def test_vocabulary_shift_equals_brute_force(spark, small_tables):
     for key, (before, divergence, rising) in wanted.items():
         assert found[key].prev_date == before and found[key].divergence == pytest.approx(divergence)
         assert found[key].rising_terms == rising
+
+
+def test_number_of_topics_follows_from_coherence(spark, small_tables):
+    docs, sizes = defaultdict(set), Counter()
+    for r in corpus.preprocess_lemma(spark, small_tables).collect():
+        sizes[r.language] += bool(r.tokens)
+        for token in r.tokens:
+            docs[r.language, token].add(r.doc_id)
+    means, chosen = defaultdict(lambda: defaultdict(list)), defaultdict(set)
+    found = topics.topic_count_choice(spark, small_tables).collect()
+    assert sorted((r.language, r.k, r.topic_id) for r in found) == [(code, k, i) for code in sorted(sizes) for k in (3, 4, 5) for i in range(k)]
+    for r in found:
+        pairs = [pair_score(docs[r.language, a], docs[r.language, b], sizes[r.language]) for a, b in itertools.combinations(r.keywords, 2)]
+        assert len(set(r.keywords)) == 5 and r.coherence == pytest.approx(sum(pairs) / len(pairs))
+        means[r.language][r.k].append(r.coherence)
+        if r.chosen:
+            chosen[r.language].add(r.k)
+    assert chosen == {code: {max(ks, key=lambda k: (round(sum(ks[k]) / k, 9), -k))} for code, ks in means.items()}

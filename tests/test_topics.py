@@ -24,6 +24,12 @@ def test_planted_topics_are_recovered_in_every_group(spark):
         assert {frozenset(r.keywords) for r in found if r.half == half} == {frozenset(words) for words in LISTS}
 
 
+def test_groups_may_differ_in_their_number_of_topics(spark):
+    bags = planted_bags(spark).withColumn("k", F.when(F.col("half") == "a", 3).otherwise(2))
+    found = lda.topic_words(lda.fit_topics(bags, 3, ["half", "k"], passes=3, k_column="k")).collect()
+    assert sorted((r.half, r.topic_id) for r in found) == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 1)]
+
+
 def test_each_pass_counts_every_document_once(spark):
     """After one pass the step is 1, so the weights are the prior plus all expected counts."""
     bags = planted_bags(spark)

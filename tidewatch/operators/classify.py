@@ -17,17 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.keys import md5_bucket
+from tidewatch.operators.vocabulary import row_number_within
 
 TOPIC_COLUMNS = ["topic_0", "topic_1", "topic_2"]
 DRIFT_COLUMNS = ["drift_0", "drift_1", "drift_2"]
 FEATURE_COLUMNS = TOPIC_COLUMNS + DRIFT_COLUMNS
 
 
-def expand_features(features: DataFrame, k: int = 3) -> DataFrame:
+def expand_features(features: DataFrame, k: int = 3, keys: Sequence[str] = ("feature_id",)) -> DataFrame:
     """The first ``k`` items of each array as 32-bit floats; short or NULL arrays give NULL."""
     cols = [F.try_element_at("topic_distributions", F.lit(i + 1)).cast("float").alias(f"topic_{i}") for i in range(k)]
     cols += [F.try_element_at("drift_scores", F.lit(i + 1)).cast("float").alias(f"drift_{i}") for i in range(k)]
-    return features.select("feature_id", *cols)
+    return features.select(*keys, *cols)
 
 
 def label_drift(expanded: DataFrame, threshold: float = 0.1, columns: Sequence[str] = tuple(DRIFT_COLUMNS)) -> DataFrame:
@@ -61,9 +62,24 @@ def split_train_test(df: DataFrame, key: str = "feature_id", seed: int = 42, tes
         "split", F.when(F.col("bucket") >= test_from, "test").otherwise("train"))
 
 
-def fit_drift_classifier(train: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
+def next_periods(labelled: DataFrame, train_percent: int = 80) -> DataFrame:
+    """Each period with the label of the one after it (``next_label``), the earliest ``train_percent``
+    for training; the last period, whose future isn't known, is left out.
+
+    Of rows that share a ``period_start`` the one with the smallest ``feature_id`` stays. Periods are
+    numbered slice by slice, so that no task holds them all.
+    """
+    rows = labelled.groupBy("period_start").agg(F.min_by(F.struct(*labelled.columns), "feature_id").alias("row")).select("row.*")
+    numbered = row_number_within(rows, [], [F.col("period_start")], "place")
+    following = numbered.select((F.col("place") - 1).alias("place"), F.col("drift_label").alias("next_label"))
+    last_for_training = max(numbered.count() - 1, 0) * train_percent // 100
+    split = F.when(F.col("place") <= last_for_training, "train").otherwise("test")
+    return numbered.join(following, "place").withColumn("split", split).drop("place")
+
+
+def fit_drift_classifier(train: DataFrame, max_iter: int = 100, tolerance: float = 1e-6) -> LogisticRegressionModel:
     """Logistic regression with intercept, standardized features and no penalty."""
-    lr = LogisticRegression(featuresCol="features", labelCol="drift_label", maxIter=max_iter,
+    lr = LogisticRegression(featuresCol="features", labelCol="drift_label", maxIter=max_iter, tol=tolerance,
                             regParam=0.0, elasticNetParam=0.0, standardization=True, fitIntercept=True)
     return lr.fit(train)
 

@@ -3,6 +3,8 @@ articles show them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,33 +16,40 @@ def distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), F.lit(0)))
 
 
-def topic_coherence(topics: DataFrame, articles: DataFrame) -> DataFrame:
-    """Mean normalised pointwise mutual information of each topic's word pairs over all articles.
+def word_coherence(topics: DataFrame, found: DataFrame, totals: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
+    """Adds ``coherence``, the mean normalised pointwise mutual information of each topic's word pairs.
 
-    Only pairs that topics hold are counted, and from the side of the rarer word: a word that is in
-    every article costs no more than its partners.
+    ``topics`` holds keys, ``by`` among them, and ``words``, distinct within a topic; ``found`` the words
+    of documents (``by``..., doc_id, word), also distinct; ``totals`` the number of documents, per group if
+    there are any. Only pairs that topics hold are counted, and from the side of the rarer word: a word
+    that is in every document costs no more than its partners.
     """
-    own = topics.dropDuplicates(["run_id", "topic_id"]).select(
-        "run_id", "topic_id", F.array_distinct(keyword_terms(F.col("keywords"))).alias("words"))
-    words = own.select(F.explode("words").alias("word"))
-    found = (articles.select("doc_id", F.explode(distinct_terms(F.col("text"))).alias("word"))
-             .join(words.distinct(), "word", "left_semi")).checkpoint()
-    total = articles.count()
-    counts = found.groupBy("word").agg(F.count("*").alias("docs"))
-    first, second = own.select("run_id", "topic_id", F.posexplode("words").alias("i", "a")), own.select("run_id", "topic_id", F.posexplode("words").alias("j", "b"))
-    pairs = first.join(second, ["run_id", "topic_id"]).where("i < j").select("run_id", "topic_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    counted = (pairs.select("a", "b").distinct().join(counts.select(F.col("word").alias("a"), F.col("docs").alias("docs_a")), "a")
-               .join(counts.select(F.col("word").alias("b"), F.col("docs").alias("docs_b")), "b"))
+    keys, pair = [c for c in topics.columns if c != "words"], [*by, "a", "b"]
+    first, second = topics.select(*keys, F.posexplode("words").alias("i", "x")), topics.select(*keys, F.posexplode("words").alias("j", "y"))
+    pairs = first.join(second, keys).where("i < j").select(*keys, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    counts = found.groupBy(*by, "word").agg(F.count("*").alias("docs"))
+    counted = (pairs.select(*pair).distinct().join(counts.select(*by, F.col("word").alias("a"), F.col("docs").alias("docs_a")), [*by, "a"])
+               .join(counts.select(*by, F.col("word").alias("b"), F.col("docs").alias("docs_b")), [*by, "b"]))
     a_is_rarer = F.col("docs_a") <= F.col("docs_b")
-    sided = counted.select("a", "b", "docs_a", "docs_b", F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("word"),
+    sided = counted.select(*pair, "docs_a", "docs_b", F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("word"),
                            F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("other"))
-    together = (sided.join(found, "word").join(found.select("doc_id", F.col("word").alias("other")), ["doc_id", "other"])
-                .groupBy("a", "b", "docs_a", "docs_b").agg(F.count("*").alias("both")))
-    shared = F.col("both") / total
+    together = (sided.join(found, [*by, "word"]).join(found.select(*by, "doc_id", F.col("word").alias("other")), [*by, "doc_id", "other"])
+                .groupBy(*pair, "docs_a", "docs_b").agg(F.count("*").alias("both")))
+    together = together.withColumn("total", F.lit(totals)) if isinstance(totals, int) else together.join(totals, list(by))
+    total, shared = F.col("total"), F.col("both") / F.col("total")
     score = F.when(F.col("both") == total, 1.0).otherwise(F.log(shared * total * total / F.col("docs_a") / F.col("docs_b")) / -F.log(shared))
-    scored = pairs.join(together.select("a", "b", score.alias("score")), ["a", "b"], "left")
-    means = scored.groupBy("run_id", "topic_id").agg(F.avg(F.coalesce("score", F.lit(-1.0))).alias("coherence"))
-    return own.join(means, ["run_id", "topic_id"], "left").select("run_id", "topic_id", F.size("words").alias("n_words"), "coherence")
+    scored = pairs.join(together.select(*pair, score.alias("score")), pair, "left")
+    means = scored.groupBy(*keys).agg(F.avg(F.coalesce("score", F.lit(-1.0))).alias("coherence"))
+    return topics.join(means, keys, "left")
+
+
+def topic_coherence(topics: DataFrame, articles: DataFrame) -> DataFrame:
+    """How often each topic's words occur in the same articles, whatever their language."""
+    own = topics.dropDuplicates(["run_id", "topic_id"]).select(
+        "run_id", "topic_id", F.array_distinct(keyword_terms(F.col("keywords"))).alias("words"))
+    found = (articles.select("doc_id", F.explode(distinct_terms(F.col("text"))).alias("word"))
+             .join(own.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")).checkpoint()
+    return word_coherence(own, found, articles.count()).select("run_id", "topic_id", F.size("words").alias("n_words"), "coherence")
 
 
 def topic_articles(topics: DataFrame, articles: DataFrame, most: int = 3) -> DataFrame:

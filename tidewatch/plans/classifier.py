@@ -15,8 +15,8 @@ from tidewatch.plans.common import table
 from tidewatch.session import checkpoint_root, job_folder
 from tidewatch.sources import store
 
-def _labelled(features: DataFrame) -> DataFrame:
-    return classify.label_drift(classify.expand_features(features))
+def _labelled(features: DataFrame, *keys: str) -> DataFrame:
+    return classify.label_drift(classify.expand_features(features, keys=("feature_id", *keys)))
 
 
 def quarantine_root(spark: SparkSession, tables: str) -> str:
@@ -24,10 +24,10 @@ def quarantine_root(spark: SparkSession, tables: str) -> str:
     return job_folder(spark, "drift_features_quarantine", tables)
 
 
-def usable_rows(features: DataFrame, quarantine: str) -> DataFrame:
-    """Labelled rows whose six features are all present. The others are written to
+def usable_rows(features: DataFrame, quarantine: str, *keys: str) -> DataFrame:
+    """Labelled rows whose six features are all present, with further ``keys``. The others are written to
     ``quarantine`` as a new version, with their number beside them."""
-    complete, incomplete = classify.complete_rows(_labelled(features))
+    complete, incomplete = classify.complete_rows(_labelled(features, *keys))
     version, path = store.write_version(incomplete, f"{quarantine}/rows")
     counted = features.sparkSession.read.schema(incomplete.schema).parquet(path).agg(F.count("*").alias("quarantined"))
     store.write_version(counted, f"{quarantine}/counts", version)
@@ -132,12 +132,45 @@ def mixture_drift_classifier(spark: SparkSession, tables: str, k: int = 5) -> Da
     return evaluate_classifier(features, job_folder(spark, "mixture_features_quarantine", tables))
 
 
+def forecast_root(spark: SparkSession, tables: str) -> str:
+    """Where forecasts keep ``/quarantine``, ``/evaluation`` and ``/confusion_matrix``, a version per run."""
+    return job_folder(spark, "next_period_drift_forecast", tables)
+
+
+def next_period_drift_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Will the next period drift? Each period's chance, by a model of the earlier periods; how well it
+    foretells the later ones is written beside it (``forecast_root``)."""
+    root = forecast_root(spark, tables)
+    labelled = usable_rows(table(spark, tables, "drift_features"), f"{root}/quarantine", "period_start")
+    periods = classify.next_periods(labelled).withColumn("drift_label", F.col("next_label"))
+    rows = classify.assemble_features(periods).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = rows.where(F.col("split") == "train")
+        if train.isEmpty():
+            unknown = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
+            return rows.select("feature_id", "period_start", "split", "next_label").withColumns(unknown).checkpoint()
+        model = classify.fit_drift_classifier(train, max_iter=500, tolerance=1e-9)
+        tested = classify.predict_drift(model, rows.where(F.col("split") == "test"))
+        store.write_version(evaluation(tested), f"{root}/evaluation")
+        store.write_version(classify.confusion_matrix(tested), f"{root}/confusion_matrix")
+        return model.transform(rows).select(
+            "feature_id", "period_start", "split", "next_label", vector_to_array("probability")[1].alias("probability"),
+            F.col("prediction").cast("int").alias("prediction")).checkpoint()
+    finally:
+        rows.unpersist()
+
+
 def evaluate_classifier(features: DataFrame, quarantine: str) -> DataFrame:
     """Held-out evaluation of the drift classifier on a drift-feature table."""
-    spark = features.sparkSession
     with _predictions(features, quarantine) as (_, predictions):
-        report = classify.classification_report(predictions).first()
-        auc = classify.roc_auc(predictions)
+        return evaluation(predictions)
+
+
+def evaluation(predictions: DataFrame) -> DataFrame:
+    """One row with the number of predictions, their AUC, weighted metrics and confusion matrix."""
+    spark = predictions.sparkSession
+    report = classify.classification_report(predictions).first()
+    auc = classify.roc_auc(predictions)
     n_test = int(report.tn + report.fp + report.fn + report.tp)
     values = [(n_test, auc, report.accuracy, report.weighted_precision, report.weighted_recall, report.weighted_f1,
                int(report.tn), int(report.fp), int(report.fn), int(report.tp))]
