@@ -106,7 +106,8 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     centres = rng.normal(size=(12, 16))
     rows = [(i, (centres[i % 12] + rng.normal(scale=0.08, size=16)).tolist(), i % 2) for i in range(400)]
     rows += [(400 + i, rows[3][1], 1) for i in range(60)] + [(470, [v * 1e-200 for v in rows[5][1]], 1)]
-    odd = [(500, None, 1), (501, [0.0] * 16, 1), (502, [float("nan")] * 16, 1), (503, [float("inf")] * 16, 1), (504, rows[3][1], None), (505, [None] * 16, 0)]
+    odd = [(500, None, 1), (501, [0.0] * 16, 1), (502, [float("nan")] * 16, 1), (503, [float("inf")] * 16, 1), (504, rows[3][1], None), (505, [None] * 16, 0),
+            (506, [1.0] * 7, 1), (507, [1.0] * 7, 1)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
     unit = np.array([np.array(r[1]) / np.abs(r[1]).max() for r in rows])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)

@@ -17,8 +17,19 @@ def test_shards_are_even_whole_and_numbered(spark, monkeypatch):
     assert list(sizes.index) == list(range(7)) and sizes.max() / sizes.min() < 1.05
     for _, shard in dealt.groupby("shard"):
         assert sorted(shard.slot) == list(range(len(shard)))
-    small = dealt[dealt.doc_id < 5000].groupby("text_crc32").shard.nunique()
-    assert (small == 1).mean() > 0.99
+    assert (dealt[dealt.doc_id < 5000].groupby("text_crc32").shard.nunique() == 1).all()
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_copies_below_a_hundredth_of_a_shard_stay_together(spark, seed):
+    """Every text has up to 20 copies, and texts of one length lie where the splits are made."""
+    rng = np.random.default_rng(seed)
+    texts = [f"{i:05}" + "x" * int(rng.choice([20, 21, 80])) for i in range(900) for _ in range(int(rng.integers(1, 20)))]
+    dealt = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5).toPandas()
+    sizes = dealt.groupby("shard")["size"].sum()
+    groups = dealt.groupby("text_crc32").agg({"size": "sum", "shard": "nunique"})
+    assert sizes.max() / sizes.min() < 1.03
+    assert (groups[groups["size"] <= 0.01 * sizes.mean()].shard == 1).all()
 
 
 def test_odd_documents_are_dealt_once(odd_documents, no_documents):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.storage import stage
@@ -44,10 +44,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                .groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
     marked = digests.join(F.broadcast(winners), "digest", "left")
     frequent = marked.where(F.col("group_size").isNotNull())
-    same = Window.partitionBy("digest")
-    others = (marked.where(F.col("group_size").isNull()).select("id", "digest")
-              .withColumns({"keep_id": F.max("id").over(same), "group_size": F.count("*").over(same)}))
-    return (frequent.select("id", "digest", "keep_id", "group_size").unionByName(others)
+    # Counted down before they meet again, so that the rows of one digest may be dealt to several tasks.
+    rest = marked.where(F.col("group_size").isNull()).select("id", "digest")
+    others = rest.join(rest.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "digest")
+    return (frequent.select("id", "digest", "keep_id", "group_size").unionByName(others.select("id", "digest", "keep_id", "group_size"))
             .withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id"))).withColumnRenamed("id", id_col))
 
 

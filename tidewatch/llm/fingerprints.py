@@ -12,11 +12,11 @@ digest, its length in characters and, after a colon, its paragraphs, again as di
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.llm.expressions import given
+
 # Every character belongs to one match. The first characters of a text are cut at words, so that one
 # edit can't change a short text whole.
 CLAUSES, WORDS = r"[^,.;:!?|\n]+[,.;:!?|\s]*|[,.;:!?|\s]+", r"\S+\s*|\s+"
@@ -24,31 +24,26 @@ HEAD = 128
 DIGITS = 8  # of the digests of paragraphs and sections within a fingerprint
 
 
-def _given(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result(value)`` with the value worked out only once."""
-    return F.element_at(F.transform(F.array(value), result), 1)
-
-
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null counts as the empty text, which has no sections."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     paragraphs = F.concat(F.regexp_extract_all(F.substring(text, 1, HEAD), F.lit(WORDS), F.lit(0)),
                           F.regexp_extract_all(F.substring(text, F.lit(HEAD + 1), F.length(text)), F.lit(CLAUSES), F.lit(0)))
     # Whole digests go into the tree; a space after one ends its section, a comma doesn't.
-    leaves = F.transform(paragraphs, lambda p: _given(F.md5(p), lambda digest: F.concat(
+    leaves = F.transform(paragraphs, lambda p: given(F.md5(p), lambda digest: F.concat(
         digest, F.length(p).cast("string"), F.when(digest.startswith("0"), " ").otherwise(","))))
     sections = F.filter(F.split(F.array_join(leaves, ""), " "), lambda s: s != "")
 
     def branch(section: Column) -> Column:
         short = F.regexp_replace(F.rtrim(section, F.lit(",")), f"([0-9a-f]{{{DIGITS}}})[0-9a-f]{{{32 - DIGITS}}}", "$1")
-        return _given(short, lambda leaves: F.concat(F.md5(section), _total(F.split(leaves, ",")).cast("string"), F.lit(":"), leaves))
+        return given(short, lambda leaves: F.concat(F.md5(section), _total(F.split(leaves, ",")).cast("string"), F.lit(":"), leaves))
 
     def tree(branches: Column) -> Column:
         root = F.sha2(F.array_join(F.transform(branches, lambda b: F.substring(b, 1, 32)), ""), 256)
         return F.array_join(F.concat(F.array(root), F.transform(branches, lambda b: F.concat(
             F.substring(b, 1, DIGITS), F.substring(b, F.lit(33), F.length(b))))), " ")
 
-    return _given(F.transform(sections, branch), tree)
+    return given(F.transform(sections, branch), tree)
 
 
 def root(fingerprint: Column) -> Column:
@@ -84,10 +79,10 @@ def likeness(a: Column, b: Column) -> Column:
     def compare(trees: Column) -> Column:
         opened = F.struct(*(F.array_distinct(F.flatten(F.transform(F.array_except(trees[x], trees[y]), _leaves))).alias(x) for x, y in ("ab", "ba")))
         whole = _total(F.array_intersect(trees["a"], trees["b"]))
-        return _given(opened, lambda leaves: F.coalesce(
+        return given(opened, lambda leaves: F.coalesce(
             2 * (whole + _total(F.array_intersect(leaves["a"], leaves["b"]))) / F.nullif(2 * whole + _total(leaves["a"]) + _total(leaves["b"]), F.lit(0)), F.lit(0.0)))
 
-    return F.when(root(a) == root(b), 1.0).otherwise(_given(F.struct(_branches(a).alias("a"), _branches(b).alias("b")), compare))
+    return F.when(root(a) == root(b), 1.0).otherwise(given(F.struct(_branches(a).alias("a"), _branches(b).alias("b")), compare))
 
 
 def locate_edits(pairs: DataFrame, id_col: str = "doc_id", before: str = "before", after: str = "after") -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidewatch.llm.storage import stage
 
 RANGES = 256
-# A split may be off by this share of a shard.
-TOLERANCE = 0.0005
+# A split between texts may be off by this share of a shard. Equal texts up to the second share of a
+# shard stay together, so a split may be off by half of that where it meets such a group.
+TOLERANCE, TOGETHER = 0.0005, 0.01
 # Coordinates are held in steps of 2**-20, followed by the 32 bits of the text's checksum.
 STEPS, CHECKSUMS = 1 << 20, 1 << 32
 # Rows numbered by one task at a time.
@@ -37,19 +38,18 @@ class _Search:
     share: float = 0.0  # of the rows at the key itself, how many go left
     settled: bool = False
 
-    def narrow(self, sums: dict[int, int], tolerance: float) -> None:
+    def narrow(self, sums: dict[int, int], shard_bytes: float) -> None:
         at = 0
         while at < RANGES - 1 and sums.get(at, 0) <= self.target:
             self.target -= sums.get(at, 0)
             at += 1
         self.low += at * self.width
         inside = sums.get(at, 0)
-        if self.width == 1 or inside <= tolerance:
-            if self.width > 1 or inside <= tolerance:
-                self.low += self.width if self.target > inside / 2 else 0
-            else:
-                self.share = self.target / inside
+        if inside <= (TOGETHER if self.width == 1 else TOLERANCE) * shard_bytes:
+            self.low += self.width if self.target > inside / 2 else 0
             self.settled = True
+        elif self.width == 1:
+            self.share, self.settled = self.target / inside, True
         self.width = -(-self.width // RANGES)
 
 
@@ -67,7 +67,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
 
     Returns a row per input row: ``id_col``, ``size`` (bytes of the text, none for null, and 16),
     ``text_crc32``, ``shard`` (from 0) and ``slot``, a gapless number within the shard. Equal texts
-    stay together as long as their group is small beside a shard. Rows with null or repeated ids
+    stay together unless they make up more than a hundredth of a shard. Rows with null or repeated ids
     are dealt like any other. ``dimensions`` are further or other coordinates from 0 to 1.
     """
     spark, text = docs.sparkSession, F.col(f"`{text_col}`").cast("string")
@@ -97,7 +97,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
             sums = (rows.join(states, "shard").select("shard", "size", place.alias("place")).where(F.col("place").between(0, RANGES - 1))
                     .groupBy("shard", "place").agg(F.sum("size").alias("size")).collect())
             for search in open_searches:
-                search.narrow({r["place"]: r["size"] for r in sums if r["shard"] == search.first}, TOLERANCE * total / shards)
+                search.narrow({r["place"]: r["size"] for r in sums if r["shard"] == search.first}, total / shards)
         halves = [(first, count, count // 2) for first, count in parts.items()]
         parts = {first: half or count for first, count, half in halves} | {first + half: count - half for first, count, half in halves if half}
         if searches:

@@ -121,8 +121,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     Returns one row per input row: ``id_col``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is its own). Vectors
-    without label or id, and those that are null, empty, zero or not finite, link with nothing.
-    All usable vectors must have the same length. Other columns are not read.
+    without label or id, and those that are null, empty, zero, not finite or of another length than
+    most, link with nothing. Other columns are not read.
     """
     kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
     rows = with_workers(vectors).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{label_col}`").alias("label"),
@@ -132,10 +132,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = F.coalesce(usable, F.lit(False))
     # Equal vectors are one to the index and count by their number.
     distinct = stage(rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    count = distinct.count()
-    if not count:
+    lengths = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("count"))
+    usual = lengths.orderBy(F.desc("count"), "length").first()
+    if not usual:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
+    count, has_usual_length = usual["count"], F.size("vector") == usual["length"]
+    distinct, usable = distinct.where(has_usual_length), usable & has_usual_length
     chosen = distinct.orderBy(F.xxhash64("id", "label")).limit(SAMPLE).select("vector").toArrow()
     sample = unit(chosen["vector"].combine_chunks())
     half, codes = sample.shape[1] // 2, int(np.clip(np.sqrt(count / CELL_VECTORS), 2, MOST_CODES))
@@ -175,7 +178,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     crowds = placed.where("stored").groupBy("label", "cell").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
     part = F.when(F.col("stored"), F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = placed.join(crowds, ["label", "cell"]).withColumn("part", F.explode(part))
-    links = stage(dealt.groupBy("label", "cell", "part").applyInArrow(compare, "id long, root long, links long"), "vector_links")
+    # Dealt anew, for the join left all parts of a cell in one place.
+    links = stage(dealt.repartition("label", "cell", "part").groupBy("label", "cell", "part").applyInArrow(compare, "id long, root long, links long"), "vector_links")
 
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("id", "root"))
