@@ -19,6 +19,10 @@ def test_language_filter_reaches_the_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(language), EqualTo(language,en)]" in text
 
 
+def test_date_filter_reaches_the_scan(spark, small_tables):
+    assert "StringStartsWith(ts,2024-03-15)" in plan_text(corpus.documents_on_date(spark, small_tables))
+
+
 def test_projection_reaches_the_scan(spark, small_tables):
     text = plan_text(scores.drift_flag_counts(spark, small_tables))
     assert "ReadSchema: struct<topic_id_1:int,drift_detected:boolean>" in text

@@ -86,8 +86,11 @@ def distinct_dates(docs: DataFrame) -> DataFrame:
 
 
 def documents_on_date(docs: DataFrame, day: str = "2024-03-15") -> DataFrame:
-    """Documents whose UTC ingestion date equals ``day``; unparseable times never match."""
-    return with_date(docs).where(F.col("date") == F.lit(day).cast("date")).select("doc_id", "date")
+    """Documents whose UTC ingestion date equals ``day``; unparseable times never match.
+
+    Both stored time forms begin with the date, a prefix that Parquet can filter by.
+    """
+    return with_date(docs.where(F.col("ts").startswith(day))).where(F.col("date") == F.lit(day).cast("date")).select("doc_id", "date")
 
 
 def ingest_volume_daily(docs: DataFrame) -> DataFrame:

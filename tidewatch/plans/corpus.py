@@ -214,13 +214,17 @@ def vocabulary_size_estimate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_backfill(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Fill missing English tokens with the letters profile and publish the result as a new
-    version of the document table; returns the published (doc_id, cleaned_tokens). Always starts
-    from the stored articles, so a rerun takes in new ones and otherwise gives the same table."""
-    target = target or job_folder(spark, "token_backfill", tables) + "/documents"
-    filled = pp.backfill_tokens(table(spark, tables, "articles"), stop(spark, tables, "letters"))
-    _, path = store.write_version(filled, target)
-    return spark.read.parquet(path).select("doc_id", "cleaned_tokens")
+    """Fill missing English tokens with the letters profile and publish the result as a new version of
+    the document table; returns the published (doc_id, cleaned_tokens).
+
+    The table is kept by day of ingestion. A rerun writes only the days whose articles changed, and
+    all of them if the stop words did.
+    """
+    target = target or job_folder(spark, "token_backfill", tables) + "/documents_by_day"
+    words = stop(spark, tables, "letters")
+    day = F.coalesce(F.date_format(utc_date(F.col("ts")), "yyyy-MM-dd"), F.lit("undated"))
+    filled = store.refresh_partitions(table(spark, tables, "articles"), day, " ".join(words), lambda docs: pp.backfill_tokens(docs, words), target)
+    return filled.select("doc_id", "cleaned_tokens")
 
 
 def daily_vocabulary_shift(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^v(\d{12})_[0-9a-f]{8}$")
@@ -71,6 +72,32 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> tuple
     return version, path
 
 
+_PARTITION = "part string, n long, content decimal(38,0), folder string"
+
+
+def refresh_partitions(rows: DataFrame, part: Column, rule: str, made: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """Keep ``made(rows)`` as a table at ``root`` and rewrite only the partitions whose rows changed.
+
+    ``made`` works row by row. ``part`` is a short text without slashes, a date, say; ``rule`` tells what
+    else the result depends on. A version of the table is a list of partitions with their folders,
+    published last: readers see the old or the new table whole, and a run that breaks off changes
+    nothing. The list has a row per partition, and the driver reads it.
+    """
+    spark, result = rows.sparkSession, made(rows)
+    known = read_latest(spark, f"{root}/versions")
+    before = {r.part: r for r in known.collect()} if known is not None else {}
+    content = F.sum(F.xxhash64(F.lit(rule), *rows.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
+    now = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"), content.alias("content")).collect()
+    changed = {r.part for r in now if r.part not in before or (before[r.part].n, before[r.part].content) != (r.n, r.content)}
+    folder = f"{root}/data/{uuid.uuid4().hex}"
+    if changed:
+        made(rows.where(part.isin(sorted(changed)))).withColumn("part", part).write.partitionBy("part").parquet(folder)
+    listed = [(r.part, r.n, r.content, f"{folder}/part={r.part}" if r.part in changed else before[r.part].folder) for r in now]
+    if changed or before.keys() != {r.part for r in now}:
+        write_version(spark.createDataFrame(listed, _PARTITION), f"{root}/versions")
+    return spark.read.schema(result.schema).parquet(*(r[3] for r in listed)) if listed else result.limit(0)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staged inputs, say). Never call it on a path
     that came from an argument, a setting or the data."""
