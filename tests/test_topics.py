@@ -130,3 +130,21 @@ def test_mixtures_and_their_periods(spark, small_tables):
         assert starts and all(r.s % 86400 == 0 for r in starts)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_blocks_hold_few_groups_each(spark):
+    """A pass brings every block the weights of its terms, so a group's terms should be in few blocks."""
+    rows = [(i, f"day {i % 12}", ["news", f"word{i % 5}"]) for i in range(2400)]
+    blocks, number = lda._blocks(spark.createDataFrame(rows, "doc_id long, day string, tokens array<string>"), ["day"])
+    assert blocks.agg(F.sum(F.length("ids") / 8)).first()[0] == 2400
+    assert blocks.agg(F.sum(F.size("keys"))).first()[0] <= (number + 12) * 7  # six terms and the group itself
+
+
+def test_numbers_of_topics_fitted_side_by_side_equal_fits_of_their_own(spark):
+    tokens = spark.createDataFrame([(i, LISTS[i % 3]) for i in range(60)], "doc_id long, tokens array<string>")
+    both = {(r.k, r.term): (r.w0, r.w1, r.w2) for r in lda.fit_topics(tokens, 3, passes=2, counts=(2, 3)).weights.collect()}
+    for k in (2, 3):
+        alone = lda.fit_topics(tokens.withColumn("k", F.lit(k)), 3, ["k"], passes=2, k_column="k").weights.collect()
+        assert len(alone) == 15
+        for r in alone:
+            assert both[k, r.term] == pytest.approx((r.w0, r.w1, r.w2))

@@ -16,26 +16,33 @@ def distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), F.lit(0)))
 
 
-def word_coherence(topics: DataFrame, found: DataFrame, totals: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
+def hashes(words: str | Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def word_coherence(topics: DataFrame, documents: DataFrame, totals: DataFrame | int, by: Sequence[str] = ()) -> DataFrame:
     """Adds ``coherence``, the mean normalised pointwise mutual information of each topic's word pairs.
 
-    ``topics`` holds keys, ``by`` among them, and ``words``, distinct within a topic; ``found`` the words
-    of documents (``by``..., doc_id, word), also distinct; ``totals`` the number of documents, per group if
-    there are any. Only pairs that topics hold are counted, and from the side of the rarer word: a word
-    that is in every document costs no more than its partners.
+    ``topics`` holds keys, ``by`` among them, and ``words``, distinct within a topic; ``documents`` (``by``...,
+    words) the distinct words of each document; ``totals`` the number of documents, per group if there are any.
+    Only pairs that topics hold are counted, within each document and from the side of the rarer word, and
+    added up before they are shuffled: neither documents nor their words move.
     """
     keys, pair = [c for c in topics.columns if c != "words"], [*by, "a", "b"]
-    first, second = topics.select(*keys, F.posexplode("words").alias("i", "x")), topics.select(*keys, F.posexplode("words").alias("j", "y"))
+    hashed, held = topics.select(*keys, hashes("words").alias("words")), documents.select(*by, hashes("words").alias("words"))
+    first, second = hashed.select(*keys, F.posexplode("words").alias("i", "x")), hashed.select(*keys, F.posexplode("words").alias("j", "y"))
     pairs = first.join(second, keys).where("i < j").select(*keys, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    counts = found.groupBy(*by, "word").agg(F.count("*").alias("docs"))
+    counts = held.select(*by, F.explode("words").alias("word")).groupBy(*by, "word").agg(F.count("*").alias("docs"))
     counted = (pairs.select(*pair).distinct().join(counts.select(*by, F.col("word").alias("a"), F.col("docs").alias("docs_a")), [*by, "a"])
                .join(counts.select(*by, F.col("word").alias("b"), F.col("docs").alias("docs_b")), [*by, "b"]))
     a_is_rarer = F.col("docs_a") <= F.col("docs_b")
     sided = counted.select(*pair, "docs_a", "docs_b", F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("word"),
-                           F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("other"))
-    together = (sided.join(found, [*by, "word"]).join(found.select(*by, "doc_id", F.col("word").alias("other")), [*by, "doc_id", "other"])
-                .groupBy(*pair, "docs_a", "docs_b").agg(F.count("*").alias("both")))
-    together = together.withColumn("total", F.lit(totals)) if isinstance(totals, int) else together.join(totals, list(by))
+                           F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("other")).checkpoint()
+    partners = sided.groupBy(*by, "word").agg(F.collect_list("other").alias("others"))
+    together = (held.select(*by, "words", F.explode("words").alias("word")).join(F.broadcast(partners), [*by, "word"])
+                .select(*by, "word", F.explode(F.array_intersect("others", "words")).alias("other"))
+                .groupBy(*by, "word", "other").agg(F.count("*").alias("both")).join(sided, [*by, "word", "other"]))
+    together = together.withColumn("total", F.lit(totals)) if isinstance(totals, int) else together.join(F.broadcast(totals), list(by))
     total, shared = F.col("total"), F.col("both") / F.col("total")
     score = F.when(F.col("both") == total, 1.0).otherwise(F.log(shared * total * total / F.col("docs_a") / F.col("docs_b")) / -F.log(shared))
     scored = pairs.join(together.select(*pair, score.alias("score")), pair, "left")
@@ -47,9 +54,8 @@ def topic_coherence(topics: DataFrame, articles: DataFrame) -> DataFrame:
     """How often each topic's words occur in the same articles, whatever their language."""
     own = topics.dropDuplicates(["run_id", "topic_id"]).select(
         "run_id", "topic_id", F.array_distinct(keyword_terms(F.col("keywords"))).alias("words"))
-    found = (articles.select("doc_id", F.explode(distinct_terms(F.col("text"))).alias("word"))
-             .join(own.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")).checkpoint()
-    return word_coherence(own, found, articles.count()).select("run_id", "topic_id", F.size("words").alias("n_words"), "coherence")
+    held = articles.select(distinct_terms(F.col("text")).alias("words"))
+    return word_coherence(own, held, held.count()).select("run_id", "topic_id", F.size("words").alias("n_words"), "coherence")
 
 
 def topic_articles(topics: DataFrame, articles: DataFrame, most: int = 3) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.session import checkpoint_root
+
 _VERSION_DIR = re.compile(r"^v(\d{12})_[0-9a-f]{8}$")
 
 
@@ -98,6 +100,14 @@ def refresh_partitions(rows: DataFrame, part: Column, rule: str, made: Callable[
     return spark.read.schema(result.schema).parquet(*(r[3] for r in listed)) if listed else result.limit(0)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once, compressed, under the checkpoint folder and return it as a scan of what was
+    written. Lazily evaluated results may still read it when a job has ended, so it stays."""
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tidewatch/staged/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staged inputs, say). Never call it on a path
     that came from an argument, a setting or the data."""
