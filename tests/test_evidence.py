@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
+from tidewatch.operators import evidence
 from tidewatch.plans import corpus, topics
 from tidewatch.plans.common import articles, table
 
@@ -61,6 +62,14 @@ def test_day_articles_equal_brute_force(spark, small_tables):
     assert {tuple(r)[:5] for r in found} == wanted and wanted
 
 
+def test_coherence_counts_pairs_within_documents(spark):
+    documents = [["a", "b", "c"], ["a", "b"], ["a"], ["c", "d"]]
+    own = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "d"]), (3, ["b"])], "topic int, words array<string>")
+    held = spark.createDataFrame([(d,) for d in documents], "words array<string>")
+    found = {r.topic: r.coherence for r in evidence.word_coherence(own, held, 4).collect()}
+    assert found == {1: pytest.approx(pair_score({0, 1, 2}, {0, 1}, 4)), 2: -1.0, 3: None}
+
+
 def test_vocabulary_shift_equals_brute_force(spark, small_tables):
     tokens = {r.doc_id: r for r in corpus.preprocess_lemma(spark, small_tables).collect()}
     days = defaultdict(Counter)

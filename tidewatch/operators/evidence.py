@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.drift import TERM_PATTERN, keyword_terms
+from tidewatch.sources.store import stage
+
 
 
 def distinct_terms(text: Column) -> Column:
@@ -54,7 +56,7 @@ def topic_coherence(topics: DataFrame, articles: DataFrame) -> DataFrame:
     """How often each topic's words occur in the same articles, whatever their language."""
     own = topics.dropDuplicates(["run_id", "topic_id"]).select(
         "run_id", "topic_id", F.array_distinct(keyword_terms(F.col("keywords"))).alias("words"))
-    held = articles.select(distinct_terms(F.col("text")).alias("words"))
+    held = stage(articles.select(distinct_terms(F.col("text")).alias("words")), "article_words")
     return word_coherence(own, held, held.count()).select("run_id", "topic_id", F.size("words").alias("n_words"), "coherence")
 
 
