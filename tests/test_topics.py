@@ -148,3 +148,10 @@ def test_numbers_of_topics_fitted_side_by_side_equal_fits_of_their_own(spark):
         assert len(alone) == 15
         for r in alone:
             assert both[k, r.term] == pytest.approx((r.w0, r.w1, r.w2))
+
+
+def test_a_vocabulary_selects_and_scales_terms(spark):
+    tokens = spark.createDataFrame([(i, ["a", "b", "b", "c"]) for i in range(40)], "doc_id long, tokens array<string>")
+    vocabulary = spark.createDataFrame([("a", 0.5), ("b", 2.0)], "term string, scale double")
+    weights = {r.term: r.w0 + r.w1 for r in lda.fit_topics(tokens, 2, passes=1, vocabulary=vocabulary).weights.collect()}
+    assert weights == pytest.approx({"a": 1 + 40 * 0.5, "b": 1 + 40 * 2 * 2.0})

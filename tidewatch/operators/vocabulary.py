@@ -26,6 +26,15 @@ def statistics_of(tf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tf.groupBy(*by, "term").agg(F.sum("tf").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
 
 
+def row_statistics(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``term_statistics`` where each row is a document of its own: repeats are found within the
+    row, so only sums per term are shuffled."""
+    marked = F.expr("transform(tokens, (t, i) -> struct(t AS term, i = 0 OR t != tokens[i - 1] AS first))")
+    terms = tokens.select(*by, F.array_sort("tokens").alias("tokens")).select(*by, F.explode(marked).alias("found"))
+    return (terms.groupBy(*by, F.col("found.term").alias("term"))
+            .agg(F.count("*").alias("term_count"), F.count_if("found.first").alias("doc_freq")))
+
+
 def term_statistics(tokens: DataFrame, by: Sequence[str] = (), tokens_col: str = "tokens") -> DataFrame:
     """Per (group, term): total occurrences and number of documents containing it."""
     return statistics_of(term_frequencies(tokens, by, tokens_col), by)
@@ -82,15 +91,23 @@ def top_vocabulary(tokens: DataFrame, size: int = 1000, min_df: int = 1, tokens_
 
 
 def top_vocabulary_of(tf: DataFrame, size: int = 1000, min_df: int = 1) -> DataFrame:
-    """The top-``size`` vocabulary from term frequencies.
+    """The top-``size`` vocabulary from term frequencies."""
+    return top_terms(statistics_of(tf), size, (), min_df)
+
 
-    Planned as a distributed top-k (each partition keeps its best ``size`` terms), so only
-    ``size`` rows per partition ever meet in one place.
+def top_terms(stats: DataFrame, size: int = 1000, by: Sequence[str] = (), min_df: int = 1) -> DataFrame:
+    """The ``size`` most frequent terms of each group, or of the whole corpus, from term statistics.
+
+    Planned as a distributed top-k (each partition keeps its best ``size`` terms, of each group if
+    there are any), so only those rows per partition ever meet in one place.
     """
-    stats = statistics_of(tf).where(F.col("doc_freq") >= min_df)
-    top = stats.orderBy(*_rank_order()).limit(size)
-    index = F.row_number().over(Window.orderBy(*_rank_order())) - 1
-    return top.select("term", index.cast("int").alias("term_index"), "term_count", "doc_freq")
+    stats = stats.where(F.col("doc_freq") >= min_df)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*_rank_order()))
+    top = stats if by else stats.orderBy(*_rank_order()).limit(size)
+    # Filtering on the plain row number lets Spark apply the limit per partition before
+    # the shuffle (a window group limit).
+    return (top.select(*by, "term", rank.alias("rank"), "term_count", "doc_freq").where(F.col("rank") <= size)
+            .select(*by, "term", (F.col("rank") - 1).cast("int").alias("term_index"), "term_count", "doc_freq"))
 
 
 def top_vocabulary_by(tokens: DataFrame, by: Sequence[str], size: int = 1000, min_df: int = 1,
@@ -100,15 +117,8 @@ def top_vocabulary_by(tokens: DataFrame, by: Sequence[str], size: int = 1000, mi
 
 
 def top_vocabulary_by_of(tf: DataFrame, by: Sequence[str], size: int = 1000, min_df: int = 1) -> DataFrame:
-    """The per-group top-``size`` vocabulary from term frequencies. The rank filter is planned
-    as a per-partition group limit before the shuffle."""
-    stats = statistics_of(tf, by).where(F.col("doc_freq") >= min_df)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*_rank_order()))
-    # Filtering on the plain row number lets Spark apply the limit per partition before
-    # the shuffle (a window group limit).
-    return (stats.select(*by, "term", rank.alias("rank"), "term_count", "doc_freq")
-            .where(F.col("rank") <= size)
-            .select(*by, "term", (F.col("rank") - 1).cast("int").alias("term_index"), "term_count", "doc_freq"))
+    """The per-group top-``size`` vocabulary from term frequencies."""
+    return top_terms(statistics_of(tf, by), size, by, min_df)
 
 
 def bag_of_words(tokens: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (),
