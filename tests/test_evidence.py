@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tidewatch.operators import evidence
 from tidewatch.plans import corpus, topics
@@ -70,6 +71,17 @@ def test_coherence_counts_pairs_within_documents(spark):
     assert found == {1: pytest.approx(pair_score({0, 1, 2}, {0, 1}, 4)), 2: -1.0, 3: None}
 
 
+def test_articles_in_many_blocks_give_the_same_best(spark, monkeypatch):
+    """Made-up texts: many hold the same words, some are copies, and one has another language."""
+    rows = [(i, f"goal team text{i % 40}" if i % 3 else f"goal text{i}", "hi" if i == 1 else "en", "2024-03-01") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, language string, date string").withColumn("date", F.to_date("date"))
+    own = spark.createDataFrame([(1, 0, "en", ["Goal", "team"]), (1, 1, None, ["team", "goal"]), (1, 2, "en", ["absent"]), (1, 3, "en", None)],
+                                "run_id long, topic_id int, language string, keywords array<string>").withColumn("period_date", F.to_date(F.lit("2024-03-01")))
+    monkeypatch.setattr(evidence, "ARTICLES_PER_BLOCK", 20)
+    found = sorted(tuple(r)[1:5] for r in evidence.topic_articles(own, docs).collect())
+    assert found == [(0, 1, 2, 2), (0, 2, 4, 2), (0, 3, 5, 2), (1, 1, 1, 2), (1, 2, 2, 2), (1, 3, 4, 2)]
+
+
 def test_vocabulary_shift_equals_brute_force(spark, small_tables):
     tokens = {r.doc_id: r for r in corpus.preprocess_lemma(spark, small_tables).collect()}
     days = defaultdict(Counter)
