@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
-from tidewatch.llm import sharding, token_files
+from tidewatch.llm import queries, sharding, storage, token_files
 
 
 def test_shards_are_even_whole_and_numbered(spark, monkeypatch):
@@ -64,6 +65,27 @@ def test_written_files_are_found_again(spark, tmp_path):
         assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: i for i in range(30)}
 
 
+def test_an_export_keeps_only_the_files_and_their_rows(spark, monkeypatch):
+    """What the corpus was encoded with is removed share by share; the session's settings stay."""
+    texts = {i: "word " * (i % 50) for i in range(400)} | {None: "no id"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    made, new_path = [], storage.new_path
+
+    def noted(session, name):
+        made.append((name, new_path(session, name)))
+        return made[-1][1]
+
+    monkeypatch.setattr(storage, "new_path", noted)
+    setting, folder = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", new_path(spark, "token_files")
+    before = spark.conf.get(setting, None)
+    places = token_files.export_documents(docs, queries.tokenizer_file(), folder, queries.END_IN_FILES)
+    assert spark.conf.get(setting, None) == before
+    kept = [name for name, path in made if fs.FileSystem.from_uri(path)[0].get_file_info(fs.FileSystem.from_uri(path)[1]).type == fs.FileType.Directory]
+    assert [name for name, _ in made].count("word_codes") == 4 and set(kept) == {"token_file_rows"}
+    found = places.join(token_files.count_tokens(spark, folder, queries.END_IN_FILES), ["file", "document"]).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(text.split()) for i, text in texts.items()} and len(found) == 401
+
+
 def test_ids_too_large_for_their_files_are_refused(spark, tmp_path):
     rows = spark.createDataFrame([(1, bytearray(np.array([70_000], "<u4").tobytes()))], "doc_id long, ids binary")
     with pytest.raises(Exception, match="more than 2 bytes"):

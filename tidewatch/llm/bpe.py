@@ -136,12 +136,14 @@ def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
-def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
+           staged_paths: list[str] | None = None) -> DataFrame:
     """Encode every text: one row (``id_col``, ``ids`` binary) per input row.
 
     ``ids`` holds little-endian unsigned 32-bit integers, as flat token files do. Null and empty
     texts get none. Repeated rows and rows with a null id are encoded like any other. Other columns
-    of ``docs``, whatever their names, are neither read nor returned.
+    of ``docs``, whatever their names, are neither read nor returned. The folder of word codes that the
+    result is read from is added to ``staged_paths``.
     """
     definition = read_definition(tokenizer_path)
 
@@ -184,7 +186,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         return pa.table({"id": texts["id"], "ids": pa.chunked_array(written, pa.binary())})
 
     texts = with_workers(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    blocks = stage_bucketed(texts.mapInArrow(code_blocks, _BLOCKS), "word_codes", "block")
+    blocks = stage_bucketed(texts.mapInArrow(code_blocks, _BLOCKS), "word_codes", "block", staged_paths)
     words = blocks.where(F.size("words") > 0).select("block", F.posexplode("words").alias("code", "word"))
     words = words.select("word", (F.col("block") * CODES + F.col("code")).alias("place"))
     # Equal words lie side by side in one task, so that each is encoded once.

@@ -124,7 +124,7 @@ def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to flat token files; each document's tokens and place, as a scan of the files finds them."""
     folder = new_path(spark, "token_files")
-    places = token_files.write_token_files(bpe.encode(documents(spark, tables_dir), tokenizer_file()), folder, END_IN_FILES)
+    places = token_files.export_documents(documents(spark, tables_dir), tokenizer_file(), folder, END_IN_FILES)
     # A few blocks become as many rows as there are documents, too many to broadcast.
     counts = token_files.count_tokens(spark, folder, END_IN_FILES).hint("merge")
     return places.join(counts, ["file", "document"]).select("doc_id", "n_tokens", "file", "document", "start")

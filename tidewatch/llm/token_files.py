@@ -8,6 +8,7 @@ into the next block, which completes documents that cross blocks, however many.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +17,23 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.storage import stage, with_workers
+from tidewatch.llm import bpe
+from tidewatch.llm.storage import remove_staged, shuffles_removed_early, stage, with_workers
 
 BLOCK_BYTES = 16 << 20
+# Shares of a corpus that are encoded one after another.
+SHARES = 16
+# Room for the numbers of a share's files: more than a shuffle has partitions.
+FILES_PER_SHARE = 1_000_000
 
 
-def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str = "doc_id", token_bytes: int = 2) -> DataFrame:
+def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str = "doc_id", token_bytes: int = 2,
+                      first_file: int = 0) -> DataFrame:
     """Write the ``ids`` of every row to files in ``folder``, one file per task, each closed by ``end_id``.
 
     ``ids`` holds little-endian unsigned 32-bit integers (null: none); the files hold them in
     ``token_bytes`` (2 or 4), which must suffice. A repeated task writes the same file again.
+    Files are numbered from ``first_file``, which tells several writes to one folder apart.
     Returns where each row went: ``id_col``, ``file`` and ``document``, its number there from 0.
     """
 
@@ -34,7 +42,7 @@ def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str
 
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
-        name, at = f"tokens-{TaskContext.get().partitionId():06d}.bin", 0
+        name, at = f"tokens-{first_file + TaskContext.get().partitionId():06d}.bin", 0
         end = np.array([end_id], f"<u{token_bytes}").tobytes()
         with system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
             for batch in batches:
@@ -54,6 +62,23 @@ def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str
     return stage(rows.mapInArrow(write, f"`{id_col}` long, file string, document long"), "token_file_rows")
 
 
+def export_documents(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, shares: int = SHARES) -> DataFrame:
+    """Encode ``docs`` (doc_id, text) into token files in ``folder``; returns where each went, as ``write_token_files`` does.
+
+    The corpus is encoded a share at a time, and what a share was encoded with is removed before the
+    next, so that beside the files themselves only a fraction of the encoder's scratch space is taken.
+    """
+    shares = max(1, min(shares, docs.rdd.getNumPartitions()))  # a table of few splits needs few
+    written, staged_paths = [], []
+    with shuffles_removed_early(docs.sparkSession):
+        for share in range(shares):
+            own = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == share)
+            encoded = bpe.encode(own, tokenizer_path, staged_paths=staged_paths)
+            written.append(write_token_files(encoded, folder, end_id, first_file=share * FILES_PER_SHARE))
+            remove_staged(staged_paths)
+    return functools.reduce(DataFrame.union, written)
+
+
 def count_tokens(spark: SparkSession, folder: str, end_id: int, token_bytes: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Find every document in the token files of ``folder``.
 
