@@ -86,6 +86,26 @@ def test_an_export_keeps_only_the_files_and_their_rows(spark, monkeypatch):
     assert {r.doc_id: r.n_tokens for r in found} == {i: len(text.split()) for i, text in texts.items()} and len(found) == 401
 
 
+def test_an_export_runs_one_python_process_per_task_and_sends_the_tokenizer_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(40)], "doc_id long, text string").repartition(3)
+    plans, sent, stage, broadcast = [], [], token_files.stage, type(spark.sparkContext).broadcast
+
+    def staged(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df, name)
+
+    def noted(context, value):
+        sent.append(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(token_files, "stage", staged)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", noted)
+    token_files.export_documents(docs, queries.tokenizer_file(), storage.new_path(spark, "token_files"), queries.END_IN_FILES)
+    # What encodes a block is the last Python step: nothing above it in the plan needs a process of its own.
+    assert len(plans) == 3 and all("MapInArrow" not in plan.split("FlatMapCoGroupsInArrow")[0] for plan in plans)
+    assert sum(len(value) > 1 << 20 for value in sent if isinstance(value, str | bytes)) == 1
+
+
 def test_ids_too_large_for_their_files_are_refused(spark, tmp_path):
     rows = spark.createDataFrame([(1, bytearray(np.array([70_000], "<u4").tobytes()))], "doc_id long, ids binary")
     with pytest.raises(Exception, match="more than 2 bytes"):

@@ -16,11 +16,12 @@ from __future__ import annotations
 import functools
 import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -137,20 +138,27 @@ def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-           staged_paths: list[str] | None = None) -> DataFrame:
+           staged_paths: list[str] | None = None, finish: Callable[[pa.Table], pa.Table] | None = None,
+           finished: str = "id long, ids binary", definition: Broadcast | None = None) -> DataFrame:
     """Encode every text: one row (``id_col``, ``ids`` binary) per input row.
 
     ``ids`` holds little-endian unsigned 32-bit integers, as flat token files do. Null and empty
     texts get none. Repeated rows and rows with a null id are encoded like any other. Other columns
     of ``docs``, whatever their names, are neither read nor returned. The folder of word codes that the
     result is read from is added to ``staged_paths``.
+
+    ``finish`` takes the encoded rows (``id``, ``ids``) of a block in the process that made them, and
+    returns rows of the schema ``finished`` in their place. A further Python step would need a second
+    process beside each of these. Callers that encode many times broadcast the
+    tokenizer's ``definition`` once, as every executor keeps a copy of each broadcast on its disk.
     """
-    definition = read_definition(tokenizer_path)
+    if definition is None:
+        definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("word").dictionary_encode()
-            encoded = _tokenizer(definition).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            encoded = _tokenizer(definition.value).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
             ids = [word.ids for word in encoded]
             word_starts = np.cumsum([0, *map(len, ids)])
             word_ids = np.fromiter(itertools.chain.from_iterable(ids), "<u4", count=int(word_starts[-1]))
@@ -183,7 +191,8 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
             codes = flat_values(part["low"], np.uint8) + (high.astype(np.int32) << 8)
             ids, places = ragged_take(word_ids, word_starts, codes)
             written.append(binary_rows(ids, places[starts[a:b + 1] - starts[a]]))
-        return pa.table({"id": texts["id"], "ids": pa.chunked_array(written, pa.binary())})
+        encoded = pa.table({"id": texts["id"], "ids": pa.chunked_array(written, pa.binary())})
+        return finish(encoded) if finish else encoded
 
     texts = with_workers(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     blocks = stage_bucketed(texts.mapInArrow(code_blocks, _BLOCKS), "word_codes", "block", staged_paths)
@@ -192,7 +201,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     # Equal words lie side by side in one task, so that each is encoded once.
     vocabulary = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, _VOCABULARY)
     encoded = (blocks.select("block", "id", "low", "high").groupBy("block").cogroup(vocabulary.groupBy("block"))
-               .applyInArrow(by_position, "id long, ids binary"))
+               .applyInArrow(by_position, finished))
     return encoded.withColumnRenamed("id", id_col)
 
 

@@ -9,7 +9,7 @@ into the next block, which completes documents that cross blocks, however many.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,54 +27,75 @@ SHARES = 16
 FILES_PER_SHARE = 1_000_000
 
 
-def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str = "doc_id", token_bytes: int = 2,
-                      first_file: int = 0) -> DataFrame:
+def _write_file(folder: str, number: str, batches: Iterable[pa.RecordBatch], id_col: str, end_id: int,
+                token_bytes: int = 2) -> Iterator[pa.RecordBatch]:
+    """Write the ``ids`` of ``batches`` to one file, and tell where each row went once it is written."""
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root, recursive=True)
+    name, at = f"tokens-{number}.bin", 0
+    end = np.array([end_id], f"<u{token_bytes}").tobytes()
+    with system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
+        for batch in batches:
+            for ids in batch.column("ids"):
+                if ids.is_valid:
+                    tokens = np.frombuffer(ids.as_buffer(), "<u4")
+                    if token_bytes < 4 and tokens.max(initial=0) >> (8 * token_bytes):
+                        raise ValueError(f"ids need more than {token_bytes} bytes")
+                    out.write(tokens.astype(f"<u{token_bytes}").tobytes())
+                out.write(end)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(id_col), pa.array([name] * batch.num_rows, pa.string()), pa.array(np.arange(at, at + batch.num_rows))],
+                names=[id_col, "file", "document"])
+            at += batch.num_rows
+
+
+def write_token_files(encoded: DataFrame, folder: str, end_id: int, id_col: str = "doc_id", token_bytes: int = 2) -> DataFrame:
     """Write the ``ids`` of every row to files in ``folder``, one file per task, each closed by ``end_id``.
 
     ``ids`` holds little-endian unsigned 32-bit integers (null: none); the files hold them in
     ``token_bytes`` (2 or 4), which must suffice. A repeated task writes the same file again.
-    Files are numbered from ``first_file``, which tells several writes to one folder apart.
     Returns where each row went: ``id_col``, ``file`` and ``document``, its number there from 0.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        system, root = fs.FileSystem.from_uri(folder)
-        system.create_dir(root, recursive=True)
-        name, at = f"tokens-{first_file + TaskContext.get().partitionId():06d}.bin", 0
-        end = np.array([end_id], f"<u{token_bytes}").tobytes()
-        with system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
-            for batch in batches:
-                for ids in batch.column("ids"):
-                    if ids.is_valid:
-                        tokens = np.frombuffer(ids.as_buffer(), "<u4")
-                        if token_bytes < 4 and tokens.max(initial=0) >> (8 * token_bytes):
-                            raise ValueError(f"ids need more than {token_bytes} bytes")
-                        out.write(tokens.astype(f"<u{token_bytes}").tobytes())
-                    out.write(end)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(id_col), pa.array([name] * batch.num_rows, pa.string()), pa.array(np.arange(at, at + batch.num_rows))],
-                    names=[id_col, "file", "document"])
-                at += batch.num_rows
+        yield from _write_file(folder, f"{TaskContext.get().partitionId():06d}", batches, id_col, end_id, token_bytes)
 
     rows = with_workers(encoded).select(id_col, "ids")
     return stage(rows.mapInArrow(write, f"`{id_col}` long, file string, document long"), "token_file_rows")
 
 
+def _block_writer(folder: str, first_file: int, end_id: int) -> Callable[[pa.Table], pa.Table]:
+    """Writes each block of a task to a file that bears the task's number; blocks after the first add their own."""
+    written = []  # every task unpickles a list of its own
+
+    def write(encoded: pa.Table) -> pa.Table:
+        from pyspark import TaskContext
+
+        number = f"{first_file + TaskContext.get().partitionId():06d}" + (f"-{len(written)}" if written else "")
+        written.append(number)
+        return pa.Table.from_batches(_write_file(folder, number, encoded.to_batches(), "id", end_id))
+
+    return write
+
+
 def export_documents(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, shares: int = SHARES) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into token files in ``folder``; returns where each went, as ``write_token_files`` does.
 
     The corpus is encoded a share at a time, and what a share was encoded with is removed before the
     next, so that beside the files themselves only a fraction of the encoder's scratch space is taken.
+    The processes that encode a block of documents also write its file, so that their ids never leave them.
     """
     shares = max(1, min(shares, docs.rdd.getNumPartitions()))  # a table of few splits needs few
+    definition = docs.sparkSession.sparkContext.broadcast(bpe.read_definition(tokenizer_path))
     written, staged_paths = [], []
     with shuffles_removed_early(docs.sparkSession):
         for share in range(shares):
             own = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == share)
-            encoded = bpe.encode(own, tokenizer_path, staged_paths=staged_paths)
-            written.append(write_token_files(encoded, folder, end_id, first_file=share * FILES_PER_SHARE))
+            places = bpe.encode(own, tokenizer_path, staged_paths=staged_paths, finish=_block_writer(folder, share * FILES_PER_SHARE, end_id),
+                                finished="id long, file string, document long", definition=definition)
+            written.append(stage(places, "token_file_rows"))
             remove_staged(staged_paths)
     return functools.reduce(DataFrame.union, written)
 
